@@ -298,3 +298,119 @@ def source_freshness_job(spark: SparkSession, data_dir: str, as_of: dt.datetime
     orders = read_table(spark, data_dir, "shop_orders")
     bronze = with_lineage(_raw(spark, data_dir), table_path(data_dir, "taxi_trips_raw"), now)
     return freshness_report(spark, orders, bronze, now)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+SILVER_ROWS_SQL = """
+SELECT pickup_at, dropoff_at, passenger_count, trip_distance, total_amount, tip_amount, tolls_amount,
+       date_diff('minute', date_trunc('minute', pickup_at), date_trunc('minute', dropoff_at)) AS trip_duration_minutes,
+       CASE WHEN trip_distance < 2 THEN 'short' WHEN trip_distance < 10 THEN 'medium' ELSE 'long' END AS trip_category,
+       CAST(hour(pickup_at) AS BIGINT) AS pickup_hour,
+       coalesce(hour(pickup_at) BETWEEN 7 AND 9 OR hour(pickup_at) BETWEEN 17 AND 19, false) AS rush_hour
+FROM taxi_trips_raw
+WHERE passenger_count > 0 AND total_amount > 0 AND trip_distance > 0 AND total_amount < 1000
+  AND CAST(pickup_at AS DATE) > DATE '2000-01-01' AND CAST(pickup_at AS DATE) < DATE '2020-01-01'
+"""
+
+_EXACT_SUM = "CAST(sum(CAST(total_amount AS DECIMAL(18,6))) AS DOUBLE)"
+
+GOLD_DAILY_REVENUE_SQL = f"""
+SELECT CAST(pickup_at AS DATE) AS trip_date, count(*) AS total_trips,
+       round({_EXACT_SUM} * 100) / 100 AS total_revenue,
+       round({_EXACT_SUM} / count(total_amount) * 100) / 100 AS avg_fare
+FROM ({SILVER_ROWS_SQL}) GROUP BY 1 ORDER BY 1
+"""
+
+GOLD_HOURLY_REVENUE_SQL = f"""
+SELECT pickup_hour, rush_hour, count(*) AS total_trips,
+       round({_EXACT_SUM} * 100) / 100 AS total_revenue,
+       round({_EXACT_SUM} / count(total_amount) * 100) / 100 AS avg_fare,
+       round(avg(trip_distance) * 100) / 100 AS avg_distance
+FROM ({SILVER_ROWS_SQL}) GROUP BY 1, 2 ORDER BY 1
+"""
+
+GOLD_TRIP_SUMMARY_SQL = f"""
+SELECT trip_category, total_trips, round(revenue * 100) / 100 AS total_revenue, avg_fare, avg_distance,
+       avg_duration_minutes, round(revenue * 100 / sum(revenue) OVER () * 100) / 100 AS revenue_pct
+FROM (SELECT trip_category, count(*) AS total_trips, {_EXACT_SUM} AS revenue,
+             round({_EXACT_SUM} / count(total_amount) * 100) / 100 AS avg_fare,
+             round(avg(trip_distance) * 100) / 100 AS avg_distance,
+             round(avg(trip_duration_minutes) * 100) / 100 AS avg_duration_minutes
+      FROM ({SILVER_ROWS_SQL}) GROUP BY 1)
+ORDER BY revenue DESC
+"""
+
+DAILY_REVENUE_RUNNING_TOTAL_SQL = f"""
+SELECT trip_date, round(revenue * 100) / 100 AS total_revenue,
+       round(sum(revenue) OVER (ORDER BY trip_date) * 100) / 100 AS running_revenue
+FROM (SELECT CAST(pickup_at AS DATE) AS trip_date, {_EXACT_SUM} AS revenue FROM ({SILVER_ROWS_SQL}) GROUP BY 1)
+ORDER BY trip_date
+"""
+
+REFRESH_CHANGED_DAYS_SQL = GOLD_DAILY_REVENUE_SQL
+
+BRONZE_COMPLETENESS_PROFILE_SQL = """
+SELECT count(*) AS total_rows, count(pickup_at) AS pickup_at_not_null,
+       count(total_amount) AS total_amount_not_null, count(passenger_count) AS passenger_count_not_null
+FROM taxi_trips_raw
+"""
+
+BRONZE_ROW_COUNT_GATE_SQL = """
+SELECT count(*) AS row_count, CAST(10000 AS BIGINT) AS min_rows, count(*) >= 10000 AS passed FROM taxi_trips_raw
+"""
+
+TRIP_REJECTION_SUMMARY_SQL = """
+WITH r AS (
+  SELECT count(*) AS total,
+    count(*) FILTER (WHERE NOT coalesce(passenger_count > 0, false)) AS passengers_positive,
+    count(*) FILTER (WHERE NOT coalesce(total_amount > 0, false)) AS amount_positive,
+    count(*) FILTER (WHERE NOT coalesce(trip_distance > 0, false)) AS distance_positive,
+    count(*) FILTER (WHERE NOT coalesce(total_amount < 1000, false)) AS amount_below_1000,
+    count(*) FILTER (WHERE NOT coalesce(CAST(pickup_at AS DATE) > DATE '2000-01-01', false)) AS pickup_after_2000_01_01,
+    count(*) FILTER (WHERE NOT coalesce(CAST(pickup_at AS DATE) < DATE '2020-01-01', false)) AS pickup_before_2020_01_01,
+    count(*) FILTER (WHERE NOT coalesce(passenger_count > 0 AND total_amount > 0 AND trip_distance > 0
+      AND total_amount < 1000 AND CAST(pickup_at AS DATE) > DATE '2000-01-01'
+      AND CAST(pickup_at AS DATE) < DATE '2020-01-01', false)) AS "any"
+  FROM taxi_trips_raw)
+SELECT rule, rejected_rows, round(rejected_rows * 100.0 / nullif(total, 0) * 100) / 100 AS rejected_pct
+FROM r UNPIVOT (rejected_rows FOR rule IN (passengers_positive, amount_positive, distance_positive,
+  amount_below_1000, pickup_after_2000_01_01, pickup_before_2020_01_01, "any"))
+"""
+
+TRIP_NOT_NULL_VIOLATIONS_SQL = f"""
+SELECT 'trip_duration_minutes' AS column_name, pickup_at, dropoff_at, trip_distance, total_amount
+FROM ({SILVER_ROWS_SQL}) WHERE trip_duration_minutes IS NULL
+"""
+
+TRIP_LAKEHOUSE_RUN_SQL = f"""
+SELECT 'bronze' AS layer, 'taxi_trips_raw' AS table_name, count(*) AS row_count FROM taxi_trips_raw
+UNION ALL SELECT 'silver', 'stg_taxi_trips', count(*) FROM ({SILVER_ROWS_SQL})
+UNION ALL SELECT 'gold', 'fct_daily_revenue', count(DISTINCT CAST(pickup_at AS DATE)) FROM ({SILVER_ROWS_SQL})
+UNION ALL SELECT 'gold', 'fct_hourly_revenue', count(DISTINCT pickup_hour) FROM ({SILVER_ROWS_SQL})
+UNION ALL SELECT 'gold', 'fct_trip_summary', count(DISTINCT trip_category) FROM ({SILVER_ROWS_SQL})
+"""
+
+LAKEHOUSE_QUALITY_REPORT_SQL = f"""
+WITH s AS ({SILVER_ROWS_SQL}), checks AS (
+  SELECT 'stg_taxi_trips' AS table_name, 'unique' AS check_name, 'trip_id' AS column_name, 0 AS failures
+  UNION ALL SELECT 'stg_taxi_trips', 'not_null', 'trip_id', 0
+  UNION ALL SELECT 'stg_taxi_trips', 'not_null', 'passenger_count', count(*) FILTER (WHERE passenger_count IS NULL) FROM s
+  UNION ALL SELECT 'stg_taxi_trips', 'not_null', 'total_amount', count(*) FILTER (WHERE total_amount IS NULL) FROM s
+  UNION ALL SELECT 'stg_taxi_trips', 'not_null', 'trip_duration_minutes',
+                   count(*) FILTER (WHERE trip_duration_minutes IS NULL) FROM s
+  UNION ALL SELECT 'stg_taxi_trips', 'not_null', 'trip_category', count(*) FILTER (WHERE trip_category IS NULL) FROM s
+  UNION ALL SELECT 'stg_taxi_trips', 'accepted_values', 'trip_category',
+                   count(DISTINCT trip_category) FILTER (WHERE trip_category NOT IN ('short', 'medium', 'long')) FROM s
+  UNION ALL SELECT 'fct_hourly_revenue', 'unique', 'pickup_hour', 0
+  UNION ALL SELECT 'fct_hourly_revenue', 'not_null', 'pickup_hour', 0
+  UNION ALL SELECT 'fct_hourly_revenue', 'not_null', 'total_trips', 0
+  UNION ALL SELECT 'fct_hourly_revenue', 'not_null', 'total_revenue', 0
+  UNION ALL SELECT 'fct_trip_summary', 'unique', 'trip_category', 0
+  UNION ALL SELECT 'fct_trip_summary', 'not_null', 'trip_category', 0
+  UNION ALL SELECT 'fct_trip_summary', 'accepted_values', 'trip_category', 0
+  UNION ALL SELECT 'fct_daily_revenue', 'unique', 'trip_date', 0
+  UNION ALL SELECT 'fct_daily_revenue', 'not_null', 'trip_date', 0)
+SELECT table_name, check_name, column_name, CAST(failures AS BIGINT) AS failures,
+       CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM checks
+"""

@@ -171,3 +171,156 @@ def load_orders_csv(spark: SparkSession, path: str) -> DataFrame:
     """Loads a headed orders CSV export with the fixed orders schema."""
     return load_csv(spark, path, SHOP_ORDERS)
 
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+CUSTOMER_ORDER_SUMMARY_SQL = """
+SELECT o.user_id, count(*) AS order_count, min(o.order_date) AS first_order_date,
+       max(o.order_date) AS last_order_date, CAST(sum(p.amount) AS BIGINT) AS total_amount,
+       CASE WHEN sum(p.amount) > 0 THEN 'completed' ELSE 'returned' END AS status
+FROM shop_orders o LEFT JOIN shop_payments p ON p.order_id = o.id
+GROUP BY o.user_id
+"""
+
+CUSTOMER_ORDER_SUMMARY_DISTINCT_SQL = """
+SELECT o.user_id, count(DISTINCT o.id) AS order_count, min(o.order_date) AS first_order_date,
+       max(o.order_date) AS last_order_date, CAST(sum(p.amount) AS BIGINT) AS total_amount,
+       CASE WHEN sum(p.amount) > 0 THEN 'completed' ELSE 'returned' END AS status
+FROM shop_orders o LEFT JOIN shop_payments p ON p.order_id = o.id
+GROUP BY o.user_id
+"""
+
+CUSTOMER_SEGMENTS_SQL = f"""
+SELECT user_id, order_count, total_amount, first_order_date, last_order_date,
+       CASE WHEN total_amount >= 50 THEN 'high_value' WHEN total_amount >= 20 THEN 'medium_value'
+            ELSE 'low_value' END AS segment
+FROM ({CUSTOMER_ORDER_SUMMARY_SQL})
+"""
+
+CUSTOMER_ORDER_STATS_SQL = """
+SELECT user_id, count(id) AS order_count, min(order_date) AS first_order_date, max(order_date) AS last_order_date
+FROM shop_orders GROUP BY user_id
+"""
+
+ORDER_STATUS_COUNTS_SQL = "SELECT status, count(*) AS order_count FROM shop_orders GROUP BY status"
+
+TOP_CUSTOMERS_BY_SPEND_SQL = """
+WITH pay AS (SELECT DISTINCT ON (id) id, order_id, amount FROM shop_payments),
+totals AS (SELECT o.user_id, CAST(sum(pay.amount) AS BIGINT) AS total_paid
+           FROM shop_orders o JOIN pay ON pay.order_id = o.id GROUP BY o.user_id HAVING sum(pay.amount) IS NOT NULL),
+counts AS (SELECT user_id, count(DISTINCT id) AS orders FROM shop_orders GROUP BY user_id)
+SELECT CAST(row_number() OVER (ORDER BY t.total_paid DESC, t.user_id) AS INTEGER) AS rank, t.user_id,
+       c.first_name, c.last_name, t.total_paid, n.orders
+FROM totals t JOIN counts n USING (user_id) LEFT JOIN shop_customers c ON c.id = t.user_id
+ORDER BY rank LIMIT 100
+"""
+
+CUSTOMERS_WITHOUT_ORDERS_SQL = """
+SELECT id, first_name, last_name FROM shop_customers c
+WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.user_id = c.id)
+"""
+
+PAYMENT_METHOD_TOTALS_SQL = """
+WITH pay AS (SELECT DISTINCT ON (id) * FROM shop_payments)
+SELECT lower(trim(payment_method)) AS payment_method, count(*) AS payments, count(DISTINCT order_id) AS orders,
+       CAST(sum(amount) AS BIGINT) AS total_amount
+FROM pay GROUP BY 1
+"""
+
+MONTHLY_ORDER_COHORTS_SQL = """
+WITH m AS (SELECT DISTINCT user_id, date_trunc('month', order_date) AS month FROM shop_orders
+           WHERE order_date IS NOT NULL),
+c AS (SELECT user_id, min(month) AS cohort_month FROM m GROUP BY user_id),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY 1)
+SELECT CAST(c.cohort_month AS DATE) AS cohort_month,
+       CAST(date_diff('month', c.cohort_month, m.month) AS INTEGER) AS months_since,
+       s.cohort_size, count(*) AS active_buyers
+FROM m JOIN c USING (user_id) JOIN s USING (cohort_month) GROUP BY 1, 2, 3
+"""
+
+CUSTOMER_ORDER_GAPS_SQL = """
+WITH d AS (SELECT user_id, order_date,
+                  order_date - lag(order_date) OVER (PARTITION BY user_id ORDER BY order_date) AS gap
+           FROM shop_orders WHERE order_date IS NOT NULL)
+SELECT user_id, count(*) AS dated_orders,
+       CAST(max(order_date) - min(order_date) AS DOUBLE) / (count(*) - 1) AS avg_gap_days,
+       CAST(max(gap) AS INTEGER) AS max_gap_days
+FROM d GROUP BY user_id HAVING count(*) >= 2
+"""
+
+PAYMENT_NULL_RATE_GATE_SQL = """
+SELECT count(*) AS total_rows, count(*) FILTER (WHERE amount IS NULL) AS null_rows,
+       count(*) FILTER (WHERE amount IS NULL) * 100.0 / nullif(count(*), 0) AS null_pct,
+       CASE WHEN coalesce(count(*) FILTER (WHERE amount IS NULL) * 100.0 / nullif(count(*), 0) >= 35, false)
+            THEN 'process_data' ELSE 'handle_failure' END AS route
+FROM shop_payments
+"""
+
+GATED_PAYMENT_CLEAN_SQL = f"""
+SELECT * FROM shop_payments
+WHERE amount IS NOT NULL AND (SELECT route FROM ({PAYMENT_NULL_RATE_GATE_SQL})) = 'process_data'
+"""
+
+PAYMENT_ID_DUPLICATES_SQL = """
+SELECT id, count(*) AS occurrences FROM shop_payments WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+"""
+
+ORDER_STATUS_VIOLATIONS_SQL = """
+SELECT status, count(*) AS occurrences FROM shop_orders
+WHERE status IS NOT NULL AND status NOT IN ('completed', 'shipped', 'returned', 'return_pending', 'placed')
+GROUP BY status
+"""
+
+ORPHAN_PAYMENTS_SQL = """
+SELECT DISTINCT * FROM shop_payments p WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.id = p.order_id)
+"""
+
+LOAD_ORDER_CSV_SQL = "SELECT id, user_id, order_date, status FROM shop_orders"
+
+_STATS_AFTER_MARK_SQL = """
+SELECT user_id, count(id) AS order_count, min(order_date) AS first_order_date, max(order_date) AS last_order_date
+FROM shop_orders WHERE order_date > (SELECT max(last_order_date) FROM run1) GROUP BY user_id
+"""
+
+INCREMENTAL_ORDER_STATS_SQL = f"""
+WITH run1 AS (SELECT user_id, count(id) AS order_count, min(order_date) AS first_order_date,
+                     max(order_date) AS last_order_date
+              FROM shop_orders WHERE order_date < DATE '2018-07-01' GROUP BY user_id),
+run2 AS ({_STATS_AFTER_MARK_SQL})
+SELECT * FROM run1 WHERE user_id NOT IN (SELECT user_id FROM run2)
+UNION ALL SELECT * FROM run2
+"""
+
+INCREMENTAL_ORDER_STATS_ACCUMULATE_SQL = f"""
+WITH run1 AS (SELECT user_id, count(id) AS order_count, min(order_date) AS first_order_date,
+                     max(order_date) AS last_order_date
+              FROM shop_orders WHERE order_date < DATE '2018-07-01' GROUP BY user_id),
+run2 AS ({_STATS_AFTER_MARK_SQL})
+SELECT coalesce(a.user_id, b.user_id) AS user_id,
+       CAST(coalesce(a.order_count, 0) + coalesce(b.order_count, 0) AS BIGINT) AS order_count,
+       CASE WHEN a.first_order_date IS NULL THEN b.first_order_date WHEN b.first_order_date IS NULL
+            THEN a.first_order_date ELSE least(a.first_order_date, b.first_order_date) END AS first_order_date,
+       CASE WHEN a.last_order_date IS NULL THEN b.last_order_date WHEN b.last_order_date IS NULL
+            THEN a.last_order_date ELSE greatest(a.last_order_date, b.last_order_date) END AS last_order_date
+FROM run1 a FULL OUTER JOIN run2 b ON a.user_id = b.user_id
+"""
+
+CUSTOMER_MARTS_RUN_SQL = f"""
+WITH s AS ({CUSTOMER_ORDER_SUMMARY_SQL}), g AS ({CUSTOMER_SEGMENTS_SQL}), checks AS (
+  SELECT 'orders_summary' AS table_name, 'unique' AS check_name, 'user_id' AS column_name,
+         (SELECT count(*) FROM (SELECT user_id FROM s GROUP BY 1 HAVING count(*) > 1)) AS failures
+  UNION ALL SELECT 'orders_summary', 'not_null', 'user_id', count(*) FILTER (WHERE user_id IS NULL) FROM s
+  UNION ALL SELECT 'orders_summary', 'not_null', 'order_count', count(*) FILTER (WHERE order_count IS NULL) FROM s
+  UNION ALL SELECT 'orders_summary', 'not_null', 'status', count(*) FILTER (WHERE status IS NULL) FROM s
+  UNION ALL SELECT 'orders_summary', 'accepted_values', 'status', count(DISTINCT status) FILTER (
+            WHERE status NOT IN ('completed', 'shipped', 'returned', 'return_pending', 'placed')) FROM s
+  UNION ALL SELECT 'customer_segments', 'unique', 'user_id',
+         (SELECT count(*) FROM (SELECT user_id FROM g GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'customer_segments', 'not_null', 'user_id', count(*) FILTER (WHERE user_id IS NULL) FROM g
+  UNION ALL SELECT 'customer_segments', 'not_null', 'segment', count(*) FILTER (WHERE segment IS NULL) FROM g
+  UNION ALL SELECT 'customer_segments', 'accepted_values', 'segment', count(DISTINCT segment) FILTER (
+            WHERE segment NOT IN ('high_value', 'medium_value', 'low_value')) FROM g)
+SELECT table_name, check_name, column_name, CAST(failures AS BIGINT) AS failures,
+       CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM checks
+"""

@@ -82,3 +82,36 @@ def fare_rank_within_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct cleaned trip ranked by total amount within its category."""
     kept = cleaning.category_trips(read_table(spark, data_dir, "taxi_trips_raw"))
     return revenue.rank_fares(kept)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+ENRICHED_TRIPS_SQL = """
+SELECT *, CAST(round(CAST(CAST(total_amount AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE) AS amount_rounded,
+       CASE WHEN trip_distance < 2 THEN 'short' WHEN trip_distance < 10 THEN 'medium' ELSE 'long' END AS trip_category,
+       CAST(hour(pickup_at) AS INTEGER) AS pickup_hour,
+       coalesce(hour(pickup_at) BETWEEN 7 AND 9 OR hour(pickup_at) BETWEEN 17 AND 19, false) AS is_rush_hour
+FROM taxi_trips_raw WHERE passenger_count > 0 AND total_amount > 0 AND trip_distance > 0
+"""
+
+TRIP_TRANSFORM_JOB_SQL = ENRICHED_TRIPS_SQL
+
+TRIP_CATEGORY_COUNTS_SQL = f"""
+SELECT trip_category, count(*) AS count FROM ({ENRICHED_TRIPS_SQL}) GROUP BY 1 ORDER BY 1
+"""
+
+RUSH_HOUR_AVG_FARES_SQL = f"""
+SELECT is_rush_hour, avg(total_amount) AS avg_fare FROM ({ENRICHED_TRIPS_SQL}) GROUP BY 1
+"""
+
+CATEGORY_RUSH_SUMMARY_SQL = f"""
+SELECT trip_category, is_rush_hour, count(*) AS total_trips, avg(total_amount) AS avg_fare
+FROM ({ENRICHED_TRIPS_SQL}) GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+TRIP_CATEGORY_JOB_SQL = """
+SELECT CASE WHEN trip_distance < 2 THEN 'short' WHEN trip_distance < 10 THEN 'medium' ELSE 'long' END AS trip_category,
+       count(*) AS total_trips, avg(total_amount) AS avg_fare, avg(trip_distance) AS avg_distance
+FROM (SELECT DISTINCT * FROM taxi_trips_raw WHERE passenger_count > 0 AND total_amount > 0 AND trip_distance > 0)
+GROUP BY 1
+"""

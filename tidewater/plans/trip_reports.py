@@ -131,3 +131,123 @@ def trips_with_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def scaled_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw trips with total_amount doubled."""
     return cleaning.scale_column(_raw(spark, data_dir), "total_amount", 2)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the reports above.
+
+VALID_TRIPS_SQL = """
+SELECT * FROM taxi_trips_raw
+WHERE passenger_count > 0 AND total_amount > 0 AND trip_distance > 0 AND total_amount < 1000
+  AND CAST(pickup_at AS DATE) > DATE '2000-01-01' AND CAST(pickup_at AS DATE) < DATE '2020-01-01'
+"""
+
+SILVER_DURATION_SQL = f"""
+SELECT *, date_diff('minute', date_trunc('minute', pickup_at), date_trunc('minute', dropoff_at)) AS trip_duration_minutes,
+       CASE WHEN trip_distance < 2 THEN 'short' WHEN trip_distance < 10 THEN 'medium' ELSE 'long' END AS trip_category
+FROM ({VALID_TRIPS_SQL})
+"""
+
+ZONE_DAILY_REVENUE_SQL = f"""
+SELECT CAST(t.pickup_at AS DATE) AS trip_date, t.pickup_zone_id, z.zone_name, z.borough,
+       count(*) AS total_trips,
+       round(CAST(sum(CAST(t.total_amount AS DECIMAL(18,6))) AS DOUBLE) * 100) / 100 AS total_revenue
+FROM ({VALID_TRIPS_SQL}) t LEFT JOIN taxi_zones z ON z.zone_id = t.pickup_zone_id
+GROUP BY 1, 2, 3, 4
+"""
+
+BOROUGH_HOURLY_DEMAND_SQL = f"""
+SELECT z.borough, CAST(hour(t.pickup_at) AS BIGINT) AS pickup_hour, count(*) AS total_trips,
+       round(CAST(sum(CAST(t.total_amount AS DECIMAL(18,6))) AS DOUBLE) * 100) / 100 AS total_revenue,
+       round(CAST(sum(CAST(t.total_amount AS DECIMAL(18,6))) AS DOUBLE) / count(*) * 100) / 100 AS avg_fare
+FROM ({VALID_TRIPS_SQL}) t LEFT JOIN taxi_zones z ON z.zone_id = t.pickup_zone_id
+GROUP BY 1, 2
+"""
+
+TOP_FARES_PER_ZONE_SQL = f"""
+SELECT pickup_zone_id, CAST(rank AS INTEGER) AS rank, pickup_at, trip_distance, total_amount FROM (
+  SELECT *, row_number() OVER (PARTITION BY pickup_zone_id
+                               ORDER BY total_amount DESC, pickup_at, trip_distance) AS rank
+  FROM ({VALID_TRIPS_SQL})) WHERE rank <= 3
+"""
+
+TIP_SHARE_BY_PAYMENT_TYPE_SQL = f"""
+SELECT payment_type, count(*) AS total_trips, count(*) FILTER (WHERE tip_amount > 0) AS tipped_trips,
+       round(CAST(sum(CAST(tip_amount AS DECIMAL(18,6))) AS DOUBLE) * 100) / 100 AS total_tips,
+       round(CAST(sum(CAST(tip_amount AS DECIMAL(18,6))) AS DOUBLE) * 100
+             / CAST(sum(CAST(total_amount AS DECIMAL(18,6))) AS DOUBLE) * 100) / 100 AS tip_pct
+FROM ({VALID_TRIPS_SQL}) GROUP BY payment_type
+"""
+
+ZONE_PAIR_FLOWS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY trips DESC, pickup_zone_id, dropoff_zone_id) AS INTEGER) AS rank,
+       pickup_zone_id, dropoff_zone_id, trips, avg_fare FROM (
+  SELECT pickup_zone_id, dropoff_zone_id, count(*) AS trips,
+         round(CAST(sum(CAST(total_amount AS DECIMAL(18,6))) AS DOUBLE) / count(*) * 100) / 100 AS avg_fare
+  FROM ({VALID_TRIPS_SQL}) GROUP BY 1, 2)
+ORDER BY rank LIMIT 20
+"""
+
+TRIP_DURATION_HISTOGRAM_SQL = f"""
+SELECT CASE WHEN d IS NULL THEN 'unknown' WHEN d < 0 THEN 'negative' WHEN d >= 60 THEN '60+'
+            ELSE CAST(floor(d / 5) * 5 AS INTEGER) || '-' || CAST(floor(d / 5) * 5 + 4 AS INTEGER) END AS band,
+       CAST(CASE WHEN d IS NULL THEN NULL WHEN d < 0 THEN -1 WHEN d >= 60 THEN 60 ELSE floor(d / 5) * 5 END AS INTEGER)
+         AS band_start,
+       count(*) AS trips
+FROM (SELECT trip_duration_minutes AS d FROM ({SILVER_DURATION_SQL})) GROUP BY 1, 2
+"""
+
+TRIPS_BY_PASSENGER_COUNT_SQL = """
+SELECT passenger_count, count(*) AS trips, avg(total_amount) AS avg_total_amount
+FROM taxi_trips_raw GROUP BY 1 ORDER BY 1 NULLS FIRST
+"""
+
+APPROX_TOP_PICKUP_ZONES_SQL = """
+SELECT pickup_zone_id, est_trips, est_trips * 100.0 / sum(est_trips) OVER () AS share_pct
+FROM (SELECT pickup_zone_id, count(*) AS est_trips FROM taxi_trips_raw GROUP BY 1)
+QUALIFY est_trips * 100.0 / sum(est_trips) OVER () >= 1.0
+"""
+
+FARE_OUTLIER_FLAGS_SQL = f"""
+WITH s AS ({SILVER_DURATION_SQL}),
+med AS (SELECT trip_category, quantile_cont(total_amount, 0.5) AS median FROM s GROUP BY 1),
+mad AS (SELECT s.trip_category, quantile_cont(abs(s.total_amount - med.median), 0.5) AS mad
+        FROM s JOIN med USING (trip_category) GROUP BY 1)
+SELECT s.pickup_at, s.trip_distance, s.total_amount, s.trip_category, med.median, mad.mad,
+       (s.total_amount - med.median) / mad.mad AS deviation
+FROM s JOIN med USING (trip_category) JOIN mad USING (trip_category)
+WHERE mad.mad > 0 AND abs(s.total_amount - med.median) > 5 * mad.mad
+"""
+
+TRIPS_IN_ZONE_SQL = "SELECT * FROM taxi_trips_raw WHERE pickup_zone_id = 137"
+
+TRIPS_BY_PICKUP_MONTH_SQL = f"""
+SELECT CAST(year(pickup_at) AS INTEGER) AS pickup_year, CAST(month(pickup_at) AS INTEGER) AS pickup_month,
+       count(*) AS trips,
+       count(*) FILTER (WHERE coalesce(passenger_count > 0 AND total_amount > 0 AND trip_distance > 0
+                        AND total_amount < 1000 AND CAST(pickup_at AS DATE) > DATE '2000-01-01'
+                        AND CAST(pickup_at AS DATE) < DATE '2020-01-01', false)) AS passes_silver
+FROM taxi_trips_raw GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+DUPLICATE_TRIP_ROWS_SQL = """
+SELECT *, count(*) AS copies FROM taxi_trips_raw GROUP BY ALL HAVING count(*) > 1
+"""
+
+TRIP_NULL_RANGE_PROFILE_SQL = """
+SELECT count(*) FILTER (WHERE passenger_count IS NULL) AS passenger_count_nulls,
+       count(*) FILTER (WHERE total_amount IS NULL) AS total_amount_nulls,
+       min(total_amount) AS min_total_amount, max(total_amount) AS max_total_amount
+FROM taxi_trips_raw
+"""
+
+HIGH_VALUE_TRIP_COUNT_SQL = """
+SELECT count(*) AS high_value_trips FROM taxi_trips_raw WHERE total_amount > 20 AND passenger_count > 0
+"""
+
+TRIPS_WITH_ZONES_SQL = """
+SELECT t.*, z.zone_name, z.demand_tier FROM taxi_trips_raw t LEFT JOIN taxi_zones z ON z.zone_id = t.pickup_zone_id
+"""
+
+SCALED_AMOUNTS_SQL = """
+SELECT * REPLACE (total_amount * 2 AS total_amount) FROM taxi_trips_raw
+"""

@@ -130,7 +130,7 @@ def borough_hourly_demand(valid: DataFrame, zones: DataFrame) -> DataFrame:
     ).select(
         "borough", F.col("pickup_hour").cast("bigint").alias("pickup_hour"), "total_trips",
         round_half_away(F.col("_revenue").cast("double")).alias("total_revenue"),
-        round_half_away((F.col("_revenue") / F.col("total_trips")).cast("double")).alias("avg_fare"),
+        round_half_away(F.col("_revenue").cast("double") / F.col("total_trips")).alias("avg_fare"),
     )
 
 

@@ -383,12 +383,16 @@ SELECT 'trip_duration_minutes' AS column_name, pickup_at, dropoff_at, trip_dista
 FROM ({SILVER_ROWS_SQL}) WHERE trip_duration_minutes IS NULL
 """
 
+_GATE_PASSED = "(SELECT count(*) FROM taxi_trips_raw) >= 10000"
+
 TRIP_LAKEHOUSE_RUN_SQL = f"""
 SELECT 'bronze' AS layer, 'taxi_trips_raw' AS table_name, count(*) AS row_count FROM taxi_trips_raw
-UNION ALL SELECT 'silver', 'stg_taxi_trips', count(*) FROM ({SILVER_ROWS_SQL})
+UNION ALL SELECT 'silver', 'stg_taxi_trips', count(*) FROM ({SILVER_ROWS_SQL}) HAVING {_GATE_PASSED}
 UNION ALL SELECT 'gold', 'fct_daily_revenue', count(DISTINCT CAST(pickup_at AS DATE)) FROM ({SILVER_ROWS_SQL})
-UNION ALL SELECT 'gold', 'fct_hourly_revenue', count(DISTINCT pickup_hour) FROM ({SILVER_ROWS_SQL})
+          HAVING {_GATE_PASSED}
+UNION ALL SELECT 'gold', 'fct_hourly_revenue', count(DISTINCT pickup_hour) FROM ({SILVER_ROWS_SQL}) HAVING {_GATE_PASSED}
 UNION ALL SELECT 'gold', 'fct_trip_summary', count(DISTINCT trip_category) FROM ({SILVER_ROWS_SQL})
+          HAVING {_GATE_PASSED}
 """
 
 LAKEHOUSE_QUALITY_REPORT_SQL = f"""

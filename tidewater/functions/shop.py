@@ -35,6 +35,10 @@ def payment_status(total: Column | str = "total_amount") -> Column:
     return F.when(_col(total) > 0, F.lit("completed")).otherwise(F.lit("returned"))
 
 
+# Leading or trailing white space, Unicode-aware (no-break and other wide spaces too).
+SURROUNDING_SPACE = r"(?U)^\s+|\s+$"
+
+
 def clean_text(c: Column | str) -> Column:
-    """Trims surrounding white space and lower-cases; NULL stays NULL."""
-    return F.lower(F.trim(_col(c)))
+    """Trims surrounding white space (any Unicode space) and lower-cases; NULL stays NULL."""
+    return F.lower(F.regexp_replace(_col(c), SURROUNDING_SPACE, ""))

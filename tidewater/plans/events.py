@@ -131,3 +131,97 @@ def windows_with_watermark(spark: SparkSession, topic: DataFrame, root: str, lat
     schema = "window_start timestamp_ntz, window_end timestamp_ntz, zone string, trips bigint, revenue double, _batch bigint"
     return reports.latest_updates(spark, f"{root}/result", ["window_start", "zone"], schema)
 
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+DECODED_MESSAGES_SQL = r"""
+WITH txt AS (
+  SELECT topic, "partition", "offset", key, value, "timestamp", TRY(decode(value)) AS s FROM trip_messages),
+obj AS (
+  SELECT *, CASE WHEN s IS NOT NULL AND json_valid(s) AND json_type(s) = 'OBJECT' THEN s END AS o FROM txt),
+typed AS (
+  SELECT *, json_type(o, '$.trip_id') AS t_trip, json_type(o, '$.status') AS t_status,
+         json_type(o, '$.zone') AS t_zone, json_type(o, '$.passenger_count') AS t_pass,
+         json_type(o, '$.amount') AS t_amount, json_type(o, '$.pickup_datetime') AS t_pick,
+         TRY_CAST(json_extract(o, '$.trip_id') AS INTEGER) AS trip_id,
+         json_extract_string(o, '$.status') AS status,
+         json_extract_string(o, '$.zone') AS zone,
+         TRY_CAST(json_extract(o, '$.passenger_count') AS INTEGER) AS passenger_count,
+         CASE WHEN json_type(o, '$.amount') = 'VARCHAR'
+              THEN CASE WHEN regexp_matches(json_extract_string(o, '$.amount'),
+                                            '^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$')
+                        THEN TRY_CAST(trim(json_extract_string(o, '$.amount')) AS DOUBLE) END
+              ELSE TRY_CAST(json_extract(o, '$.amount') AS DOUBLE) END AS amount,
+         CASE WHEN regexp_matches(json_extract_string(o, '$.pickup_datetime'),
+                                  '^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z?$')
+              THEN TRY_CAST(regexp_replace(json_extract_string(o, '$.pickup_datetime'), 'Z$', '') AS TIMESTAMP)
+         END AS pickup_datetime
+  FROM obj)
+SELECT *, CASE
+  WHEN o IS NULL THEN 'not_json'
+  WHEN t_trip IS NULL OR t_status IS NULL OR t_zone IS NULL OR t_pass IS NULL OR t_amount IS NULL OR t_pick IS NULL
+    THEN 'missing_field'
+  WHEN (t_trip <> 'NULL' AND (t_trip NOT IN ('BIGINT', 'UBIGINT') OR trip_id IS NULL))
+    OR (t_pass <> 'NULL' AND (t_pass NOT IN ('BIGINT', 'UBIGINT') OR passenger_count IS NULL))
+    OR (t_status <> 'NULL' AND t_status <> 'VARCHAR')
+    OR (t_zone <> 'NULL' AND t_zone <> 'VARCHAR')
+    OR (t_amount <> 'NULL' AND (t_amount NOT IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE') OR amount IS NULL))
+    OR (t_pick <> 'NULL' AND (t_pick <> 'VARCHAR' OR pickup_datetime IS NULL))
+    THEN 'bad_type' END AS reason
+FROM typed
+"""
+
+LANDED_EVENTS_SQL = f"SELECT * FROM ({DECODED_MESSAGES_SQL}) WHERE reason IS NULL"
+
+REJECTED_TRIP_MESSAGES_SQL = f"""
+SELECT topic, "partition", "offset", key, value, reason FROM ({DECODED_MESSAGES_SQL}) WHERE reason IS NOT NULL
+"""
+
+ZONE_TRIP_REPORT_SQL = f"""
+SELECT zone, count(*) AS total_trips, avg(amount) AS avg_fare,
+       count(*) FILTER (WHERE status = 'completed') AS completed_trips
+FROM ({LANDED_EVENTS_SQL}) GROUP BY zone
+"""
+
+TRIP_EVENT_RUN_SQL = ZONE_TRIP_REPORT_SQL
+
+ROUTE_EVENTS_BY_ZONE_SQL = f"""
+SELECT trip_id, status, zone, passenger_count, amount, pickup_datetime FROM ({LANDED_EVENTS_SQL})
+"""
+
+CANCELLATION_RATE_BY_ZONE_SQL = f"""
+SELECT lower(trim(zone)) AS zone, count(*) AS trips,
+       count(*) FILTER (WHERE lower(trim(status)) = 'cancelled') AS cancelled,
+       round(count(*) FILTER (WHERE lower(trim(status)) = 'cancelled') * 100.0 / count(*) * 100) / 100 AS cancel_pct
+FROM ({LANDED_EVENTS_SQL}) WHERE zone IS NOT NULL GROUP BY 1
+"""
+
+LATE_TRIP_MESSAGES_SQL = f"""
+SELECT topic, "partition", "offset", trip_id, zone, pickup_datetime, "timestamp",
+       CAST(trunc((epoch_us("timestamp") - epoch_us(pickup_datetime)) / 1000000) AS BIGINT) AS lateness_seconds
+FROM ({LANDED_EVENTS_SQL})
+WHERE pickup_datetime IS NOT NULL AND epoch_us("timestamp") - epoch_us(pickup_datetime) > 600000000
+"""
+
+LANDING_PROGRESS_BY_PARTITION_SQL = f"""
+SELECT topic, "partition", count(*) AS messages, min("offset") AS min_offset, max("offset") AS max_offset,
+       count(*) FILTER (WHERE reason IS NULL) AS landed, count(*) FILTER (WHERE reason IS NOT NULL) AS rejected
+FROM ({DECODED_MESSAGES_SQL}) GROUP BY 1, 2
+"""
+
+ZONE_STATUS_COUNTS_STREAM_SQL = f"""
+SELECT zone, status, count(*) AS trips, sum(amount) AS total_amount FROM ({LANDED_EVENTS_SQL}) GROUP BY 1, 2
+"""
+
+ZONE_REVENUE_WINDOWS_STREAM_SQL = f"""
+SELECT time_bucket(INTERVAL 15 MINUTE, pickup_datetime) AS window_start,
+       time_bucket(INTERVAL 15 MINUTE, pickup_datetime) + INTERVAL 15 MINUTE AS window_end,
+       zone, count(*) AS trips, sum(amount) AS revenue, count(*) FILTER (WHERE status = 'completed') AS completed
+FROM ({LANDED_EVENTS_SQL}) WHERE pickup_datetime IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+DISTINCT_TRIP_MESSAGES_SQL = """
+SELECT key, value, count(*) AS copies, min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp
+FROM trip_messages GROUP BY key, value
+"""

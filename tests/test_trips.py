@@ -128,3 +128,14 @@ def test_high_value_threshold(spark):
 def test_duration_bands(spark, band_minutes, expected):
     df = spark.createDataFrame([(band_minutes,)], "trip_duration_minutes bigint")
     assert revenue.trip_duration_histogram(df).first()["band"] == expected
+
+
+def test_duration_ignores_session_time_zone(spark):
+    """Across the 2019-03-10 clock change in New York, wall-clock minutes still count as written."""
+    df = spark.createDataFrame([(dt.datetime(2019, 3, 10, 1, 30), dt.datetime(2019, 3, 10, 3, 30))],
+                               "pickup_at timestamp_ntz, dropoff_at timestamp_ntz")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert df.select(duration_minutes()).first()[0] == 120
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -13,7 +13,7 @@ from tidewater.functions.trips import (
     as_timestamp,
     duration_minutes,
     epoch_micros_ntz,
-    epoch_seconds_ntz,
+    epoch_minutes_ntz,
     is_rush_hour,
     pickup_hour,
     trip_category,
@@ -27,7 +27,7 @@ __all__ = [
     "duration_minutes",
     "encode_json",
     "epoch_micros_ntz",
-    "epoch_seconds_ntz",
+    "epoch_minutes_ntz",
     "exact_avg",
     "exact_sum",
     "is_rush_hour",

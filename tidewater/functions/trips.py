@@ -15,8 +15,6 @@ CATEGORY_BOUNDS = (2, 10)
 # Rush hours as inclusive (first hour, last hour) spans: 07:00-09:59 and 17:00-19:59.
 RUSH_HOUR_SPANS = ((7, 9), (17, 19))
 
-_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -48,20 +46,21 @@ def is_rush_hour(hour: Column | str, spans: tuple = RUSH_HOUR_SPANS) -> Column:
     return F.when(test, F.lit(True)).otherwise(F.lit(False))
 
 
-def epoch_seconds_ntz(ts: Column | str) -> Column:
-    """Seconds since 1970-01-01 00:00 of a wall-clock timestamp, with no time zone applied."""
-    return F.expr(f"timestampdiff(SECOND, {_EPOCH_NTZ}, {_sql(ts)})")
+def _epoch_day(ts: Column) -> Column:
+    return F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint")
 
 
-def epoch_micros_ntz(ts: Column | str) -> Column:
-    """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp."""
-    return F.expr(f"timestampdiff(MICROSECOND, {_EPOCH_NTZ}, {_sql(ts)})")
+def epoch_minutes_ntz(ts: Column | str) -> Column:
+    """Whole minutes since 1970-01-01 00:00 of a wall-clock timestamp (no time zone applied)."""
+    t = _col(ts)
+    return _epoch_day(t) * 1440 + F.hour(t) * 60 + F.minute(t)
 
 
-def _sql(c: Column | str) -> str:
-    if isinstance(c, str):
-        return f"`{c}`"
-    raise TypeError("pass a column name")
+def epoch_micros_ntz(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp (no time zone applied)."""
+    t = _col(ts)
+    seconds = F.date_part(F.lit("SECOND"), t)
+    return epoch_minutes_ntz(t) * 60_000_000 + (seconds * 1_000_000).cast("bigint")
 
 
 def duration_minutes(start: str = "pickup_at", end: str = "dropoff_at") -> Column:
@@ -70,9 +69,7 @@ def duration_minutes(start: str = "pickup_at", end: str = "dropoff_at") -> Colum
     Both ends are truncated to the minute first, so the value can be negative when
     the end lies before the start, and is NULL when either end is NULL.
     """
-    start_min = F.floor(epoch_seconds_ntz(start) / 60)
-    end_min = F.floor(epoch_seconds_ntz(end) / 60)
-    return (end_min - start_min).cast("bigint")
+    return (epoch_minutes_ntz(end) - epoch_minutes_ntz(start)).cast("bigint")
 
 
 def trip_date(ts: Column | str = "pickup_at") -> Column:

@@ -97,7 +97,8 @@ def top_customers_by_spend(orders: DataFrame, payments: DataFrame, customers: Da
     totals = paid.groupBy("user_id").agg(F.sum("_paid").cast("bigint").alias("total_paid")).filter(
         F.col("total_paid").isNotNull()
     )
-    order_counts = orders.groupBy("user_id").agg(F.count_distinct("id").alias("orders"))
+    # Order ids are unique, so counting them needs no distinct step (and no extra shuffle).
+    order_counts = orders.groupBy("user_id").agg(F.count("id").alias("orders"))
     order = [F.col("total_paid").desc(), F.col("user_id").asc()]
     top = totals.orderBy(*order).limit(k)
     named = (

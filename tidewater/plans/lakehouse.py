@@ -74,9 +74,11 @@ def silver_trips(bronze: DataFrame) -> DataFrame:
 
 def build_bronze(spark: SparkSession, lake: Lakehouse, source_path: str,
                  ingested_at: dt.datetime | None = None) -> DataFrame:
-    """Full-refresh bronze load; returns the stored table."""
-    return ingest_raw(spark, source_path, BRONZE_TABLE, lake.path("bronze", "taxi_trips_raw"), ingested_at,
-                      namespace_location=lake.path("bronze", ""))
+    """Full-refresh bronze load; logs the loaded row count and returns the stored table."""
+    bronze = ingest_raw(spark, source_path, BRONZE_TABLE, lake.path("bronze", "taxi_trips_raw"), ingested_at,
+                        namespace_location=lake.path("bronze", ""))
+    log.info("loaded %d rows from %s into %s", bronze.count(), source_path, BRONZE_TABLE)
+    return bronze
 
 
 def build_silver(lake: Lakehouse, bronze: DataFrame) -> DataFrame:

@@ -29,9 +29,18 @@ ENRICHED = T.StructType(RAW_TRIPS.fields + [
 
 
 def transform_trips(spark: SparkSession, raw: DataFrame, out_path: str) -> DataFrame:
-    """Writes the enriched positive-value trips to ``out_path`` (replacing it) and returns them as stored."""
+    """Writes the enriched positive-value trips to ``out_path`` (replacing it) and returns them as stored.
+
+    The per-category counts and rush-hour mean fares of the stored rows are logged
+    (at most three and two rows).
+    """
     write_parquet(cleaning.enriched_trips(raw), out_path)
-    return spark.read.schema(ENRICHED).parquet(out_path)
+    stored = spark.read.schema(ENRICHED).parquet(out_path)
+    log.info("cleaned trips per category: %s",
+             {r["trip_category"]: r["count"] for r in revenue.category_counts(stored).collect()})
+    log.info("mean fare by rush hour: %s",
+             {r["is_rush_hour"]: r["avg_fare"] for r in revenue.rush_hour_fares(stored).collect()})
+    return stored
 
 
 def categorize_trips(raw: DataFrame, out_path: str) -> tuple[DataFrame, DataFrame]:

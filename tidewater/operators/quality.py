@@ -164,7 +164,7 @@ def run_checks(df: DataFrame, checks: TableChecks) -> DataFrame:
         aggs.append(F.struct(F.lit("accepted_values").alias("check_name"), F.lit(c).alias("column_name"),
                              F.count_distinct(outside).alias("failures")))
     if aggs:
-        one = df.agg(F.array(*aggs).alias("_checks")).select(F.explode("_checks").alias("_c"))
+        one = df.agg(F.array(*aggs).alias("_results")).select(F.explode("_results").alias("_c"))
         parts.append(one.select("_c.check_name", "_c.column_name", F.col("_c.failures").cast("bigint").alias("failures")))
     for c in checks.unique:
         dup = check_unique(df, c).agg(F.count(F.lit(1)).alias("failures"))

@@ -137,3 +137,29 @@ def test_late_messages(spark):
     rows = [msg(event(pickup_datetime="2019-04-01T11:49:59"), 0), msg(event(pickup_datetime="2019-04-01T11:50:00"), 1)]
     late = reports.late_trip_messages(spark.createDataFrame(rows, TOPIC_MESSAGES)).collect()
     assert [(r["offset"], r["lateness_seconds"]) for r in late] == [(0, 601)]
+
+
+def test_event_run_twice_lands_nothing_new(spark, small_data, scratch_dir):
+    from tidewater.plans.events import run_events
+    from tidewater.sources.files import read_table
+
+    first = sorted(map(tuple, run_events(spark, small_data, f"{scratch_dir}/run").collect()), key=str)
+    second = sorted(map(tuple, run_events(spark, small_data, f"{scratch_dir}/run").collect()), key=str)
+    assert first == second
+    paths = LandingPaths.under(f"{scratch_dir}/run")
+    total = read_landed(spark, paths).count() + read_rejected(spark, paths).count()
+    assert total == read_table(spark, small_data, "trip_messages").count()
+
+
+def test_lakehouse_rerun_replaces_tables(spark, small_data, scratch_dir):
+    from tidewater.plans.lakehouse import Lakehouse, lakehouse_pipeline
+
+    source = f"{small_data}/taxi_trips_raw.parquet"
+    lake = Lakehouse(f"{scratch_dir}/lake")
+    runs = [sorted(map(tuple, lakehouse_pipeline(spark, source, lake, min_rows=1000).tables.collect()))
+            for _ in range(2)]
+    assert runs[0] == runs[1]
+    counts = dict((name, n) for _, name, n in runs[0])
+    assert counts["taxi_trips_raw"] == spark.read.parquet(source).count()
+    assert set(counts) == {"taxi_trips_raw", "stg_taxi_trips", "fct_daily_revenue", "fct_hourly_revenue",
+                           "fct_trip_summary"}

@@ -139,3 +139,14 @@ def test_duration_ignores_session_time_zone(spark):
         assert df.select(duration_minutes()).first()[0] == 120
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_running_max_before_matches_a_plain_window(spark):
+    """Brute force: the ranged scan equals max over all earlier rows."""
+    from pyspark.sql import Window
+
+    df = spark.range(0, 3000, numPartitions=5).select(
+        "id", F.when(F.col("id") % 17 == 0, None).otherwise((F.col("id") * 7919) % 1000).alias("v"))
+    got = numbering.running_max_before(df, "id", "v", "m", num_partitions=7)
+    want = df.withColumn("m", F.max("v").over(Window.orderBy("id").rowsBetween(Window.unboundedPreceding, -1)))
+    assert sorted(got.select("id", "m").collect()) == sorted(want.select("id", "m").collect())

@@ -175,3 +175,19 @@ def customer_order_gaps(orders: DataFrame, num_partitions: int | None = None) ->
         (F.datediff("_last", "_first") / (F.col("dated_orders") - 1)).cast("double").alias("avg_gap_days"),
         F.col("max_gap_days").cast("int"),
     )
+
+
+def late_arriving_orders(orders: DataFrame) -> DataFrame:
+    """Orders dated before an order written ahead of them (by increasing order id).
+
+    These are the rows a high-water mark on order_date skips. For each dated order,
+    ``latest_earlier_date`` is the latest date among orders with a smaller id and
+    ``days_late`` how far the order lies before it.
+    """
+    from tidewater.operators.numbering import running_max_before
+
+    scanned = running_max_before(orders, "id", "order_date", "latest_earlier_date")
+    return scanned.filter(F.col("order_date") < F.col("latest_earlier_date")).select(
+        "id", "user_id", "order_date", "status", "latest_earlier_date",
+        F.datediff("latest_earlier_date", "order_date").alias("days_late"),
+    )

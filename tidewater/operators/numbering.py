@@ -105,3 +105,40 @@ def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
     """
     w = Window.partitionBy(*group_cols).orderBy(*order_cols)
     return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= k)
+
+
+def range_bucket(df: DataFrame, order_col: str, buckets: int) -> Column:
+    """Bucket number 0..buckets-1 of each row by ranges of ``order_col`` (equal values share one).
+
+    The ``buckets - 1`` boundaries are approximate quantiles of the column, taken once
+    (a handful of values, as a range partitioner samples them); unlike a partition id,
+    the bucket is part of the data, so every reader and every retried task sees the same
+    bucket for a row.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = df.select(F.percentile_approx(order_col, probs, 10_000)).first()[0] or []
+    edges = F.array(*[F.lit(b) for b in sorted(set(bounds))]) if bounds else F.array().cast(
+        f"array<{df.schema[order_col].dataType.simpleString()}>")
+    return F.size(F.filter(edges, lambda b: b <= F.col(order_col)))
+
+
+def running_max_before(df: DataFrame, order_col: str, value_col: str, name: str,
+                       num_partitions: int | None = None) -> DataFrame:
+    """Adds ``name`` = the largest ``value_col`` among rows strictly earlier in ``order_col`` order.
+
+    Equivalent to ``max(value) over (order by o rows between unbounded preceding and
+    1 preceding)`` but without a single-task window: rows are split into ranges of the
+    order column, each range takes the running maximum of its own rows, and the
+    maximum of all earlier ranges comes from a table with one row per range. The order
+    column should be unique; NULL values are ignored and the first row gets NULL.
+    """
+    spark = df.sparkSession
+    n = num_partitions or shuffle_partitions(spark)
+    bucketed = df.withColumn("_bucket", range_bucket(df, order_col, n))
+    within = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    scanned = bucketed.withColumn("_inner", F.max(value_col).over(within))
+    per_bucket = bucketed.groupBy("_bucket").agg(F.max(value_col).alias("_bucket_max"))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select("_bucket", F.max("_bucket_max").over(earlier).alias("_carry"))
+    joined = scanned.join(F.broadcast(carried), "_bucket")
+    return joined.withColumn(name, F.greatest("_inner", "_carry")).drop("_bucket", "_inner", "_carry")

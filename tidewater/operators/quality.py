@@ -23,6 +23,11 @@ FRESHNESS_WARN_HOURS = 24
 FRESHNESS_ERROR_HOURS = 48
 
 
+def row_count(df: DataFrame) -> DataFrame:
+    """One row: ``row_count``, the number of rows."""
+    return df.agg(F.count(F.lit(1)).alias("row_count"))
+
+
 def null_range_profile(df: DataFrame, null_columns: Sequence[str] = ("passenger_count", "total_amount"),
                        range_column: str = "total_amount") -> DataFrame:
     """One row: NULL count of each column and min and max of the range column."""
@@ -134,6 +139,32 @@ def source_freshness(loaded_at: DataFrame, source_name: str, as_of: dt.datetime,
     )
 
 
+# Average speed above which a trip's distance and times cannot both be right.
+MAX_PLAUSIBLE_MPH = 100
+
+
+def trip_speed_outliers(trips: DataFrame, max_mph: float = MAX_PLAUSIBLE_MPH) -> DataFrame:
+    """Trips whose distance and times disagree: no positive duration, or faster than ``max_mph``.
+
+    Duration is dropoff minus pickup in seconds (wall clock); trips without a dropoff
+    time are left to the not-NULL checks. ``mph`` is NULL when the duration is not
+    positive.
+    """
+    from tidewater.functions.trips import epoch_micros_ntz
+
+    seconds = (epoch_micros_ntz("dropoff_at") - epoch_micros_ntz("pickup_at")) / 1_000_000
+    timed = trips.filter(F.col("dropoff_at").isNotNull()).withColumn("_secs", seconds)
+    mph = F.when(F.col("_secs") > 0, F.col("trip_distance") / (F.col("_secs") / 3600))
+    flagged = timed.withColumn("mph", mph).withColumn(
+        "reason",
+        F.when(F.col("_secs") <= 0, F.lit("no_duration")).when(F.col("mph") > max_mph, F.lit("too_fast")),
+    )
+    return flagged.filter(F.col("reason").isNotNull()).select(
+        "pickup_at", "dropoff_at", "trip_distance", "total_amount",
+        F.col("_secs").cast("double").alias("duration_seconds"), "mph", "reason",
+    )
+
+
 @dataclass
 class TableChecks:
     """The checks declared on one table."""

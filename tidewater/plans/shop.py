@@ -136,6 +136,11 @@ def orphan_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.orphan_payments(_payments(spark, data_dir), _orders(spark, data_dir))
 
 
+def late_arriving_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders dated before an earlier-written order: what a date high-water mark skips."""
+    return customers.late_arriving_orders(_orders(spark, data_dir))
+
+
 @dataclass
 class MartPaths:
     """Where the mart run stores its tables."""
@@ -324,3 +329,11 @@ WITH s AS ({CUSTOMER_ORDER_SUMMARY_SQL}), g AS ({CUSTOMER_SEGMENTS_SQL}), checks
 SELECT table_name, check_name, column_name, CAST(failures AS BIGINT) AS failures,
        CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM checks
 """
+
+LATE_ARRIVING_ORDERS_SQL = """
+SELECT id, user_id, order_date, status, latest_earlier_date,
+       CAST(latest_earlier_date - order_date AS INTEGER) AS days_late
+FROM (SELECT *, max(order_date) OVER (ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                  AS latest_earlier_date FROM shop_orders)
+WHERE order_date < latest_earlier_date
+"""

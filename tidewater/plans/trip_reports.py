@@ -128,6 +128,11 @@ def trips_with_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trip_speed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver trips with no positive duration or an average speed above 100 mph."""
+    return quality.trip_speed_outliers(cleaning.silver_rows(_raw(spark, data_dir)))
+
+
 def scaled_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw trips with total_amount doubled."""
     return cleaning.scale_column(_raw(spark, data_dir), "total_amount", 2)
@@ -251,3 +256,12 @@ SELECT t.*, z.zone_name, z.demand_tier FROM taxi_trips_raw t LEFT JOIN taxi_zone
 SCALED_AMOUNTS_SQL = """
 SELECT * REPLACE (total_amount * 2 AS total_amount) FROM taxi_trips_raw
 """
+
+TRIP_SPEED_OUTLIERS_SQL = f"""
+SELECT pickup_at, dropoff_at, trip_distance, total_amount, secs AS duration_seconds,
+       CASE WHEN secs > 0 THEN trip_distance / (secs / 3600) END AS mph,
+       CASE WHEN secs <= 0 THEN 'no_duration' ELSE 'too_fast' END AS reason
+FROM (SELECT *, CAST(epoch_us(dropoff_at) - epoch_us(pickup_at) AS DOUBLE) / 1000000 AS secs
+      FROM ({VALID_TRIPS_SQL}) WHERE dropoff_at IS NOT NULL)
+WHERE secs <= 0 OR trip_distance / (secs / 3600) > 100
+"""

@@ -5,6 +5,7 @@ from tidewater.sources.files import (
     create_namespace,
     literal_table,
     load_csv,
+    preview_rows,
     publish_table,
     publish_view,
     read_parquet,
@@ -20,6 +21,7 @@ __all__ = [
     "ingest_stamp",
     "literal_table",
     "load_csv",
+    "preview_rows",
     "publish_table",
     "publish_view",
     "read_parquet",

@@ -6,7 +6,7 @@ folder of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -96,6 +96,12 @@ def create_namespace(spark: SparkSession, name: str, location: str | None = None
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{where}")
 
 
+def preview_rows(df: DataFrame, n: int = 10, order_by: Sequence[str] = ()) -> DataFrame:
+    """The first ``n`` rows, in the given order when one is named (a top-n, not a full sort)."""
+    cols = list(order_by)
+    return (df.orderBy(*cols) if cols else df).limit(n)
+
+
 def literal_table(spark: SparkSession, rows: list, schema: T.StructType | str) -> DataFrame:
     """An inline relation from Python values, e.g. a small lookup."""
     return spark.createDataFrame(rows, schema)

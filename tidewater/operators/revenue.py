@@ -8,7 +8,7 @@ order in which tasks add them; rounding is half away from zero on the unrounded
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.money import exact_avg, exact_sum, round_half_away, share_pct
@@ -17,65 +17,73 @@ from tidewater.operators.numbering import top_k_per_group
 from tidewater.operators.lookup import lookup_join
 
 
-def daily_revenue(silver: DataFrame) -> DataFrame:
-    """Per pickup date: total_trips, total_revenue, avg_fare (2 places); ordered by date."""
-    return (
-        silver.groupBy(trip_date("pickup_at").alias("trip_date"))
-        .agg(
-            F.count(F.lit(1)).alias("total_trips"),
-            exact_sum("total_amount").alias("_revenue"),
-            exact_avg("total_amount").alias("_avg"),
-        )
-        .select(
-            "trip_date", "total_trips",
-            round_half_away("_revenue").alias("total_revenue"),
-            round_half_away("_avg").alias("avg_fare"),
-        )
-        .orderBy(F.col("trip_date").asc_nulls_last())
+def gold_rollup(silver: DataFrame) -> DataFrame:
+    """One pass over silver: trips and decomposable sums per (date, hour, rush flag, category).
+
+    It has at most days x 24 x 3 rows, whatever the number of trips, and every gold
+    table rolls up from it: money is summed exactly in decimal, distance and duration
+    as sums with their non-NULL counts, so the means are recomposed exactly as a direct
+    aggregate would compute them.
+    """
+    return silver.groupBy(
+        trip_date("pickup_at").alias("trip_date"), "pickup_hour", "rush_hour", "trip_category"
+    ).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.col("total_amount").cast("decimal(18,6)")).alias("_rev"),
+        F.count("total_amount").alias("_rev_n"),
+        F.sum("trip_distance").alias("_dist"),
+        F.count("trip_distance").alias("_dist_n"),
+        F.sum("trip_duration_minutes").alias("_dur"),
+        F.count("trip_duration_minutes").alias("_dur_n"),
     )
 
 
-def hourly_revenue(silver: DataFrame) -> DataFrame:
-    """Per (pickup_hour, rush_hour) across all days: trips, revenue, avg fare and distance."""
-    return (
-        silver.groupBy("pickup_hour", "rush_hour")
-        .agg(
-            F.count(F.lit(1)).alias("total_trips"),
-            exact_sum("total_amount").alias("_revenue"),
-            exact_avg("total_amount").alias("_avg"),
-            F.avg("trip_distance").alias("_dist"),
-        )
-        .select(
-            F.col("pickup_hour").cast("bigint").alias("pickup_hour"), "rush_hour", "total_trips",
-            round_half_away("_revenue").alias("total_revenue"),
-            round_half_away("_avg").alias("avg_fare"),
-            round_half_away("_dist").alias("avg_distance"),
-        )
-        .orderBy(F.col("pickup_hour").asc_nulls_last())
+def _rolled(rollup: DataFrame, *keys: str) -> DataFrame:
+    return rollup.groupBy(*keys).agg(
+        F.sum("_n").alias("total_trips"),
+        F.sum("_rev").cast("double").alias("_revenue"),
+        F.sum("_rev_n").alias("_rev_n"),
+        F.sum("_dist").alias("_dist"),
+        F.sum("_dist_n").alias("_dist_n"),
+        F.sum("_dur").alias("_dur"),
+        F.sum("_dur_n").alias("_dur_n"),
     )
 
 
-def trip_summary(silver: DataFrame) -> DataFrame:
-    """Per trip_category: trips, revenue, averages and share of all revenue; revenue descending.
+def _mean(total: str, count: str) -> Column:
+    return F.try_divide(F.col(total).cast("double"), F.col(count))
 
-    The share is taken from unrounded sums with a window over the (at most three)
-    aggregated rows, never over trip rows.
-    """
-    grouped = silver.groupBy("trip_category").agg(
-        F.count(F.lit(1)).alias("total_trips"),
-        exact_sum("total_amount").alias("_revenue"),
-        exact_avg("total_amount").alias("_avg"),
-        F.avg("trip_distance").alias("_dist"),
-        F.avg("trip_duration_minutes").alias("_dur"),
-    )
+
+def daily_from_rollup(rollup: DataFrame) -> DataFrame:
+    """fct_daily_revenue from :func:`gold_rollup`."""
+    return _rolled(rollup, "trip_date").select(
+        "trip_date", "total_trips",
+        round_half_away("_revenue").alias("total_revenue"),
+        round_half_away(_mean("_revenue", "_rev_n")).alias("avg_fare"),
+    ).orderBy(F.col("trip_date").asc_nulls_last())
+
+
+def hourly_from_rollup(rollup: DataFrame) -> DataFrame:
+    """fct_hourly_revenue from :func:`gold_rollup`."""
+    return _rolled(rollup, "pickup_hour", "rush_hour").select(
+        F.col("pickup_hour").cast("bigint").alias("pickup_hour"), "rush_hour", "total_trips",
+        round_half_away("_revenue").alias("total_revenue"),
+        round_half_away(_mean("_revenue", "_rev_n")).alias("avg_fare"),
+        round_half_away(_mean("_dist", "_dist_n")).alias("avg_distance"),
+    ).orderBy(F.col("pickup_hour").asc_nulls_last())
+
+
+def summary_from_rollup(rollup: DataFrame) -> DataFrame:
+    """fct_trip_summary from :func:`gold_rollup`; the revenue share is a window over three rows."""
+    grouped = _rolled(rollup, "trip_category")
     whole = F.sum("_revenue").over(Window.partitionBy())
     return (
         grouped.select(
             "trip_category", "total_trips",
             round_half_away("_revenue").alias("total_revenue"),
-            round_half_away("_avg").alias("avg_fare"),
-            round_half_away("_dist").alias("avg_distance"),
-            round_half_away("_dur").alias("avg_duration_minutes"),
+            round_half_away(_mean("_revenue", "_rev_n")).alias("avg_fare"),
+            round_half_away(_mean("_dist", "_dist_n")).alias("avg_distance"),
+            round_half_away(_mean("_dur", "_dur_n")).alias("avg_duration_minutes"),
             round_half_away(share_pct(F.col("_revenue"), whole)).alias("revenue_pct"),
             F.col("_revenue"),
         )
@@ -84,6 +92,21 @@ def trip_summary(silver: DataFrame) -> DataFrame:
     )
 
 
+def daily_revenue(silver: DataFrame) -> DataFrame:
+    """Per pickup date: total_trips, total_revenue, avg_fare (2 places); ordered by date."""
+    return daily_from_rollup(gold_rollup(silver))
+
+
+def hourly_revenue(silver: DataFrame) -> DataFrame:
+    """Per (pickup_hour, rush_hour) across all days: trips, revenue, avg fare and distance."""
+    return hourly_from_rollup(gold_rollup(silver))
+
+
+def trip_summary(silver: DataFrame) -> DataFrame:
+    """Per trip_category: trips, revenue, averages and share of all revenue; revenue descending."""
+    return summary_from_rollup(gold_rollup(silver))
+
+
 def daily_revenue_running_total(silver: DataFrame) -> DataFrame:
     """Daily revenue with the running total up to each date (window over daily rows only)."""
     daily = silver.groupBy(trip_date("pickup_at").alias("trip_date")).agg(

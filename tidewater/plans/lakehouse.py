@@ -87,13 +87,21 @@ def build_silver(lake: Lakehouse, bronze: DataFrame) -> DataFrame:
 
 
 def build_gold(lake: Lakehouse, silver: DataFrame) -> dict[str, DataFrame]:
-    """Writes the three gold tables from silver; returns them as stored."""
-    built = {
-        "fct_daily_revenue": revenue.daily_revenue(silver),
-        "fct_hourly_revenue": revenue.hourly_revenue(silver),
-        "fct_trip_summary": revenue.trip_summary(silver),
-    }
-    return {name: publish_table(df.coalesce(1), name, lake.path("gold", name)) for name, df in built.items()}
+    """Writes the three gold tables from one pass over silver; returns them as stored.
+
+    Silver is aggregated once to the small per-(date, hour, category) rollup, which is
+    cached while the three tables are rolled up from it and written.
+    """
+    rollup = revenue.gold_rollup(silver).persist()
+    try:
+        built = {
+            "fct_daily_revenue": revenue.daily_from_rollup(rollup),
+            "fct_hourly_revenue": revenue.hourly_from_rollup(rollup),
+            "fct_trip_summary": revenue.summary_from_rollup(rollup),
+        }
+        return {name: publish_table(df.coalesce(1), name, lake.path("gold", name)) for name, df in built.items()}
+    finally:
+        rollup.unpersist()
 
 
 def quality_report_of(silver: DataFrame, gold: dict[str, DataFrame]) -> DataFrame:

@@ -71,7 +71,7 @@ def trip_event_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_trip_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes the landed events as keyed JSON messages (offline: a folder); returns them."""
     paths = _landed_paths(spark, data_dir, "publish")
-    out = f"{paths.landed.rsplit('/', 1)[0]}/published"
+    out = f"{paths.root}/published"
     publish_events(read_landed(spark, paths), out)
     return read_published(spark, out)
 
@@ -79,7 +79,7 @@ def publish_trip_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_events_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the landed events in one folder per zone and reads them back."""
     paths = _landed_paths(spark, data_dir, "route")
-    out = f"{paths.landed.rsplit('/', 1)[0]}/by_zone"
+    out = f"{paths.root}/by_zone"
     route_by_key(read_landed(spark, paths).select(*TRIP_EVENT_FIELDS), out)
     return read_routed(spark, out)
 

@@ -50,12 +50,12 @@ def _parsed_object(value_col: str) -> Column:
     )
 
 
-def _type_of(name: str) -> str:
-    return f"schema_of_variant(variant_get({_PARSED}, '$.{name}'))"
+def _value_of(name: str) -> str:
+    return f"`_v_{name}`"
 
 
 def _text_of(name: str) -> str:
-    return f"try_variant_get({_PARSED}, '$.{name}', 'string')"
+    return f"try_variant_get({_value_of(name)}, '$', 'string')"
 
 
 def _reason() -> Column:
@@ -87,26 +87,30 @@ def decode_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Adds the six event fields and ``reason`` (NULL when the message lands).
 
     Works on a batch or a streaming frame; all other columns are kept. Field values
-    are meaningful only on rows whose ``reason`` is NULL.
+    are meaningful only on rows whose ``reason`` is NULL. The text is parsed once and
+    each field's value is taken out of the parsed object once; its JSON type and
+    converted value are then read from that small value.
     """
-    with_json = messages.withColumn(_PARSED, _parsed_object(value_col))
-    types = {f"_t_{f}": F.expr(_type_of(f)) for f in TRIP_EVENT_FIELDS}
+    parsed = messages.withColumn(_PARSED, _parsed_object(value_col))
+    values = parsed.select(
+        "*", *[F.expr(f"variant_get({_PARSED}, '$.{f}')").alias(f"_v_{f}") for f in TRIP_EVENT_FIELDS]
+    )
+    types = {f"_t_{f}": F.expr(f"schema_of_variant({_value_of(f)})") for f in TRIP_EVENT_FIELDS}
     fields = {
-        "trip_id": F.expr(f"try_variant_get({_PARSED}, '$.trip_id', 'int')"),
+        "trip_id": F.expr(f"try_variant_get({_value_of('trip_id')}, '$', 'int')"),
         "status": F.expr(_text_of("status")),
         "zone": F.expr(_text_of("zone")),
-        "passenger_count": F.expr(f"try_variant_get({_PARSED}, '$.passenger_count', 'int')"),
+        "passenger_count": F.expr(f"try_variant_get({_value_of('passenger_count')}, '$', 'int')"),
         "amount": F.expr(
-            f"case when {_type_of('amount')} = 'STRING' "
-            f"then try_cast(trim({_text_of('amount')}) as double) "
-            f"else try_variant_get({_PARSED}, '$.amount', 'double') end"
+            f"case when `_t_amount` = 'STRING' then try_cast(trim({_text_of('amount')}) as double) "
+            f"else try_variant_get({_value_of('amount')}, '$', 'double') end"
         ),
         "pickup_datetime": F.expr(
             f"try_cast(regexp_replace({_text_of('pickup_datetime')}, 'Z$', '') as timestamp_ntz)"
         ),
     }
-    decoded = with_json.withColumns(types).withColumns(fields).withColumn("reason", _reason())
-    return decoded.drop(_PARSED, *types.keys())
+    decoded = values.withColumns(types).withColumns(fields).withColumn("reason", _reason())
+    return decoded.drop(_PARSED, *types.keys(), *[f"_v_{f}" for f in TRIP_EVENT_FIELDS])
 
 
 def encode_json(*columns: str) -> Column:

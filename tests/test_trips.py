@@ -150,3 +150,31 @@ def test_running_max_before_matches_a_plain_window(spark):
     got = numbering.running_max_before(df, "id", "v", "m", num_partitions=7)
     want = df.withColumn("m", F.max("v").over(Window.orderBy("id").rowsBetween(Window.unboundedPreceding, -1)))
     assert sorted(got.select("id", "m").collect()) == sorted(want.select("id", "m").collect())
+
+
+def test_weighted_positions_match_a_plain_window(spark):
+    """Brute force: running weights before each row equal a per-group window sum."""
+    from pyspark.sql import Window
+
+    df = spark.range(0, 1500, numPartitions=4).select(
+        (F.col("id") % 3).alias("g"), ((F.col("id") * 31) % 97).cast("double").alias("v"),
+        (F.col("id") % 5 + 1).alias("w"), "id")
+    got = numbering.weighted_positions(df, ["g"], [F.col("v"), F.col("id")], "w", "before", num_partitions=6)
+    w = Window.partitionBy("g").orderBy("v", "id").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.withColumn("before", F.coalesce(F.sum("w").over(w), F.lit(0)))
+    assert sorted(got.select("id", "before").collect()) == sorted(want.select("id", "before").collect())
+
+
+@pytest.mark.parametrize("force_range", [False, True])
+def test_exact_median_matches_numpy(spark, monkeypatch, force_range):
+    import numpy as np
+
+    from tidewater.operators import sketches
+
+    if force_range:
+        monkeypatch.setattr(sketches, "MAX_VALUES_IN_ONE_TASK", 0)
+    groups = {"a": [3.0, 1.0, 2.0, 2.0], "b": [5.0, 9.0, 1.0], "c": [7.5]}
+    rows = [(g, v) for g, vs in groups.items() for v in vs] + [("a", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: r["median"] for r in sketches.exact_median(df, "g", "v").collect()}
+    assert got == {g: float(np.median(vs)) for g, vs in groups.items()}

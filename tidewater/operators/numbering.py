@@ -142,3 +142,26 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, name: str,
     carried = per_bucket.select("_bucket", F.max("_bucket_max").over(earlier).alias("_carry"))
     joined = scanned.join(F.broadcast(carried), "_bucket")
     return joined.withColumn(name, F.greatest("_inner", "_carry")).drop("_bucket", "_inner", "_carry")
+
+
+def weighted_positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column], weight_col: str,
+                       name: str = "before", num_partitions: int | None = None) -> DataFrame:
+    """Adds ``name`` = the sum of ``weight_col`` over rows of the same group strictly earlier in the order.
+
+    Like :func:`rank_within`, rows are range-partitioned and sorted, and checkpointed so
+    that every pass sees the same partitions; running sums are taken inside each task
+    and the totals of earlier tasks come from a table with one row per task and group.
+    """
+    spark = df.sparkSession
+    shared_root(spark)
+    n = num_partitions or shuffle_partitions(spark)
+    keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order_cols)
+    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    stored = _tag_positions(ranged).checkpoint(eager=True)
+    inside = Window.partitionBy("_pid", *group_cols).orderBy("_mono").rowsBetween(Window.unboundedPreceding, -1)
+    scanned = stored.withColumn("_inside", F.coalesce(F.sum(weight_col).over(inside), F.lit(0)))
+    totals = stored.groupBy("_pid", *group_cols).agg(F.sum(weight_col).alias("_task_total"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select("_pid", *group_cols, F.coalesce(F.sum("_task_total").over(earlier), F.lit(0)).alias("_carry"))
+    joined = scanned.join(carried, ["_pid", *group_cols])
+    return joined.withColumn(name, F.col("_carry") + F.col("_inside")).drop("_pid", "_mono", "_inside", "_carry")

@@ -3,7 +3,7 @@
 Quantiles use Spark's Greenwald-Khanna ``percentile_approx`` and distinct counts its
 HyperLogLog++ ``approx_count_distinct``; both keep a fixed-size buffer per group and
 merge partial buffers across tasks, so memory does not grow with the data. Exact
-medians use ``percentile``, whose buffer holds one counter per distinct value.
+medians come from a range-partitioned weighted scan instead of a per-group buffer.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.money import round_half_away
 from tidewater.functions.trips import trip_date
+from tidewater.operators.lookup import has_at_most
+from tidewater.operators.numbering import weighted_positions
 
 # Relative rank accuracy of the quantile sketch: 1 / QUANTILE_ACCURACY of n.
 QUANTILE_ACCURACY = 10_000
@@ -20,6 +22,8 @@ QUANTILE_ACCURACY = 10_000
 DISTINCT_RSD = 0.01
 # Outliers lie further than this many median absolute deviations from the median.
 MAD_LIMIT = 5
+# Distinct (group, value) rows that a single task may sort to place values exactly.
+MAX_VALUES_IN_ONE_TASK = 5_000_000
 
 
 def fare_quantiles_by_category(silver: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -72,19 +76,57 @@ def sampled_fare_profile(raw: DataFrame, fraction: float = 0.1, seed: int = 7) -
     ).orderBy("trip_date")
 
 
+def exact_median(df: DataFrame, group_col: str, value_col: str, name: str = "median") -> DataFrame:
+    """Exact median of ``value_col`` per group (mean of the two middle values for an even count).
+
+    Rows are first reduced to (group, value, copies) with map-side combining. When
+    that table is small (at most ``MAX_VALUES_IN_ONE_TASK`` rows, checked by a bounded
+    count) a window per group places the values; beyond it, positions come from a
+    range-partitioned weighted scan, so no task holds all values of a large group.
+    NULL values are ignored. The result (one row per group) is computed and cached
+    before it is returned.
+    """
+    values = df.filter(F.col(value_col).isNotNull()).groupBy(group_col, value_col).agg(
+        F.count(F.lit(1)).alias("_copies")
+    ).persist()
+    try:
+        sizes = values.groupBy(group_col).agg(F.sum("_copies").alias("_n"))
+        if has_at_most(values, MAX_VALUES_IN_ONE_TASK):
+            earlier = Window.partitionBy(group_col).orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
+            placed = values.withColumn("_before", F.coalesce(F.sum("_copies").over(earlier), F.lit(0)))
+        else:
+            placed = weighted_positions(values, [group_col], [F.col(value_col).asc()], "_copies", "_before")
+        with_n = placed.join(sizes, group_col)
+        low_rank = F.floor((F.col("_n") + 1) / 2)
+        high_rank = F.floor((F.col("_n") + 2) / 2)
+
+        def covers(rank):
+            return (F.col("_before") < rank) & (rank <= F.col("_before") + F.col("_copies"))
+
+        middle = with_n.filter(covers(low_rank) | covers(high_rank)).groupBy(group_col).agg(
+            F.min_by(value_col, F.when(covers(low_rank), F.col("_before"))).alias("_low"),
+            F.max_by(value_col, F.when(covers(high_rank), F.col("_before"))).alias("_high"),
+        )
+        result = middle.select(group_col, (F.col("_low") + (F.col("_high") - F.col("_low")) * 0.5).alias(name))
+        result = result.persist()
+        result.count()
+        return result
+    finally:
+        values.unpersist()
+
+
 def fare_outlier_flags(silver: DataFrame, limit: float = MAD_LIMIT) -> DataFrame:
     """Silver rows whose total amount lies more than ``limit`` MADs from their category median.
 
-    Median and MAD are exact (the mean of the two middle values for even counts).
-    The per-category statistics are a table of one row per category, joined back
-    as a broadcast.
+    Median and MAD are exact (the mean of the two middle values for an even count),
+    computed with :func:`exact_median`; the per-category statistics, one row per
+    category, are joined back as a broadcast.
     """
-    med = silver.groupBy("trip_category").agg(F.percentile("total_amount", 0.5).alias("median"))
+    med = exact_median(silver, "trip_category", "total_amount", "median")
     dev = silver.join(F.broadcast(med), "trip_category").withColumn(
         "_abs", F.abs(F.col("total_amount") - F.col("median"))
     )
-    mad = dev.groupBy("trip_category").agg(F.percentile("_abs", 0.5).alias("mad"))
-    stats = med.join(mad, "trip_category")
+    stats = med.join(exact_median(dev, "trip_category", "_abs", "mad"), "trip_category")
     scored = silver.join(F.broadcast(stats), "trip_category")
     flagged = scored.filter(
         (F.col("mad") > 0) & (F.abs(F.col("total_amount") - F.col("median")) > limit * F.col("mad"))

@@ -101,9 +101,15 @@ def late_trip_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.late_trip_messages(read_table(spark, data_dir, "trip_messages"))
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """State-store width for new streams: one partition per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _stream_job(spark: SparkSession, data_dir: str, job: str, build) -> DataFrame:
     root = work_dir(spark, "events", job, fresh=True)
-    reports.run_complete(build(_topic(spark, data_dir)), f"{root}/result", f"{root}/_checkpoint")
+    reports.run_complete(build(_topic(spark, data_dir)), f"{root}/result", f"{root}/_checkpoint",
+                         _state_partitions(spark))
     return spark.read.parquet(f"{root}/result")
 
 
@@ -127,7 +133,7 @@ def distinct_trip_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def windows_with_watermark(spark: SparkSession, topic: DataFrame, root: str, lateness: str = "10 minutes") -> DataFrame:
     """Runs the watermarked window counts over a topic stream; returns the newest count per window and zone."""
     result = reports.watermarked_zone_windows(landed_rows(topic), lateness)
-    reports.run_updates(result, f"{root}/result", f"{root}/_checkpoint")
+    reports.run_updates(result, f"{root}/result", f"{root}/_checkpoint", _state_partitions(spark))
     schema = "window_start timestamp_ntz, window_end timestamp_ntz, zone string, trips bigint, revenue double, _batch bigint"
     return reports.latest_updates(spark, f"{root}/result", ["window_start", "zone"], schema)
 

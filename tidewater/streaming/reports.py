@@ -87,7 +87,24 @@ def message_copies(messages: DataFrame) -> DataFrame:
     )
 
 
-def run_complete(result: DataFrame, out_path: str, checkpoint: str) -> None:
+def _start(writer, spark: SparkSession, state_partitions: int | None):
+    """Starts a query; ``state_partitions`` sets the stateful shuffle width for its first run.
+
+    Spark lays the state store out once, from the session's shuffle partitions at the
+    first start, and keeps that layout in the checkpoint for every restart; the
+    session setting is restored as soon as the query has started.
+    """
+    if state_partitions is None:
+        return writer.start()
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def run_complete(result: DataFrame, out_path: str, checkpoint: str, state_partitions: int | None = None) -> None:
     """Runs a streaming aggregate to the end of the available input.
 
     Each micro-batch writes the complete current result over ``out_path``; the
@@ -96,17 +113,16 @@ def run_complete(result: DataFrame, out_path: str, checkpoint: str) -> None:
     def write(batch: DataFrame, _batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out_path)
 
-    q = (
+    writer = (
         result.writeStream.outputMode("complete")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
-    q.awaitTermination()
+    _start(writer, result.sparkSession, state_partitions).awaitTermination()
 
 
-def run_updates(result: DataFrame, out_path: str, checkpoint: str) -> None:
+def run_updates(result: DataFrame, out_path: str, checkpoint: str, state_partitions: int | None = None) -> None:
     """Runs a windowed aggregate in update mode, keeping every batch's changed rows.
 
     Rows are stored per batch id (rewriting a batch replaces only its own rows), and
@@ -117,14 +133,13 @@ def run_updates(result: DataFrame, out_path: str, checkpoint: str) -> None:
             f"{out_path}/batch={batch_id}"
         )
 
-    q = (
+    writer = (
         result.writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
-    q.awaitTermination()
+    _start(writer, result.sparkSession, state_partitions).awaitTermination()
 
 
 def latest_updates(spark: SparkSession, out_path: str, keys: list[str], schema) -> DataFrame:

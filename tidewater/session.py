@@ -40,17 +40,20 @@ def _is_local(spark: SparkSession) -> bool:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Reads the setting from the running session. Only on a local master, where it is
-    unset, a temporary folder is created and set as the checkpoint folder.
+    The configured folder itself is returned, so tables written under it keep their
+    place from one application to the next (the context's checkpoint folder adds a
+    per-application suffix). Only on a local master, where nothing is set, a
+    temporary folder is created and set as the checkpoint folder.
     """
     sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir().rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs need a folder shared by all executors"

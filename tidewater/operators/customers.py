@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.shop import clean_text, payment_status, value_segment
-from tidewater.session import shuffle_partitions
 
 
 def orders_with_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -146,15 +145,16 @@ def customer_order_gaps(orders: DataFrame, num_partitions: int | None = None) ->
     """Per repeat buyer: dated orders, mean and longest gap in days between consecutive orders.
 
     The mean is (last - first) / (n - 1) from a plain aggregate. The longest gap
-    needs consecutive pairs: orders are range-partitioned on (buyer, date), so a
-    buyer with many orders spans several tasks; gaps are taken inside each task,
-    and the gap across each task boundary is added from a small per-task summary.
+    needs consecutive pairs: orders are range-partitioned on (buyer, date, order id),
+    so a buyer with many orders, even on one day, spans several tasks; gaps are taken
+    inside each task, and the gap across each task boundary is added from a small
+    per-task summary.
     """
-    spark = orders.sparkSession
-    n = num_partitions or shuffle_partitions(spark)
-    dated = orders.filter(F.col("order_date").isNotNull()).select("user_id", "order_date")
-    ranged = dated.repartitionByRange(n, "user_id", "order_date").withColumn("_pid", F.spark_partition_id())
-    inner_w = Window.partitionBy("_pid", "user_id").orderBy("order_date")
+    dated = orders.filter(F.col("order_date").isNotNull()).select("user_id", "order_date", "id")
+    keys = ["user_id", "order_date", "id"]
+    by_range = dated.repartitionByRange(num_partitions, *keys) if num_partitions else dated.repartitionByRange(*keys)
+    ranged = by_range.withColumn("_pid", F.spark_partition_id())
+    inner_w = Window.partitionBy("_pid", "user_id").orderBy("order_date", "id")
     inner = ranged.withColumn("_gap", F.datediff("order_date", F.lag("order_date").over(inner_w)))
     per_task = inner.groupBy("_pid", "user_id").agg(
         F.count(F.lit(1)).alias("_n"),

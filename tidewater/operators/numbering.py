@@ -35,6 +35,18 @@ def _local_index() -> Column:
     return F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), _ROW_BITS)
 
 
+def _range_sorted(df: DataFrame, keys: list, num_partitions: int | None) -> DataFrame:
+    """Range-partitions and sorts rows on ``keys``.
+
+    Without an explicit count the session's shuffle width is used and adaptive
+    execution may merge small ranges; positions are taken after that, from the
+    partitions as they are read.
+    """
+    if num_partitions:
+        return df.repartitionByRange(num_partitions, *keys).sortWithinPartitions(*keys)
+    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
 def dense_ids(df: DataFrame, name: str = "id") -> DataFrame:
     """Adds ``name`` = 1..N, unique and without gaps, in no particular order.
 
@@ -71,11 +83,9 @@ def rank_within(
     after an executor is lost. A row's rank is the number of rows of its group in
     earlier partitions plus its position inside its partition.
     """
-    spark = df.sparkSession
-    shared_root(spark)
-    n = num_partitions or shuffle_partitions(spark)
+    shared_root(df.sparkSession)
     keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order_cols)
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    ranged = _range_sorted(df, keys, num_partitions)
     stored = _tag_positions(ranged).checkpoint(eager=True)
     stats = stored.groupBy("_pid", *group_cols).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first")
@@ -152,11 +162,9 @@ def weighted_positions(df: DataFrame, group_cols: Sequence[str], order_cols: Seq
     that every pass sees the same partitions; running sums are taken inside each task
     and the totals of earlier tasks come from a table with one row per task and group.
     """
-    spark = df.sparkSession
-    shared_root(spark)
-    n = num_partitions or shuffle_partitions(spark)
+    shared_root(df.sparkSession)
     keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order_cols)
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    ranged = _range_sorted(df, keys, num_partitions)
     stored = _tag_positions(ranged).checkpoint(eager=True)
     inside = Window.partitionBy("_pid", *group_cols).orderBy("_mono").rowsBetween(Window.unboundedPreceding, -1)
     scanned = stored.withColumn("_inside", F.coalesce(F.sum(weight_col).over(inside), F.lit(0)))

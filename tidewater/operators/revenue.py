@@ -269,8 +269,11 @@ def category_averages(trips: DataFrame) -> DataFrame:
 def rank_fares(trips: DataFrame) -> DataFrame:
     """``fare_rank`` 1..n within each trip_category by total amount, highest first.
 
-    Uses a range-partitioned ranking, so a category is not held by a single task.
+    Uses a range-partitioned ranking, so a category is not held by a single task. Rows
+    with equal amounts may take their ranks in any order; a hash of the whole row
+    breaks such ties so that many equal amounts still spread over several tasks.
     """
     from tidewater.operators.numbering import rank_within
 
-    return rank_within(trips, ["trip_category"], [F.col("total_amount").desc()], name="fare_rank")
+    tie = F.xxhash64(*[F.col(c) for c in trips.columns])
+    return rank_within(trips, ["trip_category"], [F.col("total_amount").desc(), tie], name="fare_rank")

@@ -163,3 +163,18 @@ def test_lakehouse_rerun_replaces_tables(spark, small_data, scratch_dir):
     assert counts["taxi_trips_raw"] == spark.read.parquet(source).count()
     assert set(counts) == {"taxi_trips_raw", "stg_taxi_trips", "fct_daily_revenue", "fct_hourly_revenue",
                            "fct_trip_summary"}
+
+
+def test_event_pipeline_round_trip_reproduces_rows(spark, small_data, scratch_dir):
+    from tidewater.plans.events import event_pipeline
+
+    paths = LandingPaths.under(f"{scratch_dir}/first")
+    land_trip_events(read_topic(spark, f"{small_data}/trip_messages.parquet"), paths)
+    landed = read_landed(spark, paths)
+    report = event_pipeline(spark, landed, f"{scratch_dir}/again")
+    again = read_landed(spark, LandingPaths.under(f"{scratch_dir}/again/landing"))
+    cols = ["trip_id", "status", "zone", "passenger_count", "amount", "pickup_datetime"]
+    assert again.select(*cols).exceptAll(landed.select(*cols)).count() == 0
+    assert landed.select(*cols).exceptAll(again.select(*cols)).count() == 0
+    assert sorted(map(tuple, report.collect()), key=str) == sorted(
+        map(tuple, reports.zone_trip_report(landed).collect()), key=str)

@@ -47,6 +47,20 @@ def run_events(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     return reports.zone_trip_report(read_landed(spark, paths))
 
 
+def event_pipeline(spark: SparkSession, landed: DataFrame, workdir: str) -> DataFrame:
+    """Publish, read, land and report: the whole event flow over rows already landed once.
+
+    The rows are published as keyed JSON messages into a topic folder, the folder is
+    read as a stream from its earliest offset, landed (with rejects), and the
+    per-zone report is computed over everything landed under ``workdir``.
+    """
+    topic = f"{workdir.rstrip('/')}/topic"
+    publish_events(landed, topic)
+    paths = LandingPaths.under(f"{workdir.rstrip('/')}/landing")
+    land_trip_events(read_topic(spark, topic), paths)
+    return reports.zone_trip_report(read_landed(spark, paths))
+
+
 def trip_event_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lands the topic's decodable messages; returns the landed rows."""
     paths = _landed_paths(spark, data_dir, "landing")

@@ -12,14 +12,38 @@ from tidewater.streaming.landing import append_to_parquet
 
 PUBLISHED = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
 
+# Topic the trip events are published to, and its number of partitions.
+TOPIC = "ride-events"
+TOPIC_PARTITIONS = 4
+
 
 def event_messages(landed: DataFrame, key: str = "zone") -> DataFrame:
     """One message per landed row: key = the zone text, value = the six fields as JSON."""
     return landed.select(F.col(key).cast("string").alias("key"), encode_json(*TRIP_EVENT_FIELDS).alias("value"))
 
 
+def as_topic_rows(messages: DataFrame, topic: str = TOPIC, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+    """Messages in the shape a topic holds them: binary key and value, topic, partition, offset, time.
+
+    Equal keys go to the same partition, as a keyed producer sends them; offsets are
+    unique and increase within each writing task.
+    """
+    return messages.select(
+        F.col("key").cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.lit(topic).alias("topic"),
+        F.when(F.col("key").isNull(), F.lit(0))
+        .otherwise(F.pmod(F.xxhash64("key"), F.lit(partitions))).cast("int").alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+    )
+
+
 def publish_events(landed: DataFrame, path: str | None = None, kafka_options: dict | None = None) -> None:
-    """Writes the messages to a Kafka topic (given its options) or, offline, to a Parquet folder."""
+    """Writes the rows as keyed JSON messages to a Kafka topic (given its options) or, offline, a folder.
+
+    The offline folder holds topic-shaped rows, so it can be read back as a topic.
+    """
     messages = event_messages(landed)
     if kafka_options:
         writer = messages.write.format("kafka")
@@ -29,12 +53,15 @@ def publish_events(landed: DataFrame, path: str | None = None, kafka_options: di
         return
     if path is None:
         raise ValueError("give a path or kafka_options")
-    messages.write.mode("overwrite").parquet(path)
+    as_topic_rows(messages).write.mode("append").parquet(path)
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """Messages written offline by :func:`publish_events`."""
-    return spark.read.schema(PUBLISHED).parquet(path)
+    """Messages written offline by :func:`publish_events`, as key and value text."""
+    from tidewater.sources.schemas import TOPIC_MESSAGES
+
+    rows = spark.read.schema(TOPIC_MESSAGES).parquet(path)
+    return rows.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
 def route_by_key(df: DataFrame, path: str, key: str = "zone") -> None:

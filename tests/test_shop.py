@@ -107,6 +107,7 @@ def test_high_water_without_and_with_empty_target(spark):
 
 def test_csv_load_keeps_spaces_and_drops_carriage_returns(spark, scratch_dir):
     path = f"{scratch_dir}/orders.csv"
+    # A made-up export with CRLF line ends, a padded status and an empty date.
     with open(path, "w", newline="") as f:
         f.write("id,user_id,order_date,status\r\n1,7,2018-01-01,completed\r\n2,8,,placed \r\n")
     rows = load_csv(spark, path, SHOP_ORDERS).orderBy("id").collect()
@@ -118,6 +119,7 @@ def test_csv_load_fails_on_malformed_line(spark, scratch_dir):
     import pytest
 
     path = f"{scratch_dir}/bad.csv"
+    # A deliberately malformed, made-up line: a user id that is not a number.
     with open(path, "w") as f:
         f.write("id,user_id,order_date,status\n1,seven,2018-01-01,completed\n")
     with pytest.raises(Exception):

@@ -358,7 +358,6 @@ FROM (SELECT CAST(pickup_at AS DATE) AS trip_date, {_EXACT_SUM} AS revenue FROM
 ORDER BY trip_date
 """
 
-REFRESH_CHANGED_DAYS_SQL = GOLD_DAILY_REVENUE_SQL
 
 BRONZE_COMPLETENESS_PROFILE_SQL = """
 SELECT count(*) AS total_rows, count(pickup_at) AS pickup_at_not_null,

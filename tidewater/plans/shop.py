@@ -281,55 +281,6 @@ ORPHAN_PAYMENTS_SQL = """
 SELECT DISTINCT * FROM shop_payments p WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.id = p.order_id)
 """
 
-LOAD_ORDER_CSV_SQL = "SELECT id, user_id, order_date, status FROM shop_orders"
-
-_STATS_AFTER_MARK_SQL = """
-SELECT user_id, count(id) AS order_count, min(order_date) AS first_order_date, max(order_date) AS last_order_date
-FROM shop_orders WHERE order_date > (SELECT max(last_order_date) FROM run1) GROUP BY user_id
-"""
-
-INCREMENTAL_ORDER_STATS_SQL = f"""
-WITH run1 AS (SELECT user_id, count(id) AS order_count, min(order_date) AS first_order_date,
-                     max(order_date) AS last_order_date
-              FROM shop_orders WHERE order_date < DATE '2018-07-01' GROUP BY user_id),
-run2 AS ({_STATS_AFTER_MARK_SQL})
-SELECT * FROM run1 WHERE user_id NOT IN (SELECT user_id FROM run2)
-UNION ALL SELECT * FROM run2
-"""
-
-INCREMENTAL_ORDER_STATS_ACCUMULATE_SQL = f"""
-WITH run1 AS (SELECT user_id, count(id) AS order_count, min(order_date) AS first_order_date,
-                     max(order_date) AS last_order_date
-              FROM shop_orders WHERE order_date < DATE '2018-07-01' GROUP BY user_id),
-run2 AS ({_STATS_AFTER_MARK_SQL})
-SELECT coalesce(a.user_id, b.user_id) AS user_id,
-       CAST(coalesce(a.order_count, 0) + coalesce(b.order_count, 0) AS BIGINT) AS order_count,
-       CASE WHEN a.first_order_date IS NULL THEN b.first_order_date WHEN b.first_order_date IS NULL
-            THEN a.first_order_date ELSE least(a.first_order_date, b.first_order_date) END AS first_order_date,
-       CASE WHEN a.last_order_date IS NULL THEN b.last_order_date WHEN b.last_order_date IS NULL
-            THEN a.last_order_date ELSE greatest(a.last_order_date, b.last_order_date) END AS last_order_date
-FROM run1 a FULL OUTER JOIN run2 b ON a.user_id = b.user_id
-"""
-
-CUSTOMER_MARTS_RUN_SQL = f"""
-WITH s AS ({CUSTOMER_ORDER_SUMMARY_SQL}), g AS ({CUSTOMER_SEGMENTS_SQL}), checks AS (
-  SELECT 'orders_summary' AS table_name, 'unique' AS check_name, 'user_id' AS column_name,
-         (SELECT count(*) FROM (SELECT user_id FROM s GROUP BY 1 HAVING count(*) > 1)) AS failures
-  UNION ALL SELECT 'orders_summary', 'not_null', 'user_id', count(*) FILTER (WHERE user_id IS NULL) FROM s
-  UNION ALL SELECT 'orders_summary', 'not_null', 'order_count', count(*) FILTER (WHERE order_count IS NULL) FROM s
-  UNION ALL SELECT 'orders_summary', 'not_null', 'status', count(*) FILTER (WHERE status IS NULL) FROM s
-  UNION ALL SELECT 'orders_summary', 'accepted_values', 'status', count(DISTINCT status) FILTER (
-            WHERE status NOT IN ('completed', 'shipped', 'returned', 'return_pending', 'placed')) FROM s
-  UNION ALL SELECT 'customer_segments', 'unique', 'user_id',
-         (SELECT count(*) FROM (SELECT user_id FROM g GROUP BY 1 HAVING count(*) > 1))
-  UNION ALL SELECT 'customer_segments', 'not_null', 'user_id', count(*) FILTER (WHERE user_id IS NULL) FROM g
-  UNION ALL SELECT 'customer_segments', 'not_null', 'segment', count(*) FILTER (WHERE segment IS NULL) FROM g
-  UNION ALL SELECT 'customer_segments', 'accepted_values', 'segment', count(DISTINCT segment) FILTER (
-            WHERE segment NOT IN ('high_value', 'medium_value', 'low_value')) FROM g)
-SELECT table_name, check_name, column_name, CAST(failures AS BIGINT) AS failures,
-       CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM checks
-"""
-
 LATE_ARRIVING_ORDERS_SQL = """
 SELECT id, user_id, order_date, status, latest_earlier_date,
        CAST(latest_earlier_date - order_date AS INTEGER) AS days_late

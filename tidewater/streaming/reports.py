@@ -153,9 +153,10 @@ def watermarked_zone_windows(landed_stream: DataFrame, lateness: str = "10 minut
                              window: str = WINDOW) -> DataFrame:
     """Windowed per-zone trip counts that ignore events older than the watermark.
 
-    The watermark trails the latest pickup time seen by ``lateness``; events for
-    windows already behind it are dropped and their state is freed, so state stays
-    bounded however long the stream runs. Event time is the pickup wall clock read
+    The watermark trails the latest pickup time seen by ``lateness``; windows behind
+    it are finalised and their state freed, so state stays bounded however long the
+    stream runs, and later events for them are dropped (Spark judges an event against
+    the watermark in force at the end of the batch before). Event time is the pickup wall clock read
     as UTC (watermarks need a zoned timestamp); window bounds are returned as wall
     clock again.
     """

@@ -50,10 +50,10 @@ def top_pickup_zones(raw: DataFrame, min_share_pct: float = 1.0) -> DataFrame:
     """Pickup zones holding at least ``min_share_pct`` percent of all trips, with counts.
 
     The counts come from a grouped count with map-side combining, which is exact and
-    costs one small row per zone and task; the total is a window over those rows.
+    costs one small row per zone and task; the total row count is a scalar subquery.
     """
     counts = raw.groupBy("pickup_zone_id").agg(F.count(F.lit(1)).alias("est_trips"))
-    total = F.sum("est_trips").over(Window.partitionBy())
+    total = raw.select(F.count(F.lit(1))).scalar()
     shares = counts.withColumn("share_pct", (F.col("est_trips") * 100.0 / total).cast("double"))
     return shares.filter(F.col("share_pct") >= min_share_pct).orderBy(F.col("est_trips").desc())
 

@@ -129,6 +129,7 @@ def lakehouse_pipeline(spark: SparkSession, source_path: str, lake: Lakehouse,
     """
     bronze = build_bronze(spark, lake, source_path, ingested_at)
     profile = quality.completeness_profile(bronze)
+    log.info("bronze completeness: %s", profile.first().asDict())
     gate = quality.row_count_gate(bronze, min_rows).first()
     counts = [("bronze", "taxi_trips_raw", bronze)]
     if not gate["passed"]:
@@ -138,7 +139,11 @@ def lakehouse_pipeline(spark: SparkSession, source_path: str, lake: Lakehouse,
     gold = build_gold(lake, spark.table(SILVER_TABLE))
     counts.append(("silver", SILVER_TABLE, silver))
     counts.extend(("gold", name, df) for name, df in gold.items())
-    return LakehouseRun(_row_counts(counts), True, profile, quality_report_of(silver, gold))
+    checks = quality_report_of(silver, gold).persist()
+    failed = [f"{r['table_name']}.{r['check_name']}({r['column_name']})"
+              for r in checks.filter(F.col("status") == "fail").collect()]
+    log.info("column checks: %d failed%s", len(failed), f": {', '.join(failed)}" if failed else "")
+    return LakehouseRun(_row_counts(counts), True, profile, checks)
 
 
 def _row_counts(tables: list[tuple[str, str, DataFrame]]) -> DataFrame:

@@ -112,13 +112,21 @@ def payment_null_rate_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gated_payment_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments without NULL amounts on the process route; no rows on the failure route."""
-    verdict, cleaned = quality.gated_clean(_payments(spark, data_dir), "amount", 35)
+    """Gate, then clean: on the process route the non-NULL payments are written and returned.
+
+    The one-row verdict is computed first. On the failure route the failure is
+    reported, nothing is written and no rows are returned.
+    """
+    payments = _payments(spark, data_dir)
+    verdict, cleaned = quality.gated_clean(payments, "amount", 35)
     decided = verdict.first()
     if decided["route"] != quality.ROUTE_PROCESS:
-        log.warning("payment gate took the failure route at %s%% NULL amounts; no rows cleaned",
+        log.warning("payment gate took the failure route at %s%% NULL amounts; nothing written",
                     decided["null_pct"])
-    return cleaned
+        return spark.createDataFrame([], payments.schema)
+    path = _mart_path(spark, "payments_clean")
+    cleaned.write.mode("overwrite").parquet(path)
+    return spark.read.schema(payments.schema).parquet(path)
 
 
 def payment_id_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,6 @@ log = logging.getLogger(__name__)
 
 BRONZE_TABLE = "bronze.taxi_trips_raw"
 SILVER_TABLE = "stg_taxi_trips"
-GOLD_TABLES = ("fct_daily_revenue", "fct_hourly_revenue", "fct_trip_summary")
 MIN_BRONZE_ROWS = 10_000
 TRIP_CATEGORIES = ["short", "medium", "long"]
 

@@ -2,8 +2,9 @@
 
 The topic is read as a stream from its earliest offset. Each job runs in a fresh
 work folder under the shared root, so it starts from an empty landing table and
-checkpoint; :func:`trip_event_run` takes an explicit folder so that repeated runs
-resume where the last one stopped.
+checkpoint; :func:`run_events` takes an explicit folder so that repeated runs resume
+where the last one stopped, and :func:`event_pipeline` runs publish, read, land and
+report end to end.
 """
 
 from __future__ import annotations

@@ -77,6 +77,11 @@ def minhash(values: np.ndarray) -> np.ndarray:
     return (smallest >> np.uint64(32)).astype("<u4")
 
 
+def short(values: np.ndarray) -> bytes:
+    """Half of each value: enough to compare texts that are verified later."""
+    return values.astype("<u2").tobytes()
+
+
 def fewest_agreeing(similarity: float, tolerance: float, steps: Iterable[int]) -> dict[int, int]:
     """For each number of compared values, how many must agree for a pair to stay.
 
@@ -157,7 +162,7 @@ def sketch(docs: DataFrame) -> DataFrame:
                     xxhash.xxh64_intdigest(values[n * BAND_VALUES : (n + 1) * BAND_VALUES].tobytes(), n) - (1 << 63)
                     for n in range(BANDS if words else 0)
                 ]
-                rows.append((node, values.tobytes(), bands))
+                rows.append((node, short(values), bands))
             node, values, bands = zip(*rows)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(node, pa.binary()), pa.array(values, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
@@ -169,13 +174,14 @@ def sketch(docs: DataFrame) -> DataFrame:
 
 
 def compared_in_blocks(
-    members: DataFrame, group: str, columns: list[str], compare: Callable[[list[dict], int], Iterator[tuple]], schema: str
+    members: DataFrame, group: str, details: DataFrame, compare: Callable[[list[dict], int], Iterator[tuple]], schema: str
 ) -> DataFrame:
     """Runs ``compare`` on every pair of blocks of every group with two members or more.
 
     Members are dealt to blocks by a hash of their node, so that no task holds a whole
-    large group. ``compare`` gets the rows of a pair of blocks, those of the first block
-    first, and their number (all rows, if it is one block by itself).
+    large group; ``details`` of a node join only where it has something to be compared
+    with. ``compare`` gets the rows of a pair of blocks, those of the first block first,
+    and their number (all rows, if it is one block by itself).
     """
     sizes = members.groupBy(group).count().where("count > 1").select(group, F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
@@ -183,11 +189,14 @@ def compared_in_blocks(
         F.least(F.col("block"), other).alias("first"), F.greatest(F.col("block"), other).alias("second")
     ))
     dealt = (
-        members.join(sizes, group).withColumn("block", own).select(group, "block", *columns, F.explode(pairs).alias("pair"))
-        .select(group, "pair.first", "pair.second", "block", *columns)
+        members.select(group, "node").join(sizes, group).withColumn("block", own)
+        .select(group, "node", "block", F.explode(pairs).alias("pair")).select(group, "node", "block", "pair.first", "pair.second")
     )
     keys = [group, "first", "second"]
-    task_rows = dealt.repartition(shuffle_partitions(members.sparkSession), *keys).sortWithinPartitions(*keys, "block", "node")
+    task_rows = (
+        dealt.join(details, "node").repartition(shuffle_partitions(members.sparkSession), *keys)
+        .sortWithinPartitions(*keys, "block", "node")
+    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [column.split()[0] for column in schema.split(", ")]
@@ -257,19 +266,21 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, tolerance:
     least = fewest_agreeing(similarity, tolerance, range(STEP, BANDS * BAND_VALUES + 1, STEP))
 
     def link_candidates(rows: list[dict], first: int) -> Iterator[tuple]:
-        values = np.stack([np.frombuffer(row["minhash"], "<u4") for row in rows])
+        values = np.stack([np.frombuffer(row["minhash"], "<u2") for row in rows])
         one_block = first == len(rows)
         i, j = likely_pairs(values[:first], values if one_block else values[first:], least)
         root = spanning_roots(len(rows), i, j if one_block else j + first)
         for n in np.flatnonzero(root != np.arange(len(rows))):
             yield rows[n]["node"], rows[root[n]]["node"]
 
-    distinct = sketched.where(F.size("bands") > 0).groupBy("node").agg(F.min(F.struct("minhash", "bands")).alias("of"))
-    members = distinct.select("node", "of.minhash", F.explode("of.bands").alias("band"))
-    candidates = connected(compared_in_blocks(members, "band", ["node", "minhash"], link_candidates, "node binary, root binary"))
+    # Copies have equal values and bands, so one of each is enough.
+    distinct = sketched.where(F.size("bands") > 0)
+    members = distinct.select("node", F.explode("bands").alias("band")).distinct()
+    values = distinct.groupBy("node").agg(F.min("minhash").alias("minhash"))
+    candidates = connected(compared_in_blocks(members, "band", values, link_candidates, "node binary, root binary"))
 
     def link_verified(rows: list[dict], first: int) -> Iterator[tuple]:
-        values = np.stack([np.frombuffer(row["minhash"], "<u4") for row in rows])
+        values = np.stack([np.frombuffer(row["minhash"], "<u2") for row in rows])
         sets = [np.frombuffer(row["shingles"], "<u8") for row in rows]
         size, copies = np.array([len(s) for s in sets]), np.array([row["copies"] for row in rows])
         one_block = first == len(rows)
@@ -289,8 +300,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, tolerance:
     grouped = candidates.unionAll(candidates.select(F.col("root").alias("node"), "root").distinct())
     chosen = grouped.join(texts, "node")
     verified = stored(compared_in_blocks(
-        with_shingles(docs, chosen), "root", ["node", "minhash", "shingles", "copies"], link_verified,
-        "node binary, other binary, links long",
+        chosen, "root", with_shingles(docs, chosen), link_verified, "node binary, other binary, links long"
     ), "verified")
     links = verified.groupBy("node").agg(F.sum("links").alias("links"))
     classes = connected(verified.select("node", F.col("other").alias("root")))
@@ -313,14 +323,14 @@ def with_shingles(docs: DataFrame, chosen: DataFrame) -> DataFrame:
             right = [digest(own, None) == node for own, node in zip(words, batch["node"].to_pylist())]
             batch, sets = batch.filter(pa.array(right)), [shingles(own, hashes) for own, good in zip(words, right) if good]
             yield pa.RecordBatch.from_arrays(
-                [batch["node"], batch["root"], batch["copies"], pa.array([minhash(s).tobytes() for s in sets], pa.binary()),
+                [batch["node"], batch["copies"], pa.array([short(minhash(s)) for s in sets], pa.binary()),
                  pa.array([s.astype("<u8").tobytes() for s in sets], pa.binary())],
-                ["node", "root", "copies", "minhash", "shingles"],
+                ["node", "copies", "minhash", "shingles"],
             )
 
     texts = docs.select(F.col("doc_id").cast("long").alias("first_id"), "text").join(chosen, "first_id")
-    return texts.select("node", "root", "copies", "text").mapInArrow(
-        read, "node binary, root binary, copies long, minhash binary, shingles binary"
+    return texts.select("node", "copies", "text").mapInArrow(
+        read, "node binary, copies long, minhash binary, shingles binary"
     )
 
 

@@ -7,7 +7,7 @@ differing paragraphs are known. If too many differ for the table, a larger one i
 
 The fingerprint of a document holds one table of all its paragraphs and further tables of
 ever smaller samples. When a table is too small for what differs, the next sample serves
-as one that is four times as large for its content, and its count is scaled up.
+as one that is twice as large for its content, and its count is scaled up.
 """
 
 from __future__ import annotations
@@ -19,9 +19,9 @@ from tidewater.llm.tables import stored
 
 #: Paragraphs end at line ends and after sentences.
 PARAGRAPH_END = r"\n|(?<=[.!?])\s+"
-#: Cells in each third of a table, and number of tables, each for a quarter of the one before.
-CELLS = 10
-SAMPLES = 7
+#: Cells in each third of a table, and number of tables, each for half of the one before.
+CELLS = 16
+SAMPLES = 12
 #: Rounds of peeling; a table that is not too full needs far fewer.
 ROUNDS = 20
 EMPTY = "named_struct('n', 0, 'key', 0L, 'check', 0L)"
@@ -92,7 +92,7 @@ def fingerprint(text: Column) -> Column:
     keys = digests(text)
 
     def sample(level: int) -> Column:
-        return F.filter(keys, lambda key: F.xxhash64(key).bitwiseAND(F.lit(4**level - 1)) == 0) if level else keys
+        return F.filter(keys, lambda key: F.xxhash64(key).bitwiseAND(F.lit(2**level - 1)) == 0) if level else keys
 
     return F.struct(
         F.size(keys).alias("paragraphs"), F.array(*(table(sample(level)) for level in range(SAMPLES))).alias("tables")
@@ -115,7 +115,7 @@ def likeness(left: Column, right: Column) -> Column:
     """
     def differing(level: int) -> Column:
         found = peel(subtract(F.get(left["tables"], F.lit(level)), F.get(right["tables"], F.lit(level))))
-        return F.array_size(found) * 4**level
+        return F.array_size(found) * 2**level
 
     total = left["paragraphs"] + right["paragraphs"]
     # The size of a null result is null, so the next sample is tried.

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.functions.messages import decode_messages
@@ -66,6 +68,30 @@ def test_decode_reasons(spark):
     assert out[15]["zone"] == "Östermoor "
 
 
+def test_decode_accepts_only_whole_objects_and_plain_values(spark):
+    # Made-up messages at the edges of the landing rules.
+    cases = [
+        (event(amount="5d"), "bad_type"), (event(amount="1e5"), "bad_type"), (event(amount=" 5.5 "), None),
+        (event(pickup_datetime="2019-04-01T11:00:00+05"), "bad_type"),
+        (event(pickup_datetime="2019-04-01T11:00:00-03"), "bad_type"),
+        ("\n " + event() + "\r\n", None), (event() + event(), "not_json"), (event() + "," + event(), "not_json"),
+        (event() + " junk}", "not_json"),
+    ]
+    messages = spark.createDataFrame([msg(text, n) for n, (text, _) in enumerate(cases)], TOPIC_MESSAGES)
+    reasons = {r["offset"]: r["reason"] for r in decode_messages(messages).collect()}
+    assert reasons == {n: reason for n, (_, reason) in enumerate(cases)}
+
+
+def test_damaged_landing_files_raise(spark, scratch_dir):
+    paths = LandingPaths.under(scratch_dir)
+    assert read_landed(spark, paths).count() == 0
+    os.makedirs(paths.landed)
+    with open(f"{paths.landed}/part-0.parquet", "w", encoding="utf-8") as damaged:
+        damaged.write("deliberately damaged for the test")
+    with pytest.raises(Exception, match="(?i)parquet|footer|schema"):
+        read_landed(spark, paths).count()
+
+
 def test_landing_restart_lands_only_new_messages(spark, scratch_dir):
     topic = f"{scratch_dir}/topic"
     paths = LandingPaths.under(f"{scratch_dir}/landing")

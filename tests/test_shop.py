@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from tidewater.functions.shop import value_segment
 from tidewater.operators import customers, incremental, quality
 from tidewater.sources.files import load_csv
@@ -139,3 +141,11 @@ def test_cohorts(spark):
             (4, 2, D(2018, 1, 20), "x")]
     got = sorted(tuple(r) for r in customers.monthly_order_cohorts(orders(spark, rows)).collect())
     assert got == [(D(2018, 1, 1), 0, 2, 2), (D(2018, 1, 1), 2, 2, 1)]
+
+
+def test_malformed_csv_line_fails_also_in_an_unused_column(spark, scratch_dir):
+    # A deliberately malformed id.
+    with open(f"{scratch_dir}/people.csv", "w", encoding="utf-8") as out:
+        out.write("id,name\n1,Ann\nxx,Bo\n")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        load_csv(spark, f"{scratch_dir}/people.csv", "id int, name string").select("name").collect()

@@ -165,14 +165,25 @@ def test_weighted_positions_match_a_plain_window(spark):
     assert sorted(got.select("id", "before").collect()) == sorted(want.select("id", "before").collect())
 
 
-@pytest.mark.parametrize("force_range", [False, True])
-def test_exact_median_matches_numpy(spark, monkeypatch, force_range):
+def test_dense_ids_number_every_row_of_a_shuffled_input(spark):
+    before = {k: spark.conf.get(k) for k in (
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst", "spark.sql.adaptive.advisoryPartitionSizeInBytes")}
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+        df = spark.range(20_000).withColumn("k", F.col("id") % 997).repartition("k")
+        got = numbering.dense_ids(df, "number").agg(F.count("*"), F.min("number"), F.max("number"), F.countDistinct("number"))
+        assert tuple(got.first()) == (20_000, 1, 20_000, 20_000)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_exact_median_matches_numpy(spark):
     import numpy as np
 
     from tidewater.operators import sketches
 
-    if force_range:
-        monkeypatch.setattr(sketches, "MAX_VALUES_IN_ONE_TASK", 0)
     groups = {"a": [3.0, 1.0, 2.0, 2.0], "b": [5.0, 9.0, 1.0], "c": [7.5]}
     rows = [(g, v) for g, vs in groups.items() for v in vs] + [("a", None)]
     df = spark.createDataFrame(rows, "g string, v double")

@@ -30,9 +30,9 @@ from tidewater.sources.schemas import TRIP_EVENT_FIELDS
 # JSON types (as named by schema_of_variant) that hold a whole number.
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 # Decimal number text accepted for a string amount.
-AMOUNT_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
+AMOUNT_TEXT = "^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+) *$"
 # ISO-8601 wall-clock text accepted for pickup_datetime.
-PICKUP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z?$"
+PICKUP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?Z?$"
 # JSON writer options: keep NULL fields, write wall-clock times with six fraction digits.
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -40,12 +40,16 @@ _PARSED = "_json"
 
 
 def _parsed_object(value_col: str) -> Column:
-    """The value parsed as a VARIANT; NULL unless it is valid UTF-8 holding one JSON object."""
+    """The value parsed as a VARIANT; NULL unless it is valid UTF-8 holding one JSON object.
+
+    The parser reads only the first value of a text; as the sole element of an array the
+    text must be one whole value.
+    """
     v = f"`{value_col}`"
-    text = f"cast({v} as string)"
+    text = f"trim(both ' \\t\\n\\r' from cast({v} as string))"
     return F.expr(
         f"case when {v} is not null and is_valid_utf8({v}) "
-        f"and startswith(ltrim({text}), '{{') and endswith(rtrim({text}), '}}') "
+        f"and startswith({text}, '{{') and json_array_length(concat('[', {text}, ']')) = 1 "
         f"then try_parse_json({text}) end"
     )
 

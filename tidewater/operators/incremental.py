@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,26 +54,27 @@ def accumulate_by_key(target: DataFrame, delta: DataFrame, key: str = "user_id")
 class VersionedTable:
     """A table stored as numbered version folders under one root; the newest is current.
 
-    The current version is recorded in a small pointer file written after the data,
-    so a failed run leaves the previous version current.
+    Each version is numbered in a line of its own that is added after the data, and
+    earlier lines stay; so a failed run leaves the previous version current.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _pointer(self) -> DataFrame | None:
+    def _latest(self) -> tuple[int, str | None]:
+        """Number and folder of the newest version; 0 and None if nothing was ever stored."""
         try:
-            return self.spark.read.text(f"{self.root}/_current")
-        except Exception:
-            return None
+            versions = self.spark.read.schema("number long, path string").json(f"{self.root}/_versions")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return 0, None
+        newest = versions.orderBy(F.desc("number")).first()
+        return (newest["number"], newest["path"]) if newest else (0, None)
 
     def current_path(self) -> str | None:
-        ptr = self._pointer()
-        if ptr is None:
-            return None
-        rows = ptr.limit(1).collect()
-        return rows[0][0] if rows else None
+        return self._latest()[1]
 
     def read(self) -> DataFrame | None:
         path = self.current_path()
@@ -81,9 +83,8 @@ class VersionedTable:
     def write(self, df: DataFrame) -> DataFrame:
         path = f"{self.root}/v-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(path)
-        self.spark.createDataFrame([(path,)], "value string").coalesce(1).write.mode("overwrite").text(
-            f"{self.root}/_current"
-        )
+        version = self.spark.createDataFrame([(self._latest()[0] + 1, path)], "number long, path string")
+        version.coalesce(1).write.mode("append").json(f"{self.root}/_versions")
         return self.spark.read.parquet(path)
 
 

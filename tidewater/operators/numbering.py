@@ -3,7 +3,7 @@
 ``row_number()`` over an empty or low-cardinality window partition runs in a single
 task. These helpers number rows from per-partition counts instead:
 
-* :func:`dense_ids` numbers rows 1..N where they already are (no shuffle of the rows).
+* :func:`dense_ids` numbers rows 1..N in the partitions they already are in.
 * :func:`rank_within` gives ``row_number() over (partition by g order by o)`` after a
   range-partitioned sort, so one group may span many tasks.
 """
@@ -19,8 +19,6 @@ from tidewater.session import shared_root, shuffle_partitions
 
 # monotonically_increasing_id puts the partition index above this many low bits.
 _ROW_BITS = 33
-# Largest number of partitions whose offsets table is broadcast.
-MAX_BROADCAST_PARTITIONS = 2_000_000
 
 
 def _tag_positions(df: DataFrame) -> DataFrame:
@@ -50,18 +48,16 @@ def _range_sorted(df: DataFrame, keys: list, num_partitions: int | None) -> Data
 def dense_ids(df: DataFrame, name: str = "id") -> DataFrame:
     """Adds ``name`` = 1..N, unique and without gaps, in no particular order.
 
-    One job counts the rows of each input partition; the running total of earlier
-    partitions' counts (a table with one row per partition) is broadcast and added
-    to each row's position inside its partition. The input must be deterministic
-    (a file scan and filters are), because the counting job and the numbering job
-    each evaluate it.
+    The rows are checkpointed with their partition and position, so that counting and
+    numbering see the same partitions whatever the input is: a shuffled input may be
+    cut differently each time it is evaluated. The running total of earlier partitions'
+    counts (one row per partition) is then added to each row's position.
     """
-    tagged = _tag_positions(df)
+    shared_root(df.sparkSession)
+    tagged = _tag_positions(df).checkpoint(eager=True)
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    if df.rdd.getNumPartitions() <= MAX_BROADCAST_PARTITIONS:
-        offsets = F.broadcast(offsets)
     numbered = tagged.join(offsets, "_pid")
     return numbered.withColumn(name, (F.col("_off") + _local_index() + 1).cast("bigint")).drop(
         "_pid", "_mono", "_off"

@@ -8,12 +8,11 @@ medians come from a range-partitioned weighted scan instead of a per-group buffe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.money import round_half_away
 from tidewater.functions.trips import trip_date
-from tidewater.operators.lookup import has_at_most
 from tidewater.operators.numbering import weighted_positions
 
 # Relative rank accuracy of the quantile sketch: 1 / QUANTILE_ACCURACY of n.
@@ -22,8 +21,6 @@ QUANTILE_ACCURACY = 10_000
 DISTINCT_RSD = 0.01
 # Outliers lie further than this many median absolute deviations from the median.
 MAD_LIMIT = 5
-# Distinct (group, value) rows that a single task may sort to place values exactly.
-MAX_VALUES_IN_ONE_TASK = 5_000_000
 
 
 def fare_quantiles_by_category(silver: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -79,10 +76,9 @@ def sampled_fare_profile(raw: DataFrame, fraction: float = 0.1, seed: int = 7) -
 def exact_median(df: DataFrame, group_col: str, value_col: str, name: str = "median") -> DataFrame:
     """Exact median of ``value_col`` per group (mean of the two middle values for an even count).
 
-    Rows are first reduced to (group, value, copies) with map-side combining. When
-    that table is small (at most ``MAX_VALUES_IN_ONE_TASK`` rows, checked by a bounded
-    count) a window per group places the values; beyond it, positions come from a
-    range-partitioned weighted scan, so no task holds all values of a large group.
+    Rows are first reduced to (group, value, copies) with map-side combining. Their
+    positions come from a range-partitioned weighted scan, so no task holds all values
+    of a large group.
     NULL values are ignored. The result (one row per group) is computed and cached
     before it is returned.
     """
@@ -91,11 +87,7 @@ def exact_median(df: DataFrame, group_col: str, value_col: str, name: str = "med
     ).persist()
     try:
         sizes = values.groupBy(group_col).agg(F.sum("_copies").alias("_n"))
-        if has_at_most(values, MAX_VALUES_IN_ONE_TASK):
-            earlier = Window.partitionBy(group_col).orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
-            placed = values.withColumn("_before", F.coalesce(F.sum("_copies").over(earlier), F.lit(0)))
-        else:
-            placed = weighted_positions(values, [group_col], [F.col(value_col).asc()], "_copies", "_before")
+        placed = weighted_positions(values, [group_col], [F.col(value_col).asc()], "_copies", "_before")
         with_n = placed.join(sizes, group_col)
         low_rank = F.floor((F.col("_n") + 1) / 2)
         high_rank = F.floor((F.col("_n") + 2) / 2)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.sources.schemas import SCHEMAS
@@ -37,7 +38,7 @@ def load_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     """Loads headed CSV files into a typed table.
 
     With a schema nothing is inferred and a line that does not fit makes the load
-    fail (``FAILFAST``). Values keep their surrounding spaces; an empty field is
+    fail (``FAILFAST``), also if the column at fault is not used later. Values keep their surrounding spaces; an empty field is
     NULL; CRLF and LF line ends are both accepted.
     """
     reader = (
@@ -51,7 +52,9 @@ def load_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
         reader = reader.option("inferSchema", "true")
     else:
         reader = reader.schema(schema).option("enforceSchema", "false")
-    return reader.csv(path)
+    loaded = reader.csv(path)
+    # Spark converts only the columns that are used; this condition, true for every row, uses all.
+    return loaded.where(F.length(F.concat_ws("", *[F.col(f"`{c}`").cast("string") for c in loaded.columns])) >= 0)
 
 
 def write_parquet(df: DataFrame, path: str) -> None:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.money import round_half_away, share_pct
+from tidewater.functions.money import exact_avg, exact_sum, round_half_away, share_pct
 from tidewater.functions.shop import clean_text
 from tidewater.functions.trips import epoch_micros_ntz
 from tidewater.functions.messages import decode_messages
@@ -24,7 +24,7 @@ def zone_trip_report(landed: DataFrame) -> DataFrame:
     """Per zone as landed: trips, mean amount (cancelled included) and completed trips."""
     return landed.groupBy("zone").agg(
         F.count(F.lit(1)).alias("total_trips"),
-        F.avg("amount").alias("avg_fare"),
+        exact_avg("amount").alias("avg_fare"),
         F.count_if(F.col("status") == "completed").alias("completed_trips"),
     ).orderBy(F.col("total_trips").desc(), F.col("zone").asc_nulls_last())
 
@@ -60,7 +60,7 @@ def late_trip_messages(messages: DataFrame, late_after_seconds: int = LATE_AFTER
 def zone_status_counts(landed: DataFrame) -> DataFrame:
     """Per (zone, status) as landed: trips and total amount (NULL when no amount)."""
     return landed.groupBy("zone", "status").agg(
-        F.count(F.lit(1)).alias("trips"), F.sum("amount").alias("total_amount")
+        F.count(F.lit(1)).alias("trips"), exact_sum("amount").alias("total_amount")
     )
 
 
@@ -69,7 +69,7 @@ def zone_revenue_windows(landed: DataFrame, window: str = WINDOW) -> DataFrame:
     timed = landed.filter(F.col("pickup_datetime").isNotNull())
     grouped = timed.groupBy(F.window("pickup_datetime", window).alias("w"), "zone").agg(
         F.count(F.lit(1)).alias("trips"),
-        F.sum("amount").alias("revenue"),
+        exact_sum("amount").alias("revenue"),
         F.count_if(F.col("status") == "completed").alias("completed"),
     )
     return grouped.select(
@@ -165,7 +165,7 @@ def watermarked_zone_windows(landed_stream: DataFrame, lateness: str = "10 minut
     ).withWatermark("_event_time", lateness)
     grouped = timed.groupBy(F.window("_event_time", window).alias("w"), "zone").agg(
         F.count(F.lit(1)).alias("trips"),
-        F.sum("amount").alias("revenue"),
+        exact_sum("amount").alias("revenue"),
     )
     return grouped.select(
         _wall_clock(F.col("w.start")).alias("window_start"), _wall_clock(F.col("w.end")).alias("window_end"),

@@ -23,7 +23,7 @@ PARAGRAPH_END = r"\n|(?<=[.!?])\s+"
 CELLS = 16
 SAMPLES = 12
 #: Rounds of peeling; a table that is not too full needs far fewer.
-ROUNDS = 20
+ROUNDS = 10
 EMPTY = "named_struct('n', 0, 'key', 0L, 'check', 0L)"
 
 

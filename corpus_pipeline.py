@@ -24,8 +24,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that fail a rule of the standard policy."""
-    return rule_ledger(docs).where(passes(STANDARD)).select(*docs.columns)
+    """Drops documents that fail a rule of the standard policy.
+
+    The ledger is stored first: a condition on rows still to be measured would have Spark
+    measure them once for every mention of a measurement.
+    """
+    return stored(rule_ledger(docs), "ledger").where(passes(STANDARD)).select(*docs.columns)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

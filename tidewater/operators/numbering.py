@@ -64,6 +64,14 @@ def dense_ids(df: DataFrame, name: str = "id") -> DataFrame:
     )
 
 
+def numbered_in_order(df: DataFrame, order_cols: Sequence[str], name: str = "position") -> DataFrame:
+    """Adds ``name`` = 1..N in ascending order of the columns, NULLs first; ties in any order.
+
+    Rows are range-partitioned and sorted, so no task orders the whole table.
+    """
+    return dense_ids(_range_sorted(df, [F.col(c).asc_nulls_first() for c in order_cols], None), name)
+
+
 def rank_within(
     df: DataFrame,
     group_cols: Sequence[str],

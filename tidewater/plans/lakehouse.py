@@ -23,6 +23,7 @@ from tidewater.operators import cleaning, numbering, quality, revenue
 from tidewater.session import work_dir
 from tidewater.sources.bronze import ingest_raw, with_lineage
 from tidewater.sources.files import publish_table, read_table, table_path
+from tidewater.sources.schemas import RAW_TRIP_COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -209,6 +210,13 @@ def bronze_completeness_profile(spark: SparkSession, data_dir: str) -> DataFrame
     return quality.completeness_profile(bronze)
 
 
+def bronze_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bronze row at its place in a fixed order, so that pages of the table stay the same."""
+    bronze = with_lineage(_raw(spark, data_dir), table_path(data_dir, "taxi_trips_raw"))
+    order = ["pickup_at", *(c for c in RAW_TRIP_COLUMNS if c != "pickup_at")]
+    return numbering.numbered_in_order(bronze, order).select("position", *bronze.columns).orderBy("position")
+
+
 def bronze_row_count_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether bronze holds at least 10,000 rows."""
     return quality.row_count_gate(_raw(spark, data_dir), MIN_BRONZE_ROWS)

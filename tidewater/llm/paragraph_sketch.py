@@ -12,6 +12,8 @@ as one that is twice as large for its content, and its count is scaled up.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,29 +35,45 @@ def digests(text: Column) -> Column:
     return F.array_distinct(F.transform(paragraphs, lambda p: F.xxhash64(p)))
 
 
-def _place(key: Column, third: int, cells: int) -> Column:
-    """The key's cell in one third of a table."""
-    return F.pmod(F.shiftright(key, 20 * third), F.lit(cells)).cast("int") + third * cells
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _toggle(cells: Column, key: Column, times: Column, size: int) -> Column:
-    """Adds a key (or takes it out, for negative times) to its three cells."""
-    places = F.array(*(_place(key, third, size) for third in range(3)))
+def _filled(entries: Column, size: int) -> Column:
+    """The lookup table of entries with a digest ``key`` each, counted ``n`` times.
 
-    def change(cells: Column, place: Column) -> Column:
-        cell = F.get(cells, place)
-        changed = F.struct(
-            (cell["n"] + times).alias("n"), cell["key"].bitwiseXOR(key).alias("key"),
-            cell["check"].bitwiseXOR(F.xxhash64(key)).alias("check"),
+    Every cell gathers its own entries, as changing one cell of an array copies the array.
+    """
+    def add(cell: Column, entry: Column) -> Column:
+        return F.struct(
+            (cell["n"] + entry["n"]).alias("n"), cell["key"].bitwiseXOR(entry["key"]).alias("key"),
+            cell["check"].bitwiseXOR(F.xxhash64(entry["key"])).alias("check"),
         )
-        return F.concat(F.slice(cells, 1, place), F.array(changed), F.slice(cells, place + 2, 3 * size))
 
-    return F.aggregate(places, cells, change)
+    # A digest's cell is told by some of its bits: entries are parted by the upper half of them, then by the lower.
+    low_bits = (size.bit_length() - 1) // 2
+    low, high = 2**low_bits, size // 2**low_bits
+
+    def part(entries: Column, shift: int, count: int, use: Callable[[Column], Column]) -> Column:
+        def one(number: Column) -> Column:
+            return use(F.filter(entries, lambda e: F.shiftright(e["key"], shift).bitwiseAND(F.lit(count - 1)) == number))
+
+        return F.transform(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")), one)
+
+    def third(number: int) -> Column:
+        def cells(entries: Column) -> Column:
+            return _with(entries, lambda e: part(e, 20 * number, low, lambda own: F.aggregate(own, F.expr(EMPTY), add)))
+
+        return F.flatten(part(entries, 20 * number + low_bits, high, cells))
+
+    return F.concat(*map(third, range(3)))
 
 
 def table(keys: Column, size: int = CELLS) -> Column:
-    """The lookup table of an array of distinct digests."""
-    return F.aggregate(keys, F.array_repeat(F.expr(EMPTY), 3 * size), lambda cells, key: _toggle(cells, key, F.lit(1), size))
+    """The lookup table of an array of distinct digests; ``size`` is a power of two."""
+    entries = F.transform(keys, lambda key: F.struct(F.lit(1).alias("n"), key.alias("key")))
+    return _with(entries, lambda found: _filled(found, size))
 
 
 def subtract(left: Column, right: Column) -> Column:
@@ -70,33 +88,42 @@ def peel(cells: Column, size: int = CELLS) -> Column:
 
     Every round takes out all digests that are alone in a cell.
     """
-    def alone(cell: Column) -> Column:
-        return (F.abs(cell["n"]) == 1) & (F.xxhash64(cell["key"]) == cell["check"])
+    def alone(cells: Column) -> Column:
+        single = F.filter(cells, lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["key"]) == c["check"]))
+        return F.array_distinct(F.transform(single, lambda c: F.struct(c["n"].alias("n"), c["key"].alias("key"))))
 
-    def take_out(state: Column, found: Column) -> Column:
-        return F.struct(
-            _toggle(state["cells"], found["key"], -found["n"], size).alias("cells"),
-            F.concat(state["found"], F.array(F.struct(found["n"].alias("n"), found["key"].alias("key")))).alias("found"),
-        )
+    def state(cells: Column, found: Column) -> Column:
+        return _with(cells, lambda c: F.struct(c.alias("cells"), found.alias("found"), alone(c).alias("next")))
+
+    def take_out(done: Column, _: Column) -> Column:
+        left = subtract(done["cells"], _filled(done["next"], size))
+        return F.when(F.size(done["next"]) == 0, done).otherwise(state(left, F.concat(done["found"], done["next"])))
 
     none = F.filter(F.array(F.expr("named_struct('n', 0, 'key', 0L)")), lambda _: F.lit(False))
     return F.aggregate(
-        F.sequence(F.lit(1), F.lit(ROUNDS)), F.struct(cells.alias("cells"), none.alias("found")),
-        lambda state, _: F.aggregate(F.array_distinct(F.filter(state["cells"], alone)), state, take_out),
-        lambda state: F.when(F.forall(state["cells"], lambda c: (c["n"] == 0) & (c["key"] == 0)), state["found"]),
+        F.sequence(F.lit(1), F.lit(ROUNDS)), state(cells, none), take_out,
+        lambda done: F.when(F.forall(done["cells"], lambda c: (c["n"] == 0) & (c["key"] == 0)), done["found"]),
     )
 
 
-def fingerprint(text: Column) -> Column:
-    """Number of distinct paragraphs and the tables of all of them and of each sample."""
-    keys = digests(text)
+def sketch(keys: Column) -> Column:
+    """The fingerprint of a text's digests: their number, and the tables of all and of each sample.
 
-    def sample(level: int) -> Column:
-        return F.filter(keys, lambda key: F.xxhash64(key).bitwiseAND(F.lit(2**level - 1)) == 0) if level else keys
+    Samples without a digest are left out; they come last.
+    """
+    masks = F.array(*(F.lit(2**level - 1) for level in range(SAMPLES)))
 
-    return F.struct(
-        F.size(keys).alias("paragraphs"), F.array(*(table(sample(level)) for level in range(SAMPLES))).alias("tables")
-    )
+    def tables(keys: Column) -> Column:
+        samples = F.transform(masks, lambda mask: F.filter(keys, lambda key: F.xxhash64(key).bitwiseAND(mask) == 0))
+        filled = F.transform(F.filter(samples, lambda sample: F.size(sample) > 0), lambda sample: table(sample))
+        return F.struct(F.size(keys).alias("paragraphs"), filled.alias("tables"))
+
+    return _with(keys, tables)
+
+
+def fingerprint(text: Column) -> Column:
+    """The fingerprint of a text; see :func:`sketch`."""
+    return sketch(digests(text))
 
 
 def fingerprint_text(sketch: Column) -> Column:
@@ -113,14 +140,19 @@ def likeness(left: Column, right: Column) -> Column:
     Exact if the first table can be peeled, else estimated from the first sample that can.
     Two texts without paragraphs are alike; a text and none are not.
     """
-    def differing(level: int) -> Column:
-        found = peel(subtract(F.get(left["tables"], F.lit(level)), F.get(right["tables"], F.lit(level))))
-        return F.array_size(found) * 2**level
+    empty = F.array_repeat(F.expr(EMPTY), 3 * CELLS)
+
+    def differing(level: Column) -> Column:
+        found = peel(subtract(*(F.coalesce(F.get(side["tables"], level), empty) for side in (left, right))))
+        return (F.array_size(found) * F.pow(F.lit(2), level)).cast("int")
 
     total = left["paragraphs"] + right["paragraphs"]
     # The size of a null result is null, so the next sample is tried.
-    differ = F.least(F.coalesce(*(differing(level) for level in range(SAMPLES)), total), total)
-    return F.when(total == 0, F.lit(1.0)).otherwise((total - differ) / (total + differ)).cast("double")
+    levels = F.sequence(F.lit(0), F.lit(SAMPLES - 1))
+    differ = F.aggregate(levels, F.lit(None).cast("int"), lambda known, level: F.coalesce(known, differing(level)))
+    differ = F.least(F.coalesce(differ, total), total)
+    shared = _with(differ, lambda n: (total - n) / (total + n))
+    return F.when(total == 0, F.lit(1.0)).otherwise(shared).cast("double")
 
 
 def changed_paragraphs(versions: DataFrame, old: str, new: str, size: int = CELLS) -> DataFrame:

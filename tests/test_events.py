@@ -135,7 +135,8 @@ def test_zone_report_counts_exact_status(spark):
 def test_route_by_zone_round_trip(spark, scratch_dir):
     landed = spark.createDataFrame(
         [(1, "completed", "a b", 1, 1.0, None), (2, "completed", None, 1, 2.0, None),
-         (3, "completed", "Zone", 1, 3.0, None), (4, "completed", "zone", 1, 4.0, None)],
+         (3, "completed", "Zone", 1, 3.0, None), (4, "completed", "zone", 1, 4.0, None),
+         (5, "completed", "", 1, 5.0, None)],
         "trip_id int, status string, zone string, passenger_count int, amount double, pickup_datetime timestamp_ntz")
     route_by_key(landed, f"{scratch_dir}/routed")
     back = read_routed(spark, f"{scratch_dir}/routed")
@@ -177,6 +178,35 @@ def test_event_run_twice_lands_nothing_new(spark, small_data, scratch_dir):
     assert total == read_table(spark, small_data, "trip_messages").count()
 
 
+def test_registered_run_resumes_its_landing(spark, small_data):
+    from tidewater.plans import events
+
+    first = sorted(map(tuple, events.trip_event_run(spark, small_data).collect()), key=str)
+    landed = events.trip_event_landing(spark, small_data)
+    times = landed.select("ingested_at").distinct().collect()
+    assert sorted(map(tuple, events.trip_event_run(spark, small_data).collect()), key=str) == first
+    assert events.trip_event_landing(spark, small_data).select("ingested_at").distinct().collect() == times
+    assert landed.count() == sum(row[1] for row in first)
+
+
+def test_stored_rows_outlive_the_next_run(spark, scratch_dir):
+    from tidewater.sources.files import publish_table
+
+    first = publish_table(spark.range(3), "numbers_kept", f"{scratch_dir}/numbers")
+    second = publish_table(spark.range(5), "numbers_kept", f"{scratch_dir}/numbers")
+    assert (first.count(), second.count(), spark.table("numbers_kept").count()) == (3, 5, 5)
+
+
+def test_freshness_tells_stale_bronze(spark, small_data):
+    from tidewater.plans import lakehouse
+
+    loaded = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
+    source = f"{small_data}/taxi_trips_raw.parquet"
+    lakehouse.build_bronze(spark, lakehouse.Lakehouse.in_session(spark), source, loaded)
+    report = lakehouse.source_freshness_job(spark, small_data, loaded + dt.timedelta(days=30))
+    assert {r["source_name"]: r["status"] for r in report.collect()}["taxi_trips_raw"] == "error"
+
+
 def test_lakehouse_rerun_replaces_tables(spark, small_data, scratch_dir):
     from tidewater.plans.lakehouse import Lakehouse, lakehouse_pipeline
 

@@ -46,6 +46,15 @@ def test_unique_and_accepted_checks(spark):
         ("x", 2)]
 
 
+def test_quality_report_counts_planted_faults(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, "x"), (2, "x"), (None, "y"), (3, None)], "id int, kind string")
+    checks = quality.TableChecks("planted", unique=["id"], not_null=["id", "kind"], accepted_values={"kind": ["a", "b"]})
+    found = {(r["check_name"], r["column_name"]): (r["failures"], r["status"])
+             for r in quality.quality_report([(rows, checks)]).collect()}
+    assert found == {("unique", "id"): (2, "fail"), ("not_null", "id"): (1, "fail"), ("not_null", "kind"): (1, "fail"),
+                     ("accepted_values", "kind"): (2, "fail")}
+
+
 def test_null_rate_gate_is_inverted_by_default(spark):
     def route(n_null, n, how="at_least"):
         rows = [(i, 1, "coupon", None if i < n_null else 5) for i in range(n)]

@@ -1,14 +1,15 @@
 """Trip-event jobs over a data folder holding the ``trip_messages`` topic dump.
 
-The topic is read as a stream from its earliest offset. Each job runs in a fresh
-work folder under the shared root, so it starts from an empty landing table and
-checkpoint; :func:`run_events` takes an explicit folder so that repeated runs resume
-where the last one stopped, and :func:`event_pipeline` runs publish, read, land and
-report end to end.
+The topic is read as a stream from its earliest offset. All jobs over one topic share
+its landing folder under the shared root, so each lands only the messages that arrived
+since the last run; the results they write themselves go to fresh folders.
+:func:`event_pipeline` runs publish, read, land and report end to end.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.session import work_dir
@@ -32,8 +33,14 @@ def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topic(spark, table_path(data_dir, "trip_messages"))
 
 
-def _landed_paths(spark: SparkSession, data_dir: str, job: str) -> LandingPaths:
-    paths = LandingPaths.under(work_dir(spark, "events", job, fresh=True))
+def _landing_root(spark: SparkSession, data_dir: str) -> str:
+    """The landing folder of a topic, the same in every run."""
+    topic = hashlib.sha256(table_path(data_dir, "trip_messages").encode()).hexdigest()[:16]
+    return work_dir(spark, "events", "landing", topic)
+
+
+def _landed_paths(spark: SparkSession, data_dir: str) -> LandingPaths:
+    paths = LandingPaths.under(_landing_root(spark, data_dir))
     land_trip_events(_topic(spark, data_dir), paths)
     return paths
 
@@ -64,49 +71,49 @@ def event_pipeline(spark: SparkSession, landed: DataFrame, workdir: str) -> Data
 
 def trip_event_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lands the topic's decodable messages; returns the landed rows."""
-    paths = _landed_paths(spark, data_dir, "landing")
+    paths = _landed_paths(spark, data_dir)
     return read_landed(spark, paths).select(*LANDED_COLUMNS)
 
 
 def rejected_trip_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lands the topic; returns the messages that were rejected, with the reason."""
-    return read_rejected(spark, _landed_paths(spark, data_dir, "landing"))
+    return read_rejected(spark, _landed_paths(spark, data_dir))
 
 
 def zone_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, mean fare and completed trips per zone over all landed events."""
-    return reports.zone_trip_report(read_landed(spark, _landed_paths(spark, data_dir, "landing")))
+    return reports.zone_trip_report(read_landed(spark, _landed_paths(spark, data_dir)))
 
 
 def trip_event_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One whole event run in a fresh folder: land, quarantine, report per zone."""
-    return run_events(spark, data_dir, work_dir(spark, "events", "run", fresh=True))
+    """One whole event run: land what is new, quarantine, report per zone over everything landed."""
+    return run_events(spark, data_dir, _landing_root(spark, data_dir))
 
 
 def publish_trip_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes the landed events as keyed JSON messages (offline: a folder); returns them."""
-    paths = _landed_paths(spark, data_dir, "publish")
-    out = f"{paths.root}/published"
+    paths = _landed_paths(spark, data_dir)
+    out = work_dir(spark, "events", "published", fresh=True)
     publish_events(read_landed(spark, paths), out)
     return read_published(spark, out)
 
 
 def route_events_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the landed events in one folder per zone and reads them back."""
-    paths = _landed_paths(spark, data_dir, "route")
-    out = f"{paths.root}/by_zone"
+    paths = _landed_paths(spark, data_dir)
+    out = work_dir(spark, "events", "by_zone", fresh=True)
     route_by_key(read_landed(spark, paths).select(*TRIP_EVENT_FIELDS), out)
     return read_routed(spark, out)
 
 
 def cancellation_rate_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of landed events cancelled per cleaned zone."""
-    return reports.cancellation_rate_by_zone(read_landed(spark, _landed_paths(spark, data_dir, "cancel")))
+    return reports.cancellation_rate_by_zone(read_landed(spark, _landed_paths(spark, data_dir)))
 
 
 def landing_progress_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: messages, offset range, landed and rejected counts."""
-    paths = _landed_paths(spark, data_dir, "progress")
+    paths = _landed_paths(spark, data_dir)
     messages = read_table(spark, data_dir, "trip_messages")
     return landing_progress(messages, read_landed(spark, paths), read_rejected(spark, paths))
 

@@ -315,11 +315,17 @@ def freshness_report(spark: SparkSession, orders: DataFrame, bronze: DataFrame,
 
 
 def source_freshness_job(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """Freshness verdicts of shop orders and bronze trips, as of now unless given."""
-    now = as_of or dt.datetime.now(dt.timezone.utc)
+    """Freshness verdicts of shop orders and stored bronze trips, as of now unless given.
+
+    The age of bronze is that of its last load; it is loaded only if it was never loaded
+    from this folder.
+    """
     orders = read_table(spark, data_dir, "shop_orders")
-    bronze = with_lineage(_raw(spark, data_dir), table_path(data_dir, "taxi_trips_raw"), now)
-    return freshness_report(spark, orders, bronze, now)
+    source = table_path(data_dir, "taxi_trips_raw")
+    bronze = spark.table(BRONZE_TABLE) if spark.catalog.tableExists(BRONZE_TABLE) else None
+    if bronze is None or bronze.where(F.col("_source_file") == source).isEmpty():
+        bronze = build_bronze(spark, Lakehouse.in_session(spark), source)
+    return freshness_report(spark, orders, bronze, as_of or dt.datetime.now(dt.timezone.utc))
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above.

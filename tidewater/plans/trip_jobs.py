@@ -57,7 +57,7 @@ def categorize_trips(raw: DataFrame, out_path: str) -> tuple[DataFrame, DataFram
 
 
 def _transformed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return transform_trips(spark, read_table(spark, data_dir, "taxi_trips_raw"), work_dir(spark, "trips", "cleaned"))
+    return transform_trips(spark, read_table(spark, data_dir, "taxi_trips_raw"), work_dir(spark, "trips", "cleaned", fresh=True))
 
 
 def trip_transform_job(spark: SparkSession, data_dir: str) -> DataFrame:

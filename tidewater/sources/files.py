@@ -6,6 +6,7 @@ folder of its own.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,13 +73,14 @@ def write_single_file(df: DataFrame, path: str) -> None:
 
 
 def publish_table(df: DataFrame, name: str, path: str, partition_by: Iterable[str] = ()) -> DataFrame:
-    """Replaces catalog table ``name`` with the frame, stored as Parquet at ``path``.
+    """Replaces catalog table ``name`` with the frame, stored as Parquet under ``path``.
 
-    The table is external (its files live at ``path``), so a shared folder keeps it
-    readable from every executor. Returns the table as stored.
+    Every call writes a version folder of its own and then points the table at it, so
+    rows read from an earlier version stay readable. The table is external: a shared
+    folder keeps it readable from every executor. Returns the table as stored.
     """
     spark = df.sparkSession
-    writer = df.write.mode("overwrite").format("parquet").option("path", path)
+    writer = df.write.mode("overwrite").format("parquet").option("path", f"{path}/version-{uuid.uuid4().hex[:12]}")
     cols = list(partition_by)
     if cols:
         writer = writer.partitionBy(*cols)

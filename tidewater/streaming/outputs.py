@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,20 +64,27 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return rows.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
+def _folder(value: Column) -> Column:
+    return F.concat(F.lit("key-"), value.cast("string"))
+
+
 def route_by_key(df: DataFrame, path: str, key: str = "zone") -> None:
-    """Stores rows in one sub-folder per key value (NULL gets its own folder).
+    """Stores rows in one sub-folder per key value, named ``folder=key-<value>``; NULL has the default folder.
+
+    The prefix keeps an empty text apart from NULL, which a folder name alone cannot.
 
     A rebalance on the key lets adaptive execution split a hot key across several
     writing tasks while keeping each task's files within few key folders.
     """
-    df.hint("rebalance", key).write.mode("overwrite").partitionBy(key).parquet(path)
+    named = df.withColumn("folder", _folder(F.col(key)))
+    named.hint("rebalance", "folder").write.mode("overwrite").partitionBy("folder").parquet(path)
 
 
 def read_routed(spark: SparkSession, path: str, key_value: str | None = None, key: str = "zone") -> DataFrame:
     """Reads routed events back; with ``key_value`` only that key's folder is scanned."""
-    df = spark.read.schema(TRIP_EVENT).parquet(path)
+    df = spark.read.schema(T.StructType([*TRIP_EVENT.fields, T.StructField("folder", T.StringType())])).parquet(path)
     if key_value is not None:
-        df = df.filter(F.col(key) == key_value)
+        df = df.filter((F.col("folder") == _folder(F.lit(key_value))) & (F.col(key) == key_value))
     return df.select(*TRIP_EVENT_FIELDS)
 
 

@@ -3,11 +3,8 @@
 A fingerprint is an invertible Bloom lookup table: every paragraph's digest is added to
 three cells. Subtracting two tables cancels what both texts hold; cells left with a single
 digest give it away, and taking it out of its other cells frees the next, until all
-differing paragraphs are known. If too many differ for the table, a larger one is tried.
-
-The fingerprint of a document holds one table of all its paragraphs and further tables of
-ever smaller samples. When a table is too small for what differs, the next sample serves
-as one that is twice as large for its content, and its count is scaled up.
+differing paragraphs are known. If too many differ for the tables, larger ones are made of
+the same digests until the difference is known.
 """
 
 from __future__ import annotations
@@ -17,13 +14,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import stored
-
 #: Paragraphs end at line ends and after sentences.
 PARAGRAPH_END = r"\n|(?<=[.!?])\s+"
-#: Cells in each third of a table, and number of tables, each for half of the one before.
-CELLS = 16
-SAMPLES = 12
+#: The square root of the number of cells in each third of a table.
+WIDTH = 4
+#: How often a table may be made four times as large; Spark's arrays hold no larger one.
+RETRIES = 12
 #: Rounds of peeling; a table that is not too full needs far fewer.
 ROUNDS = 10
 EMPTY = "named_struct('n', 0, 'key', 0L, 'check', 0L)"
@@ -40,10 +36,11 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _filled(entries: Column, size: int) -> Column:
+def _filled(entries: Column, width: Column) -> Column:
     """The lookup table of entries with a digest ``key`` each, counted ``n`` times.
 
     Every cell gathers its own entries, as changing one cell of an array copies the array.
+    Entries are parted by rows of ``width`` cells first, then by the cells of their row.
     """
     def add(cell: Column, entry: Column) -> Column:
         return F.struct(
@@ -51,29 +48,32 @@ def _filled(entries: Column, size: int) -> Column:
             cell["check"].bitwiseXOR(F.xxhash64(entry["key"])).alias("check"),
         )
 
-    # A digest's cell is told by some of its bits: entries are parted by the upper half of them, then by the lower.
-    low_bits = (size.bit_length() - 1) // 2
-    low, high = 2**low_bits, size // 2**low_bits
-
-    def part(entries: Column, shift: int, count: int, use: Callable[[Column], Column]) -> Column:
-        def one(number: Column) -> Column:
-            return use(F.filter(entries, lambda e: F.shiftright(e["key"], shift).bitwiseAND(F.lit(count - 1)) == number))
-
-        return F.transform(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")), one)
-
     def third(number: int) -> Column:
-        def cells(entries: Column) -> Column:
-            return _with(entries, lambda e: part(e, 20 * number, low, lambda own: F.aggregate(own, F.expr(EMPTY), add)))
-
-        return F.flatten(part(entries, 20 * number + low_bits, high, cells))
+        # A digest's cell is told by some of its bits.
+        def placed(entry: Column) -> Column:
+            bits = F.shiftright(entry["key"], 20 * number)
+            return F.struct(
+                entry["n"].alias("n"), entry["key"].alias("key"), bits.bitwiseAND(width * width - 1).alias("cell"),
+                bits.bitwiseAND(width * width - width).alias("row"),
+            )
+
+        def cells(entries: Column, row: Column) -> Column:
+            return F.transform(F.sequence(row, row + width - 1), lambda cell: F.aggregate(
+                F.filter(entries, lambda e: e["cell"] == cell), F.expr(EMPTY), add
+            ))
+
+        rows = F.sequence(F.lit(0).cast("long"), width * width - 1, width)
+        return _with(F.transform(entries, placed), lambda found: F.flatten(F.transform(
+            rows, lambda row: _with(F.filter(found, lambda e: e["row"] == row), lambda own: cells(own, row))
+        )))
 
     return F.concat(*map(third, range(3)))
 
 
-def table(keys: Column, size: int = CELLS) -> Column:
-    """The lookup table of an array of distinct digests; ``size`` is a power of two."""
-    entries = F.transform(keys, lambda key: F.struct(F.lit(1).alias("n"), key.alias("key")))
-    return _with(entries, lambda found: _filled(found, size))
+def table(keys: Column, width: Column | None = None) -> Column:
+    """The lookup table of an array of distinct digests; ``width`` is a power of two."""
+    width = F.lit(WIDTH).cast("long") if width is None else width
+    return _filled(F.transform(keys, lambda key: F.struct(F.lit(1).alias("n"), key.alias("key"))), width)
 
 
 def subtract(left: Column, right: Column) -> Column:
@@ -83,11 +83,13 @@ def subtract(left: Column, right: Column) -> Column:
     ))
 
 
-def peel(cells: Column, size: int = CELLS) -> Column:
+def peel(cells: Column, width: Column | None = None) -> Column:
     """Recovers the digests in a subtracted table with their sides, or null if it is too full.
 
     Every round takes out all digests that are alone in a cell.
     """
+    width = F.lit(WIDTH).cast("long") if width is None else width
+
     def alone(cells: Column) -> Column:
         single = F.filter(cells, lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["key"]) == c["check"]))
         return F.array_distinct(F.transform(single, lambda c: F.struct(c["n"].alias("n"), c["key"].alias("key"))))
@@ -96,7 +98,7 @@ def peel(cells: Column, size: int = CELLS) -> Column:
         return _with(cells, lambda c: F.struct(c.alias("cells"), found.alias("found"), alone(c).alias("next")))
 
     def take_out(done: Column, _: Column) -> Column:
-        left = subtract(done["cells"], _filled(done["next"], size))
+        left = subtract(done["cells"], _filled(done["next"], width))
         return F.when(F.size(done["next"]) == 0, done).otherwise(state(left, F.concat(done["found"], done["next"])))
 
     none = F.filter(F.array(F.expr("named_struct('n', 0, 'key', 0L)")), lambda _: F.lit(False))
@@ -107,18 +109,8 @@ def peel(cells: Column, size: int = CELLS) -> Column:
 
 
 def sketch(keys: Column) -> Column:
-    """The fingerprint of a text's digests: their number, and the tables of all and of each sample.
-
-    Samples without a digest are left out; they come last.
-    """
-    masks = F.array(*(F.lit(2**level - 1) for level in range(SAMPLES)))
-
-    def tables(keys: Column) -> Column:
-        samples = F.transform(masks, lambda mask: F.filter(keys, lambda key: F.xxhash64(key).bitwiseAND(mask) == 0))
-        filled = F.transform(F.filter(samples, lambda sample: F.size(sample) > 0), lambda sample: table(sample))
-        return F.struct(F.size(keys).alias("paragraphs"), filled.alias("tables"))
-
-    return _with(keys, tables)
+    """The fingerprint of a text's digests: the digests themselves and their lookup table."""
+    return _with(keys, lambda found: F.struct(found.alias("keys"), table(found).alias("cells")))
 
 
 def fingerprint(text: Column) -> Column:
@@ -127,50 +119,44 @@ def fingerprint(text: Column) -> Column:
 
 
 def fingerprint_text(sketch: Column) -> Column:
-    """The fingerprint as text: paragraphs, then the filled cells of each table."""
-    tables = F.transform(sketch["tables"], lambda cells: F.array_join(F.filter(F.transform(cells, lambda c, i: F.when(
+    """The fingerprint as text: the number of paragraphs, then the filled cells of the table."""
+    cells = F.filter(F.transform(sketch["cells"], lambda c, i: F.when(
         c["n"] != 0, F.concat_ws(".", F.hex(i), F.hex(c["n"]), F.hex(c["key"]), F.hex(c["check"]))
-    )), lambda c: c.isNotNull()), ","))
-    return F.concat_ws(";", sketch["paragraphs"].cast("string"), F.array_join(tables, ";"))
+    )), lambda c: c.isNotNull())
+    return F.concat_ws(";", F.size(sketch["keys"]).cast("string"), F.array_join(cells, ","))
+
+
+def difference(left: Column, right: Column, use: Callable[[Column], Column] | None = None) -> Column:
+    """The digests that only one of two fingerprints holds: ``n`` is 1 for the left side, -1 for the right.
+
+    If the fingerprints' own tables are too full, tables of all digests are tried, four
+    times as large each time. ``use`` is applied to the result.
+    """
+    def retried(known: Column, width: Column) -> Column:
+        return F.coalesce(known, peel(subtract(table(left["keys"], width), table(right["keys"], width)), width))
+
+    widths = F.array(*(F.lit(WIDTH * 2**number).cast("long") for number in range(1, RETRIES + 1)))
+    return F.aggregate(widths, peel(subtract(left["cells"], right["cells"])), retried, use)
 
 
 def likeness(left: Column, right: Column) -> Column:
     """Share of paragraphs that two fingerprints have in common, from 0 to 1.
 
-    Exact if the first table can be peeled, else estimated from the first sample that can.
     Two texts without paragraphs are alike; a text and none are not.
     """
-    empty = F.array_repeat(F.expr(EMPTY), 3 * CELLS)
-
-    def differing(level: Column) -> Column:
-        found = peel(subtract(*(F.coalesce(F.get(side["tables"], level), empty) for side in (left, right))))
-        return (F.array_size(found) * F.pow(F.lit(2), level)).cast("int")
-
-    total = left["paragraphs"] + right["paragraphs"]
-    # The size of a null result is null, so the next sample is tried.
-    levels = F.sequence(F.lit(0), F.lit(SAMPLES - 1))
-    differ = F.aggregate(levels, F.lit(None).cast("int"), lambda known, level: F.coalesce(known, differing(level)))
-    differ = F.least(F.coalesce(differ, total), total)
-    shared = _with(differ, lambda n: (total - n) / (total + n))
+    total = F.size(left["keys"]) + F.size(right["keys"])
+    shared = difference(left, right, lambda found: (total - F.array_size(found)) / (total + F.array_size(found)))
     return F.when(total == 0, F.lit(1.0)).otherwise(shared).cast("double")
 
 
-def changed_paragraphs(versions: DataFrame, old: str, new: str, size: int = CELLS) -> DataFrame:
+def changed_paragraphs(versions: DataFrame, old: str, new: str) -> DataFrame:
     """Adds ``removed`` and ``added``: digests of the paragraphs that only one version holds.
 
-    Rows whose table could not be peeled are tried again with tables four times as large,
-    until every row is done. Null texts have no paragraphs.
+    Null texts have no paragraphs.
     """
-    left = versions.drop("removed", "added").withColumn("_old", digests(F.col(old))).withColumn("_new", digests(F.col(new)))
-    done = None
-    while True:
-        tried = stored(left.withColumn("_found", peel(subtract(table(F.col("_old"), size), table(F.col("_new"), size)), size)), "paragraphs")
-        found = tried.where("_found is not null").withColumns({
-            "removed": F.transform(F.filter("_found", lambda x: x["n"] > 0), lambda x: x["key"]),
-            "added": F.transform(F.filter("_found", lambda x: x["n"] < 0), lambda x: x["key"]),
-        })
-        found = found.drop("_old", "_new", "_found")
-        done = found if done is None else done.unionAll(found)
-        left, size = tried.where("_found is null").drop("_found"), 4 * size
-        if left.isEmpty():
-            return done
+    def side(found: Column, n: int) -> Column:
+        return F.transform(F.filter(found, lambda x: x["n"] == n), lambda x: x["key"])
+
+    sides = versions.drop("removed", "added").withColumns({"_old": fingerprint(F.col(old)), "_new": fingerprint(F.col(new))})
+    found = sides.withColumn("_found", difference(F.col("_old"), F.col("_new")))
+    return found.withColumns({"removed": side(F.col("_found"), 1), "added": side(F.col("_found"), -1)}).drop("_old", "_new", "_found")

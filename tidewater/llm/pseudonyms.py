@@ -27,7 +27,7 @@ PATTERNS = {
     "mail": r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]+@[A-Za-z\d-]+(?:\.[A-Za-z\d-]+)+",
     "iban": r"(?<![\p{L}\d])[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)(?![\p{L}\d])",
     "account": r"(?<!\p{L})(?i:account|acct)\.?(?i: ?(?:number|no|nr)\b\.?)?(?: ?[:#=] ?| )\d(?:[ -]?\d){5,16}" + END,
-    "card": r"(?<!\d)(?:\d{13,19}|\d{4}(?<gap>[ -])(?:\d{4}\k<gap>\d{4}\k<gap>\d{4}(?:\k<gap>\d{3})?|\d{6}\k<gap>\d{4,5}))(?!\d)",
+    "card": r"(?<![\p{L}\d])(?:\d{13,19}|\d{4}(?<gap>[ -])(?:\d{4}\k<gap>\d{4}\k<gap>\d{4}(?:\k<gap>\d{3})?|\d{6}\k<gap>\d{4,5}))(?![\p{L}\d])",
     "social": START + r"\d{3}(?<dash>[ -])\d{2}\k<dash>\d{4}" + END,
     "phone": r"(?<![\p{L}\d+])(?<!\d[./-])(?:(?:\+\d{1,3}[ .-]?|1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
              r"|\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){6,12}|\(?0\d{1,4}\)?[ /-]\d{3,4}[ -]?\d{3,5})(?![\p{L}\d]|[./-]\d)",
@@ -91,15 +91,21 @@ def _luhn_remainder(digits: Column) -> Column:
 
 
 def card_pseudonym(card: Column, key: str) -> Column:
-    """Permutes all digits but the first ones beyond twelve and the last.
+    """Permutes all digits but the first ones beyond twelve and the last, which keeps the number valid.
 
-    The last digit is set so that a valid number stays valid and an invalid one stays
-    off by as much as before.
+    Only numbers whose check digit fits are cards. Three more digits after a card may be its security code.
     """
-    digits = _digits(card)
-    front = _permuted(F.substring(digits, F.lit(1), F.length(digits) - 1), F.lit(12), key)
-    last = F.pmod(_luhn_remainder(digits) - _luhn_remainder(F.concat(front, F.lit("0"))), F.lit(10))
-    return _put_back(F.concat(front, last.cast("string")), card)
+    def changed(card: Column) -> Column:
+        digits = _digits(card)
+        front = _permuted(F.substring(digits, F.lit(1), F.length(digits) - 1), F.lit(12), key)
+        last = F.pmod(-_luhn_remainder(F.concat(front, F.lit("0"))), F.lit(10))
+        return _put_back(F.concat(front, last.cast("string")), card)
+
+    code = F.regexp_extract(card, r"[ -]\d{3}$", 0)
+    shorter = F.substring(card, F.lit(1), F.length(card) - F.length(code))
+    return F.when(_luhn_remainder(_digits(card)) == 0, changed(card)).when(
+        _luhn_remainder(_digits(shorter)) == 0, F.concat(changed(shorter), code)
+    )
 
 
 def _iban_remainder(iban: Column) -> Column:

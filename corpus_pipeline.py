@@ -33,9 +33,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of every group of near duplicates."""
-    first = near_duplicates(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keeps the document with the smallest id of every group of near duplicates.
+
+    Ids may be missing or repeated, so rows are told apart by keys of their own.
+    """
+    keyed = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+    classes = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    members = classes.select(F.col("doc_id").alias("row_key"), "class_id").join(keyed.select("row_key", "doc_id"), "row_key")
+    first = members.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
+    return keyed.join(first.select("first.row_key"), "row_key", "left_semi").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

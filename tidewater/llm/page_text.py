@@ -1,11 +1,11 @@
 """Main text of web pages without what their site repeats.
 
-Pages are read as trees of elements, and an article or main element is the text if there
-is one. Otherwise every subtree gets a hash of its content; Spark counts on how many
-different pages of a host each hash occurs, and subtrees that many pages share are the
-site's template and go. Elements whose name or class says that
-they are no article text (menus, footers, adverts, comments, scripts) go on every page,
-also where a host has too few pages to show its template.
+Pages are read as trees of elements. If there is an article or main element, only its text
+counts. Every subtree gets a hash of its content; Spark counts on how many different pages
+of a host each hash occurs, and subtrees that a good share of them holds are the site's
+template and go, inside articles too. Elements whose name or class says that they are no
+article text (menus, footers, adverts, comments, scripts) go on every page, also where a
+host has too few pages to show its template.
 """
 
 from __future__ import annotations
@@ -17,13 +17,13 @@ from html.parser import HTMLParser
 
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.tables import added, corpus_table, small_batches, stored, with_columns
 
-#: A subtree is part of the template if at least so many different pages of a host hold it.
+#: A subtree is part of the template if at least this share of a host's different pages, and so many of them, hold it.
+TEMPLATE_SHARE = 0.5
 LEAST_PAGES = 5
 
 MAIN = {"article", "main"}
@@ -61,7 +61,7 @@ class Element:
 
 
 class PageReader(HTMLParser):
-    """Collects blocks of text with the subtrees outside the article that hold them."""
+    """Collects blocks of text with the subtrees that hold them."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -73,7 +73,7 @@ class PageReader(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((text, self.open[-1].main, [e.number for e in self.open[1:] if not e.main]))
+            self.blocks.append((text, self.open[-1].main, [e.number for e in self.open[1:]]))
         self.text.clear()
 
     def close_last(self) -> None:
@@ -126,67 +126,61 @@ class PageReader(HTMLParser):
         return [(text, main, [self.hashes[n] for n in numbers]) for text, main, numbers in self.blocks]
 
 
-def read_page(html: str | None) -> tuple[str | None, list[dict], int]:
-    """The article's text, or None and the blocks to judge by the host's other pages; a digest of the page."""
+def read_page(html: str | None) -> tuple[list[dict], list[int], int]:
+    """The article's blocks, or all if there is no article; the hashes of all subtrees with text; a digest of the page."""
     reader = PageReader()
     reader.feed(html or "")
     blocks = reader.finish()
-    article = [text for text, main, _ in blocks if main]
+    article = [block for block in blocks if block[1]] or blocks
     digest = reader.open[0].content.intdigest() - (1 << 63)
-    if article or not blocks:
-        return " ".join(article), [], digest
-    return None, [{"text": text, "subtrees": subtrees} for text, _, subtrees in blocks], digest
+    held = {subtree for _, _, subtrees in blocks for subtree in subtrees}
+    return [{"text": text, "subtrees": subtrees} for text, _, subtrees in article], list(held), digest
 
 
 def read_pages(pages: DataFrame) -> DataFrame:
-    """Replaces ``html`` by what ``read_page`` finds, with a key for each row."""
+    """Replaces ``html`` by what ``read_page`` finds."""
     schema = added(pages.drop("html").schema, (
-        "page_key long, text string, blocks array<struct<text:string,subtrees:array<long>>>, digest long"
+        "blocks array<struct<text:string,subtrees:array<long>>>, subtrees array<long>, digest long"
     ))
     blocks_type = pa.list_(pa.struct([("text", pa.string()), ("subtrees", pa.list_(pa.int64()))]))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = TaskContext.get().partitionId() << 40
         for batch in small_batches(batches):
-            text, blocks, digest = zip(*map(read_page, batch["html"].to_pylist()))
+            blocks, subtrees, digest = zip(*map(read_page, batch["html"].to_pylist()))
             yield with_columns(batch.drop_columns(["html"]), {
-                "page_key": pa.array(range(key, key + len(text)), pa.int64()), "text": pa.array(text, pa.string()),
-                "blocks": pa.array(blocks, blocks_type), "digest": pa.array(digest, pa.int64()),
+                "blocks": pa.array(blocks, blocks_type), "subtrees": pa.array(subtrees, pa.list_(pa.int64())),
+                "digest": pa.array(digest, pa.int64()),
             })
-            key += len(text)
 
     return pages.mapInArrow(read, schema)
 
 
-def main_text(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
+def templates(read: DataFrame, share: float, least_pages: int) -> DataFrame:
+    """``host`` and ``template``, the hashes of the subtrees that a good share of its different pages hold.
+
+    A template is never much longer than the subtrees of 1 / ``share`` pages.
+    """
+    different = read.select("host", "digest", "subtrees").dropDuplicates(["host", "digest"])
+    pages = different.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= least_pages)
+    counts = different.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").agg(F.count("*").alias("held"))
+    shared = counts.where(F.col("held") >= least_pages).join(pages, "host").where(F.col("held") >= share * F.col("pages"))
+    return shared.groupBy("host").agg(F.collect_list("subtree").alias("template"))
+
+
+def main_text(pages: DataFrame, share: float = TEMPLATE_SHARE, least_pages: int = LEAST_PAGES) -> DataFrame:
     """Replaces ``html`` by ``text``, the page's main text; needs the columns html and url.
 
     White space inside a block becomes one space, and blocks are joined by one space.
     Null and empty pages have an empty text. Pages without a host in their url are judged
     together. Copies of a page count once, so a copied article is not taken for a template.
     """
-    clashing = [c for c in ("page_key", "text", "blocks", "digest", "host") if c in pages.columns]
-    read = stored(read_pages(pages.drop(*clashing)), "pages")
+    clashing = [c for c in ("text", "blocks", "subtrees", "digest", "host", "template") if c in pages.columns]
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z]*:?//(?:[^/@?#]*@)?([^/:?#]*)", 1)), F.lit(""))
-    blocks = read.where("text is null").select("page_key", "digest", host.alias("host"), F.posexplode("blocks").alias("place", "block"))
-    subtrees = blocks.select("page_key", "place", "digest", "host", F.explode("block.subtrees").alias("subtree"))
-    template = (
-        subtrees.select("host", "subtree", "digest").distinct()
-        .groupBy("host", "subtree").count().where(F.col("count") >= least_pages)
-    )
-    repeated = subtrees.join(template, ["host", "subtree"], "left_semi").select("page_key", "place").distinct()
-    judged = (
-        blocks.join(repeated, ["page_key", "place"], "left_anti").groupBy("page_key")
-        .agg(F.array_sort(F.collect_list(F.struct("place", "block.text"))).alias("kept"))
-        .select("page_key", F.array_join("kept.text", " ").alias("judged"))
-    )
+    read = stored(read_pages(pages.drop(*clashing)).withColumn("host", host), "pages")
+    judged = read.drop("subtrees", "digest").join(templates(read, share, least_pages), "host", "left")
+    own = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["subtrees"], F.col("template")), F.lit(False)))
     columns = [c for c in pages.columns if c not in ("html", *clashing)]
-    return (
-        read.where("text is not null").select(*columns, "text").unionAll(
-            read.where("text is null").join(judged, "page_key", "left")
-            .select(*columns, F.coalesce("judged", F.lit("")).alias("text"))
-        )
-    )
+    return judged.select(*columns, F.array_join(F.transform(own, lambda b: b["text"]), " ").alias("text"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

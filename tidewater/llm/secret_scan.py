@@ -1,17 +1,19 @@
 """Secrets in texts: known forms first, then strings too random to be words.
 
 Assignments to password-like names, cloud access keys and long hexadecimal runs are found
-by their form. Other strings of mixed letters and digits go through a battery of tests
-against the alphabet of their likely encoding: chi-squared for even use of the alphabet,
-runs and serial correlation for the order of characters. How surprising an even use of
-the alphabet is for ordinary text depends on the length, and so many strings are tested
-that some look random by chance; so the share of false findings is controlled per
-encoding and length class over the whole corpus.
+by their form. Other strings of mixed letters and digits are weighed: how much likelier are
+their characters as random ones of their encoding than as ordinary text, by the character
+pairs counted over the corpus? An ordinary string is that much likelier by chance with a
+chance of one in that much at most. Chi-squared, runs and serial correlation then say
+together whether the characters are as even and unordered as random ones. So many strings
+are weighed that some look random by chance; so the share of false findings is controlled
+per encoding and length class over the whole corpus.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from math import log2
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,20 +24,56 @@ ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?(
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 LEAST_VALUE = 12
-#: A string of 20 or more characters of an encoding, with letters and digits.
+LEAST_RANDOM = 20
+#: A string of so many or more characters of an encoding, with letters and digits.
 MIXED = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}={0,2}"
 KINDS = ("assign", "access", "hex", "random")
 
-#: Alphabets of encodings with the chance that two characters of ordinary text in it are equal.
+#: Alphabets of encodings.
 ENCODINGS = {
-    "^[0-9a-fA-F]+$": ("0123456789abcdef", 0.2),
-    "^[A-Z2-7]+=*$": ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 0.075),
-    "^[0-9a-z]+$": ("0123456789abcdefghijklmnopqrstuvwxyz", 0.075),
-    "": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 0.06),
+    "^[0-9a-fA-F]+$": "0123456789abcdef",
+    "^[A-Z2-7]+=*$": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "^[0-9a-z]+$": "0123456789abcdefghijklmnopqrstuvwxyz",
+    "": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
-#: Share of false findings that is accepted, and how far the order of characters may stray.
+#: Characters whose pairs are counted, without regard to case.
+PLAIN = "0123456789abcdefghijklmnopqrstuvwxyz"
+#: Before any pair is counted: the chances that a digit follows a letter and a letter a digit, and how many pairs that weighs.
+DIGIT_NEXT, LETTER_NEXT, PRIOR_PAIRS = 0.02, 0.1, 50
+#: Share of false findings that is accepted, and how far a string may stray from random ones: a sum of three squares.
 FALSE_SHARE = 0.01
-ORDER_LIMIT = 3.3
+STRAY_LIMIT = 20
+
+
+def pair_counts(docs: DataFrame) -> dict[str, int]:
+    """How often each pair of letters and digits occurs in the words of the corpus.
+
+    Words are counted first, so that pairs are taken from different words only. Those as
+    long as a random string are left out, as they may be one. At most 36 * 36 counts reach
+    Spark's driver.
+    """
+    words = docs.select(F.explode(F.split(F.lower("text"), "[^a-z0-9]+")).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    pairs = F.transform(F.sequence(F.lit(1), F.length("word") - 1), lambda at: F.substring("word", at, F.lit(2)))
+    rows = words.where(F.length("word").between(2, LEAST_RANDOM - 1)).select("n", F.explode(pairs).alias("pair"))
+    return {row["pair"]: row["n"] for row in rows.groupBy("pair").agg(F.sum("n").alias("n")).collect()}
+
+
+def pair_weights(counts: dict[str, int], alphabet: str) -> list[float]:
+    """For each pair, by how many bits its second character is likelier as a random one than in text.
+
+    The first row and column stand for all other characters, which weigh nothing.
+    """
+    folded = alphabet.lower()
+    weights = [0.0] * (len(PLAIN) + 1)
+    for first in PLAIN:
+        total = sum(counts.get(first + second, 0) for second in PLAIN)
+        weights.append(0.0)
+        for second in PLAIN:
+            digit = (1 - LETTER_NEXT) if first.isdigit() else DIGIT_NEXT
+            prior = digit / 10 if second.isdigit() else (1 - digit) / 26
+            chance = (counts.get(first + second, 0) + PRIOR_PAIRS * prior) / (total + PRIOR_PAIRS)
+            weights.append(log2(max(folded.count(second), 0.5) / len(folded) / chance))
+    return weights
 
 
 def matches(text: Column, pattern: str, kind: int, value_group: int = 0) -> Column:
@@ -60,14 +98,13 @@ def matches(text: Column, pattern: str, kind: int, value_group: int = 0) -> Colu
     return F.when(text.rlike(pattern), found).otherwise(none)
 
 
-def randomness(value: Column) -> Column:
+def randomness(value: Column, counts: dict[str, int]) -> Column:
     """Encoding, length class and test results of a string.
 
-    ``evenness`` says how far below ordinary text its chi-squared value lies, in standard
-    deviations; ``runs`` and ``serial`` how far the order of its characters is from a
-    random one.
+    ``bits`` says how much likelier the string is as a random one than as text; ``stray``
+    how far the use and the order of its characters are from random ones.
     """
-    def battery(alphabet: str, same: float, number: int) -> Column:
+    def battery(alphabet: str, number: int) -> Column:
         size = len(alphabet)
         plain = F.translate(F.lower(value) if size == 16 else value, "_-=", "/+")
         characters = F.filter(F.split(plain, ""), lambda c: c != "")
@@ -77,8 +114,13 @@ def randomness(value: Column) -> Column:
             lambda total, c: total + F.pow(n - F.length(F.replace(plain, c, F.lit(""))), F.lit(2)),
         )
         chi = squares * size / n - n
-        beyond = (n - 1) * (size * same - 1)
-        evenness = (size - 1 + beyond - chi) / F.sqrt(2 * (size - 1) + 4 * beyond)
+        uneven = F.greatest((chi - (size - 1)) / (2 * (size - 1)) ** 0.5, F.lit(0.0))
+        weights = F.split(F.lit(",".join(f"{w:.3f}" for w in pair_weights(counts, alphabet))), ",").cast("array<double>")
+        codes = F.transform(characters, lambda c: F.instr(F.lit(PLAIN), F.lower(c)))
+        bits = F.aggregate(
+            F.zip_with(F.slice(codes, 1, n - 1), F.slice(codes, 2, n - 1), lambda a, b: F.get(weights, a * (len(PLAIN) + 1) + b)),
+            F.lit(0.0), lambda total, x: total + x,
+        )
         places = F.transform(characters, lambda c: F.instr(F.lit(alphabet), c).cast("double"))
         upper = F.transform(places, lambda p: (p > size / 2).cast("double"))
         changes = F.aggregate(
@@ -94,23 +136,23 @@ def randomness(value: Column) -> Column:
         ) / (spread * F.sqrt(n - 1))
         return F.struct(
             (F.lit(100 * number) + F.floor(F.log2(n.cast("double")))).cast("int").alias("length_class"),
-            evenness.alias("evenness"), F.abs(runs).alias("runs"), F.abs(serial).alias("serial"),
+            bits.alias("bits"), (uneven * uneven + runs * runs + serial * serial).alias("stray"),
         )
 
-    results = [(pattern, battery(*of, number)) for number, (pattern, of) in enumerate(ENCODINGS.items())]
+    results = [(pattern, battery(alphabet, number)) for number, (pattern, alphabet) in enumerate(ENCODINGS.items())]
     chosen = results[-1][1]
     for pattern, result in results[-2::-1]:
         chosen = F.when(value.rlike(pattern), result).otherwise(chosen)
     return chosen
 
 
-def _surprise(evenness: Column) -> Column:
-    """Ten times the negative decimal logarithm of the chance of so even a text, at most 300.
+def _surprise(bits: Column) -> Column:
+    """Ten times the negative decimal logarithm of the chance of such a text, from 0 to 300.
 
-    The bound exp(-z * z / 2) / 2 on the normal tail is used; it never understates the chance.
+    Text is likelier as random characters by a factor with a chance of one in that factor
+    at most, as the factor's mean over all texts is 1.
     """
-    z = F.greatest(evenness, F.lit(0.0))
-    return F.least(F.floor(10 * (z * z / 2 / 2.302585 + 0.30103)), F.lit(300)).cast("int")
+    return F.greatest(F.least(F.floor(10 / log2(10) * bits), F.lit(300)), F.lit(0)).cast("int")
 
 
 def least_surprise(found: DataFrame) -> dict[int, int]:
@@ -137,7 +179,7 @@ def scan_secrets(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     Null and empty texts have no secrets. The result is stored once; ``keep_text=False``
     leaves the texts out of it.
     """
-    text = F.coalesce("text", F.lit(""))
+    text, counts = F.coalesce("text", F.lit("")), pair_counts(docs)
     base = F.concat(
         F.filter(matches(text, ASSIGN, 0, 1), lambda x: F.length(x["value"]) >= LEAST_VALUE),
         matches(text, ACCESS, 1), matches(text, HEX, 2),
@@ -148,11 +190,11 @@ def scan_secrets(docs: DataFrame, keep_text: bool = True) -> DataFrame:
         .withColumn("candidates", F.filter(matches(text, MIXED, 3), lambda x: ~F.exists(
             F.col("secrets"), lambda s: (s["start"] < x["end"]) & (x["start"] < s["end"])
         )))
-        .withColumn("candidates", F.transform("candidates", lambda x: F.struct(x["start"], x["kind"], x["end"], randomness(x["value"]).alias("test"))))
+        .withColumn("candidates", F.transform("candidates", lambda x: F.struct(x["start"], x["kind"], x["end"], randomness(x["value"], counts).alias("test"))))
         .withColumn("candidates", F.transform("candidates", lambda x: F.struct(
             x["start"], x["kind"], x["end"], x["test"]["length_class"].alias("length_class"),
-            _surprise(x["test"]["evenness"]).alias("surprise"),
-            (F.greatest(x["test"]["runs"], x["test"]["serial"]) <= ORDER_LIMIT).alias("unordered"),
+            _surprise(x["test"]["bits"]).alias("surprise"),
+            (x["test"]["stray"] <= STRAY_LIMIT).alias("unordered"),
         )))
     )
     found = stored(scanned if keep_text else scanned.drop("text"), "secrets")

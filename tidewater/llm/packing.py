@@ -12,7 +12,6 @@ its number among the pieces of that length.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -22,8 +21,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.bpe import CACHED_WORDS, tokenizer_json
-from tidewater.llm.tables import corpus_table, small_batches, stored
+from tidewater.llm.bpe import tokenizer_json
+from tidewater.llm.tables import corpus_table, stored
+from tidewater.llm.text_ids import text_ids, text_slices
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
@@ -33,35 +33,6 @@ PIECE_COLUMNS = (
 )
 
 
-class TextIds:
-    """Ids of whole texts as little-endian 32-bit integers, by the tokenizers library.
-
-    Spaces and line ends always part tokens, so each chunk between them is encoded once
-    per worker.
-    """
-
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.chunks: dict[str, bytes] = {}
-
-    def __call__(self, texts: list[str | None]) -> Iterator[bytes]:
-        if len(self.chunks) > CACHED_WORDS:
-            self.chunks.clear()
-        cut = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        missing = [chunk for chunk in set().union(*cut) if chunk not in self.chunks]
-        for chunk, found in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
-            self.chunks[chunk] = np.array(found.ids, "<u4").tobytes()
-        for chunks in cut:
-            yield b"".join([self.chunks[chunk] for chunk in chunks])
-
-
-@lru_cache(maxsize=1)
-def _text_ids(definition: str) -> TextIds:
-    return TextIds(definition)
-
-
 def token_pieces(docs: DataFrame, definition: str, size: int = SEQUENCE_TOKENS, end: int = END_OF_DOCUMENT) -> DataFrame:
     """Cuts every document's ids, closed by ``end``, into full sequences and a shorter rest.
 
@@ -71,12 +42,13 @@ def token_pieces(docs: DataFrame, definition: str, size: int = SEQUENCE_TOKENS,
     closing = np.array([end], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text_ids, part = _text_ids(definition), TaskContext.get().partitionId()
-        seen = np.zeros(size + 1, np.int64)
-        for batch in small_batches(batches):
-            rows = []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), text_ids(batch["text"].to_pylist())):
-                ids += closing
+        encoder, part = text_ids(definition), TaskContext.get().partitionId()
+        seen = [0] * (size + 1)
+        for batch in text_slices(batches, "text"):
+            rows, begin = [], 0
+            all_ids, ends = encoder(batch["text"])
+            for doc_id, end_of_text in zip(batch["doc_id"].to_pylist(), ends.tolist()):
+                ids, begin = all_ids[begin:end_of_text].astype("<u4").tobytes() + closing, end_of_text
                 for start in range(0, len(ids), 4 * size):
                     piece = ids[start : start + 4 * size]
                     length = len(piece) // 4
@@ -173,34 +145,49 @@ def packing_plan(histogram: np.ndarray) -> pd.DataFrame:
             numbered[n] += times
             offset += n
         sequence += times
-    return pd.DataFrame(rows, columns=["length", "first", "sequence", "offset"]).sort_values(["length", "first"])
+    return pd.DataFrame(rows, columns=["length", "first", "sequence", "offset"])
 
 
-def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Adds ``sequence_id`` and ``offset`` to stored pieces; offsets have no gaps."""
+def length_histogram(pieces: DataFrame, size: int) -> np.ndarray:
+    """How many pieces have each length from 0 to ``size``."""
+    histogram = np.zeros(size + 1, np.int64)
+    for row in pieces.groupBy("length").agg(F.count("*").alias("n")).collect():
+        histogram[row["length"]] = row["n"]
+    return histogram
+
+
+def placed(pieces: DataFrame, plan: pd.DataFrame) -> DataFrame:
+    """Adds ``sequence_id`` and ``offset`` to stored pieces by a plan of places for each length.
+
+    A plan's row places the pieces of ``length`` numbered from ``first`` on, in order, in
+    ``sequence`` and those after it; ``copies`` pieces (1 if there is no such column) stand
+    one behind the other from ``offset`` in each.
+    """
     counts = pieces.groupBy("length", "part").agg(F.count("*").alias("pieces"))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.withColumn("earlier", F.coalesce(F.sum("pieces").over(before), F.lit(0)))
-    histogram = np.zeros(size + 1, np.int64)
-    for row in counts.groupBy("length").agg(F.sum("pieces").alias("n")).collect():
-        histogram[row["length"]] = row["n"]
-    plan = packing_plan(histogram)
+    plan = plan.assign(copies=plan["copies"] if "copies" in plan else 1).sort_values(["length", "first"])
     keys = (plan["length"].to_numpy(np.int64) << 48) + plan["first"].to_numpy(np.int64)
-    first, sequence, offset = (plan[c].to_numpy(np.int64) for c in ("first", "sequence", "offset"))
+    first, copies, sequence, offset = (plan[c].to_numpy(np.int64) for c in ("first", "copies", "sequence", "offset"))
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
-        slot = np.searchsorted(keys, (length.to_numpy() << 48) + number.to_numpy(), side="right") - 1
-        return pd.DataFrame({"sequence_id": sequence[slot] + number.to_numpy() - first[slot], "offset": offset[slot]})
+        length, number = length.to_numpy(), number.to_numpy()
+        row = np.searchsorted(keys, (length << 48) + number, side="right") - 1
+        there, behind = np.divmod(number - first[row], copies[row])
+        return pd.DataFrame({"sequence_id": sequence[row] + there, "offset": offset[row] + behind * length})
 
-    placed = pieces.join(starts.select("length", "part", "earlier"), ["length", "part"]).withColumn(
-        "place", place("length", F.col("earlier") + F.col("number"))
-    )
-    return placed.select(
+    numbered = pieces.join(starts.select("length", "part", "earlier"), ["length", "part"])
+    return numbered.withColumn("place", place("length", F.col("earlier") + F.col("number"))).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "place.sequence_id", "place.offset"
     )
 
 
+def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Adds ``sequence_id`` and ``offset`` to stored pieces; offsets have no gaps."""
+    return placed(pieces, packing_plan(length_histogram(pieces, size)))
+
+
 def packed_sequences(docs: DataFrame, tokenizer: str | None = None, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """Packs all documents: one row per piece with its sequence and offset.
 

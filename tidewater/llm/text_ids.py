@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text whose ids are worked out at a time (one longer text is taken alone).
-BATCH_BYTES = 24 << 20
+BATCH_BYTES = 12 << 20
 #: Plain words encoded in one call, parted by spaces.
 CALL_WORDS = 256
 # Letters that are one code point in any normal form and stay one letter in lower case.

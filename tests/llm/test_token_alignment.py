@@ -60,16 +60,14 @@ def plain_alignments(texts: list) -> list[tuple]:
 
 
 @pytest.mark.parametrize("texts", [TEXTS, [None, ""], []])
-@pytest.mark.parametrize("limits", [None, (3, 5)])
-def test_equals_the_plain_alignment(spark, monkeypatch, texts, limits):
+@pytest.mark.parametrize("block_bytes", [3 << 20, 20])
+def test_equals_the_plain_alignment(spark, monkeypatch, texts, block_bytes):
     with open(model_path(token_alignment.BYTE_TOKENIZER), encoding="utf-8") as definition:
         byte_definition = definition.read()
     with open(model_path(token_alignment.PIECE_TOKENIZER), "rb") as model:
         piece_model = model.read()
-    if limits:
-        # Several blocks per task, so that counts have to meet across blocks.
-        monkeypatch.setattr(token_alignment, "SLICE_BYTES", 20)
-        monkeypatch.setattr(token_alignment, "BLOCK_WINDOWS", limits[0])
+    # Small blocks: counts have to meet across them.
+    monkeypatch.setattr(token_alignment, "BLOCK_BYTES", block_bytes)
     docs = spark.createDataFrame([(n, text, "kept out") for n, text in enumerate(texts)], "doc_id long, text string, links string")
     found = token_alignment.aligned_tokens(docs.repartition(3), byte_definition, piece_model).orderBy("doc_id").collect()
     assert [tuple(row)[1:] for row in found] == plain_alignments(texts)

@@ -3,11 +3,11 @@
 Both tokenizers encode every text in full. Where a token of each ends at the same byte and
 the next ones begin with a space, the texts are cut: the space-marked tokens anchor the two
 sequences to each other. The windows between anchors are short and recur, so each pair of id
-tuples is aligned once and remembered.
+tuples is aligned once per block of texts and serves all windows that hold the same ids.
 
-How often two ids are linked is counted over the whole corpus. Each task sums up its own
-windows in blocks of bounded size; blocks then get back the counts of just the id pairs that
-they hold, so no table of all pairs is held in one place.
+How often two ids are linked is counted over the whole corpus. Every block sums up its own
+links and then gets back the counts of just the id pairs that it holds, so no table of all
+pairs is held in one place.
 """
 
 from __future__ import annotations
@@ -30,10 +30,8 @@ from tidewater.llm.text_ids import joined_ranges, text_slices
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
-#: Bytes of text aligned at a time (one longer text is taken alone).
-SLICE_BYTES = 4 << 20
-#: Distinct windows, and windows of texts, after which a task closes a block.
-BLOCK_WINDOWS, BLOCK_PLACES = 400_000, 4_000_000
+#: Bytes of text in a block (one longer text is a block of its own).
+BLOCK_BYTES = 3 << 20
 #: A pair of ids is kept as one number, the second id in the lower bits.
 SECOND_BITS = 20
 # How byte-level tokenizers split text into words.
@@ -77,6 +75,11 @@ class TwoTokenizers:
             bytes([int(piece[1:-1], 16)]) if self.pieces.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in zip(ids, self.pieces.id_to_piece(list(ids)))
         ]
+        self.lengths_a, self.lengths_b = (np.array([len(token) for token in known]) for known in (self.bytes_a, self.bytes_b))
+        self.after_space = np.array([token[:1] == b" " for token in self.bytes_a])
+        # Every id as it stands inside a group, and as the last one of its side.
+        names = [f"{i}{sign}" for known, signs in ((self.bytes_a, ",|"), (self.bytes_b, ",;")) for i in range(len(known)) for sign in signs]
+        self.names = pa.array(names, pa.large_string())
 
     def encode(self, texts: list[str | None]) -> list[tuple[list[int], list[int]]]:
         """The ids of both for each text; none for texts that either cannot give back byte by byte."""
@@ -89,24 +92,47 @@ class TwoTokenizers:
         return encoded
 
 
-def align(a: list[int], b: list[int], lengths_a: list[int], lengths_b: list[int]) -> tuple[list[str], list[int]]:
-    """The groups of a window (between shared token ends) and the id pairs whose bytes overlap."""
-    groups, links = [], []
-    i = j = first_a = first_b = 0
-    end_a, end_b = lengths_a[a[0]], lengths_b[b[0]]
-    while True:
-        links.append(a[i] << SECOND_BITS | b[j])
-        step_a, step_b = end_a <= end_b, end_b <= end_a
-        i, j = i + step_a, j + step_b
-        if step_a and step_b:
-            groups.append(",".join(map(str, a[first_a:i])) + "|" + ",".join(map(str, b[first_b:j])))
-            first_a, first_b = i, j
-            if i == len(a):
-                return groups, links
-        if step_a:
-            end_a += lengths_a[a[i]]
-        if step_b:
-            end_b += lengths_b[b[j]]
+def _shared_ends(end_a: np.ndarray, end_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the tokens of each side whether one of the other side ends at the same byte."""
+    ends = np.zeros((2, int(end_a[-1]) + 1), bool)
+    ends[0, end_a] = ends[1, end_b] = True
+    return ends[1, end_a], ends[0, end_b]
+
+
+def _joined(texts: pa.Array, ends: np.ndarray) -> pa.Array:
+    """The texts put together up to each end: the same characters, cut at fewer places."""
+    _, offsets, characters = texts.buffers()
+    cuts = np.frombuffer(offsets, np.int64)[np.concatenate([[0], ends])]
+    return pa.LargeStringArray.from_buffers(len(ends), pa.py_buffer(cuts), characters)
+
+
+class Windows:
+    """Distinct windows side by side, aligned: groups between shared ends, and linked pairs of ids.
+
+    ``a`` and ``b`` hold the ids of all windows, ``count_a`` and ``count_b`` how many of them
+    each window has. Results: ``texts`` (the groups' ids, each group closed by a semicolon),
+    ``groups`` (how many), ``pairs`` (of ids whose bytes overlap) and ``link_ends`` (where the
+    pairs of each window end).
+    """
+
+    def __init__(self, tokenizers: TwoTokenizers, a: np.ndarray, b: np.ndarray, count_a: np.ndarray, count_b: np.ndarray):
+        length_a = tokenizers.lengths_a[a]
+        end_a, end_b = np.cumsum(length_a), np.cumsum(tokenizers.lengths_b[b])
+        shared_a, shared_b = _shared_ends(end_a, end_b)
+        window_a, window_b = np.cumsum(count_a), np.cumsum(count_b)
+        # Tokens of A in order, each with all tokens of B that overlap it.
+        from_b = np.searchsorted(end_b, end_a - length_a, side="right")
+        links = np.searchsorted(end_b, end_a) - from_b + 1
+        self.pairs = np.repeat(a, links) << SECOND_BITS | b[joined_ranges(from_b, links)]
+        self.link_ends = np.cumsum(links)[window_a - 1]
+        self.groups = np.diff(np.cumsum(shared_a)[window_a - 1], prepend=0)
+        # In a window's text the ids of A in a group come first, then those of B.
+        group_a, group_b = np.cumsum(shared_a) - shared_a, np.cumsum(shared_b) - shared_b
+        sizes_a, sizes_b = np.bincount(group_a), np.bincount(group_b)
+        names = np.empty(len(a) + len(b), np.int64)
+        names[np.arange(len(a)) + (np.cumsum(sizes_b) - sizes_b)[group_a]] = 2 * a + shared_a
+        names[np.arange(len(b)) + np.cumsum(sizes_a)[group_b]] = 2 * (len(tokenizers.lengths_a) + b) + shared_b
+        self.texts = _joined(tokenizers.names.take(pa.array(names)), window_a + window_b)
 
 
 def _window_hashes(ids: np.ndarray, first: np.ndarray, count: np.ndarray, salt: int) -> np.ndarray:
@@ -118,91 +144,61 @@ def _window_hashes(ids: np.ndarray, first: np.ndarray, count: np.ndarray, salt:
     return np.add.reduceat(mixed ^ (mixed >> np.uint64(31)), first)
 
 
-class Block:
-    """Windows of a task's texts, each distinct one aligned once, and what the texts hold of them."""
-
-    def __init__(self, tokenizers: TwoTokenizers):
-        self.tokenizers = tokenizers
-        self.lengths_a, self.lengths_b = ([len(token) for token in known] for known in (tokenizers.bytes_a, tokenizers.bytes_b))
-        self.bytes_a, self.bytes_b = np.array(self.lengths_a), np.array(self.lengths_b)
-        self.after_space = np.array([token[:1] == b" " for token in tokenizers.bytes_a])
-        self.known: dict[tuple, int] = {}
-        self.texts: list[str] = []
-        self.groups: list[int] = []
-        self.links: list[list[int]] = []
-        self.windows: list[np.ndarray] = []
-        self.documents: list[tuple] = []
-        self.places = 0
-
-    def _number(self, a: list[int], b: list[int]) -> int:
-        key = (tuple(a), tuple(b))
-        number = self.known.get(key)
-        if number is None:
-            number = self.known[key] = len(self.texts)
-            groups, links = align(a, b, self.lengths_a, self.lengths_b)
-            self.texts.append(";".join(groups))
-            self.groups.append(len(groups))
-            self.links.append(links)
-        return number
-
-    def _numbers(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The windows between anchors as numbers, and the token of A with which each ends."""
-        end_a, end_b = np.cumsum(self.bytes_a[a]), np.cumsum(self.bytes_b[b])
-        at_byte = np.zeros((2, int(end_a[-1]) + 1), bool)
-        # Anchors: both have a token that ends here, and A's next one begins with a space (so does B's).
-        anchor = np.append(self.after_space[a[1:]], True)
-        at_byte[0, end_a[anchor]] = True
-        at_byte[1, end_b] = True
-        shared = at_byte[0] & at_byte[1]
-        last = [np.flatnonzero(shared[end]) for end in (end_a, end_b)]
-        first = [np.concatenate([[0], ends[:-1] + 1]) for ends in last]
-        count = [ends - starts + 1 for ends, starts in zip(last, first)]
-        salt = 0
-        while True:
-            hashes = [_window_hashes(ids, *side, salt) for ids, *side in zip((a, b), first, count)]
-            _, sample, same = np.unique(hashes[0] * np.uint64(3) + hashes[1], return_index=True, return_inverse=True)
-            sample_of = sample[same]
-            if all(
-                (counts == counts[sample_of]).all() and (ids == ids[joined_ranges(starts[sample_of], counts)]).all()
-                for ids, starts, counts in zip((a, b), first, count)
-            ):
-                break
-            salt += 1  # Different windows share a hash: take another one.
-        bounds = zip(*[side[sample].tolist() for pair in zip(first, last) for side in pair])
-        numbers = [self._number(a[i : k + 1].tolist(), b[j : m + 1].tolist()) for i, k, j, m in bounds]
-        return np.array(numbers, "<u4")[same], last[0]
-
-    def add(self, doc_ids: list[int | None], texts: list[str | None]) -> None:
-        encoded = self.tokenizers.encode(texts)
-        a, b = (np.fromiter(chain.from_iterable(ids[side] for ids in encoded), np.int64) for side in (0, 1))
-        numbers, last = self._numbers(a, b) if len(a) else (np.zeros(0, "<u4"), np.zeros(0, np.int64))
-        ends = np.searchsorted(last, np.cumsum([len(ids) for ids, _ in encoded]) - 1, side="right").tolist()
-        names, begin = [self.texts[n] for n in numbers.tolist()], 0
-        for doc_id, (ids_a, ids_b), end in zip(doc_ids, encoded, ends):
-            digest = hashlib.sha256(";".join(names[begin:end]).encode()).hexdigest() if ids_a else ""
-            self.documents.append((doc_id, len(ids_a), len(ids_b), digest, self.places + end))
-            begin = end
-        self.windows.append(numbers)
-        self.places += len(numbers)
-
-    def row(self, block: int) -> pa.RecordBatch:
-        """The block as one row of ``BLOCK_COLUMNS``."""
-        windows = np.concatenate(self.windows)
-        link_ends = np.cumsum([len(links) for links in self.links], dtype=np.int64)
-        linked = np.fromiter(chain.from_iterable(self.links), np.int64)
-        pairs, place = np.unique(linked, return_inverse=True)
-        used = np.bincount(windows, minlength=len(self.links))
-        counts = np.bincount(place, np.repeat(used, np.diff(link_ends, prepend=0)), len(pairs)).astype(np.int64)
-        doc_id, n_a, n_b, digests, ends = zip(*self.documents)
-        longs = pa.list_(pa.int64())
-        columns = {
-            "block": pa.array([block], pa.int64()), "doc_id": pa.array([doc_id], longs), "n_a": pa.array([n_a], longs),
-            "n_b": pa.array([n_b], longs), "groups_sha256": pa.array([digests], pa.list_(pa.string())),
-            "window_ends": pa.array([ends], longs), "windows": pa.array([windows.tobytes()]),
-            "groups": pa.array([np.array(self.groups, "<i8").tobytes()]), "link_ends": pa.array([link_ends.astype("<i8").tobytes()]),
-            "links": pa.array([place.astype("<u4").tobytes()]), "pairs": pa.array([pairs], longs), "counts": pa.array([counts], longs),
-        }
-        return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+def anchored_windows(tokenizers: TwoTokenizers, a: np.ndarray, b: np.ndarray) -> tuple[Windows, np.ndarray, np.ndarray]:
+    """Cuts two id sequences of the same bytes at their anchors.
+
+    Returns the distinct windows, which of them stands at each place, and the token of A with
+    which each place ends.
+    """
+    end_a, end_b = np.cumsum(tokenizers.lengths_a[a]), np.cumsum(tokenizers.lengths_b[b])
+    # Anchors: both have a token that ends here, and A's next one begins with a space (so does B's).
+    before_space = np.append(tokenizers.after_space[a[1:]], True)
+    anchors, _ = _shared_ends(end_a, end_b)
+    anchors &= before_space
+    last = [np.flatnonzero(anchors), np.searchsorted(end_b, end_a[anchors])]
+    first = [np.concatenate([[0], ends[:-1] + 1]) for ends in last]
+    count = [ends - starts + 1 for ends, starts in zip(last, first)]
+    salt = 0
+    while True:
+        hashes = [_window_hashes(ids, *side, salt) for ids, *side in zip((a, b), first, count)]
+        _, sample, same = np.unique(hashes[0] * np.uint64(3) + hashes[1], return_index=True, return_inverse=True)
+        if all(
+            (counts == counts[sample][same]).all() and (ids == ids[joined_ranges(starts[sample][same], counts)]).all()
+            for ids, starts, counts in zip((a, b), first, count)
+        ):
+            break
+        salt += 1  # Different windows share a hash: take another one.
+    distinct = [ids[joined_ranges(starts[sample], counts[sample])] for ids, starts, counts in zip((a, b), first, count)]
+    return Windows(tokenizers, *distinct, *(counts[sample] for counts in count)), same, last[0]
+
+
+def aligned_block(tokenizers: TwoTokenizers, block: int, doc_ids: list[int | None], texts: list[str | None]) -> pa.RecordBatch:
+    """The texts aligned, as one row of ``BLOCK_COLUMNS``."""
+    encoded = tokenizers.encode(texts)
+    n_a, n_b = ([len(ids[side]) for ids in encoded] for side in (0, 1))
+    a, b = (np.fromiter(chain.from_iterable(ids[side] for ids in encoded), np.int64) for side in (0, 1))
+    del encoded
+    if len(a):
+        windows, place, last = anchored_windows(tokenizers, a, b)
+        ends = np.searchsorted(last, np.cumsum(n_a) - 1, side="right")
+        groups, link_ends = windows.groups, windows.link_ends
+        digests = [hashlib.sha256(text[:-1].encode()).hexdigest() if text else ""
+                   for text in _joined(windows.texts.take(pa.array(place)), ends).to_pylist()]
+        pairs, linked = np.unique(windows.pairs, return_inverse=True)
+        uses = np.repeat(np.bincount(place), np.diff(link_ends, prepend=0))
+        counts = np.bincount(linked, uses, len(pairs)).astype(np.int64)
+    else:
+        place = groups = link_ends = linked = pairs = counts = np.zeros(0, np.int64)
+        ends, digests = np.zeros(len(texts), np.int64), [""] * len(texts)
+    longs = pa.list_(pa.int64())
+    columns = {
+        "block": pa.array([block], pa.int64()), "doc_id": pa.array([doc_ids], longs), "n_a": pa.array([n_a], longs),
+        "n_b": pa.array([n_b], longs), "groups_sha256": pa.array([digests], pa.list_(pa.string())),
+        "window_ends": pa.array([ends], longs), "windows": pa.array([place.astype("<u4").tobytes()]),
+        "groups": pa.array([groups.astype("<i8").tobytes()]), "link_ends": pa.array([link_ends.astype("<i8").tobytes()]),
+        "links": pa.array([linked.astype("<u4").tobytes()]), "pairs": pa.array([pairs], longs), "counts": pa.array([counts], longs),
+    }
+    return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
 
 @lru_cache(maxsize=1)
@@ -214,15 +210,9 @@ def aligned_blocks(docs: DataFrame, byte_definition: str, piece_model: bytes) ->
     """All documents in blocks of windows, with the id pairs linked in each block and how often."""
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers, number = _tokenizers(byte_definition, piece_model), TaskContext.get().partitionId() << 32
-        block = Block(tokenizers)
-        for batch in text_slices(batches, "text", SLICE_BYTES):
-            block.add(batch["doc_id"].to_pylist(), batch["text"].to_pylist())
-            if len(block.texts) >= BLOCK_WINDOWS or block.places >= BLOCK_PLACES:
-                yield block.row(number)
-                block, number = Block(tokenizers), number + 1
-        if block.documents:
-            yield block.row(number)
+        tokenizers, first = _tokenizers(byte_definition, piece_model), TaskContext.get().partitionId() << 32
+        for number, batch in enumerate(text_slices(batches, "text", BLOCK_BYTES), first):
+            yield aligned_block(tokenizers, number, batch["doc_id"].to_pylist(), batch["text"].to_pylist())
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(blocks, BLOCK_COLUMNS)
 

@@ -1,8 +1,8 @@
 """Encoding and decoding of trip-event messages.
 
 A message value is UTF-8 JSON holding one object with six fields. Decoding works on
-whole columns with built-in expressions: the bytes are checked for valid UTF-8, the
-text is parsed into a ``VARIANT`` (which keeps each field's JSON type), and every
+whole columns with built-in expressions: the bytes are checked for valid UTF-8, the six
+fields are parsed as ``VARIANT`` values (which keep each field's JSON type), and every
 field is then tested for presence and type before it is converted. No Python runs
 per message.
 
@@ -16,8 +16,9 @@ Landing rules for a message:
   ``pickup_datetime`` ISO-8601 text with ``T`` or a space before the time, up to six
   fraction digits and an optional trailing ``Z`` (dropped, wall clock kept).
 
-Everything else lands; the first matching reason wins. Extra fields are ignored and
-text is kept exactly (case, spaces, Unicode).
+Everything else lands; the first matching reason wins. Extra fields are ignored, also
+repeated ones; of a repeated required field the last value counts. Text is kept exactly
+(case, spaces, Unicode).
 """
 
 from __future__ import annotations
@@ -40,17 +41,18 @@ _PARSED = "_json"
 
 
 def _parsed_object(value_col: str) -> Column:
-    """The value parsed as a VARIANT; NULL unless it is valid UTF-8 holding one JSON object.
+    """The six fields as VARIANT values; NULL unless the value is valid UTF-8 holding one JSON object.
 
     The parser reads only the first value of a text; as the sole element of an array the
     text must be one whole value.
     """
     v = f"`{value_col}`"
     text = f"trim(both ' \\t\\n\\r' from cast({v} as string))"
+    fields = ", ".join(f"{name} variant" for name in TRIP_EVENT_FIELDS)
     return F.expr(
         f"case when {v} is not null and is_valid_utf8({v}) "
         f"and startswith({text}, '{{') and json_array_length(concat('[', {text}, ']')) = 1 "
-        f"then try_parse_json({text}) end"
+        f"then from_json({text}, '{fields}') end"
     )
 
 
@@ -62,9 +64,9 @@ def _text_of(name: str) -> str:
     return f"try_variant_get({_value_of(name)}, '$', 'string')"
 
 
-def _reason() -> Column:
+def _reason(complete: bool) -> Column:
     ints = ", ".join(f"'{t}'" for t in INTEGER_TYPES)
-    missing = " or ".join(f"`_t_{f}` is null" for f in TRIP_EVENT_FIELDS)
+    missing = " or ".join(f"`_t_{f}` is null" for f in TRIP_EVENT_FIELDS) if complete else "false"
 
     def given(f: str) -> str:
         return f"`_t_{f}` <> 'VOID'"
@@ -87,9 +89,12 @@ def _reason() -> Column:
     )
 
 
-def decode_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
+def decode_messages(messages: DataFrame, value_col: str = "value", complete: bool = True) -> DataFrame:
     """Adds the six event fields and ``reason`` (NULL when the message lands).
 
+    With ``complete=False`` absent fields are no reason to reject a message: an absent zone
+    is taken from the message's key (NULL if that is not UTF-8 text), others are NULL.
+
     Works on a batch or a streaming frame; all other columns are kept. Field values
     are meaningful only on rows whose ``reason`` is NULL. The text is parsed once and
     each field's value is taken out of the parsed object once; its JSON type and
@@ -97,7 +102,7 @@ def decode_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """
     parsed = messages.withColumn(_PARSED, _parsed_object(value_col))
     values = parsed.select(
-        "*", *[F.expr(f"variant_get({_PARSED}, '$.{f}')").alias(f"_v_{f}") for f in TRIP_EVENT_FIELDS]
+        "*", *[F.col(f"{_PARSED}.{f}").alias(f"_v_{f}") for f in TRIP_EVENT_FIELDS]
     )
     types = {f"_t_{f}": F.expr(f"schema_of_variant({_value_of(f)})") for f in TRIP_EVENT_FIELDS}
     fields = {
@@ -113,7 +118,10 @@ def decode_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
             f"try_cast(regexp_replace({_text_of('pickup_datetime')}, 'Z$', '') as timestamp_ntz)"
         ),
     }
-    decoded = values.withColumns(types).withColumns(fields).withColumn("reason", _reason())
+    if not complete:
+        key = F.when(F.is_valid_utf8("key"), F.col("key").cast("string"))
+        fields["zone"] = F.when(F.col("_t_zone").isNull(), key).otherwise(fields["zone"])
+    decoded = values.withColumns(types).withColumns(fields).withColumn("reason", _reason(complete))
     return decoded.drop(_PARSED, *types.keys(), *[f"_v_{f}" for f in TRIP_EVENT_FIELDS])
 
 

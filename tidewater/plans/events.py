@@ -12,10 +12,11 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewater.operators.cleaning import valid_trips
 from tidewater.session import work_dir
 from tidewater.sources.files import read_table, table_path
 from tidewater.sources.schemas import TRIP_EVENT_FIELDS
-from tidewater.streaming import reports
+from tidewater.streaming import deliveries, reports
 from tidewater.streaming.landing import (
     LANDED_COLUMNS,
     LandingPaths,
@@ -24,6 +25,8 @@ from tidewater.streaming.landing import (
     landing_progress,
     read_landed,
     read_rejected,
+    replay_incomplete,
+    replay_outcomes,
 )
 from tidewater.streaming.outputs import publish_events, read_published, read_routed, route_by_key
 from tidewater.streaming.topic import read_topic
@@ -33,10 +36,10 @@ def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topic(spark, table_path(data_dir, "trip_messages"))
 
 
-def _landing_root(spark: SparkSession, data_dir: str) -> str:
-    """The landing folder of a topic, the same in every run."""
-    topic = hashlib.sha256(table_path(data_dir, "trip_messages").encode()).hexdigest()[:16]
-    return work_dir(spark, "events", "landing", topic)
+def _landing_root(spark: SparkSession, data_dir: str, table: str = "trip_messages", job: str = "landing") -> str:
+    """The landing folder of a topic for a job, the same in every run."""
+    topic = hashlib.sha256(table_path(data_dir, table).encode()).hexdigest()[:16]
+    return work_dir(spark, "events", job, topic)
 
 
 def _landed_paths(spark: SparkSession, data_dir: str) -> LandingPaths:
@@ -152,14 +155,46 @@ def distinct_trip_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stream_job(spark, data_dir, "distinct", reports.message_copies)
 
 
-def windows_with_watermark(spark: SparkSession, topic: DataFrame, root: str, lateness: str = "10 minutes") -> DataFrame:
-    """Runs the watermarked window counts over a topic stream; returns the newest count per window and zone."""
-    result = reports.watermarked_zone_windows(landed_rows(topic), lateness)
-    reports.run_updates(result, f"{root}/result", f"{root}/_checkpoint", _state_partitions(spark))
-    schema = "window_start timestamp_ntz, window_end timestamp_ntz, zone string, trips bigint, revenue double, _batch bigint"
-    return reports.latest_updates(spark, f"{root}/result", ["window_start", "zone"], schema)
+DELIVERIES = ["trip_arrivals_1", "trip_arrivals_2", "trip_arrivals_3", "trip_arrivals_4"]
 
 
+def _delivered_paths(spark: SparkSession, data_dir: str) -> LandingPaths:
+    """Lands the topic's deliveries one after the other; each run resumes where the last one stopped."""
+    paths = LandingPaths.under(_landing_root(spark, data_dir, DELIVERIES[0]))
+    for number, name in enumerate(DELIVERIES, 1):
+        deliveries.land_delivery(spark, read_topic(spark, table_path(data_dir, name)), number, paths)
+    return paths
+
+
+def trip_messages_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message of the four deliveries: when it arrived, whether it landed, whether it was late."""
+    return deliveries.messages_by_arrival(spark, _delivered_paths(spark, data_dir))
+
+
+def zone_windows_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per 15-minute pickup window and zone, without events that arrived over ten minutes late."""
+    return deliveries.punctual_zone_windows(spark, _delivered_paths(spark, data_dir))
+
+
+def rejected_message_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lands the topic into a folder of its own, then tries rejected messages that lack fields again."""
+    paths = LandingPaths.under(_landing_root(spark, data_dir, "trip_messages", "replay"))
+    land_trip_events(_topic(spark, data_dir), paths)
+    replay_incomplete(spark, paths)
+    return replay_outcomes(spark, paths)
+
+
+def trip_event_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the landed events as a new topic, lands that topic by itself and reports per zone."""
+    landed = read_landed(spark, _landed_paths(spark, data_dir))
+    return event_pipeline(spark, landed, work_dir(spark, "events", "round_trip", fresh=True))
+
+
+def trip_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue per day and borough in the monthly trip file and in the event feed."""
+    trips = valid_trips(read_table(spark, data_dir, "taxi_trips_raw"))
+    return reports.feed_reconciliation(trips, read_table(spark, data_dir, "taxi_zones"), read_table(spark, data_dir, "trip_messages"))
+
 
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above.
 
@@ -253,3 +288,67 @@ DISTINCT_TRIP_MESSAGES_SQL = """
 SELECT key, value, count(*) AS copies, min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp
 FROM trip_messages GROUP BY key, value
 """
+
+DELIVERED_MESSAGES_SQL = " UNION ALL ".join(
+    f'SELECT {number} AS delivery, * FROM ({DECODED_MESSAGES_SQL.replace("trip_messages", table)})'
+    for number, table in enumerate(DELIVERIES, 1)
+)
+
+MESSAGES_WITH_MARKS_SQL = f"""
+WITH m AS ({DELIVERED_MESSAGES_SQL}),
+marks AS (SELECT a.delivery, max(b.pickup_datetime) AS latest_before
+          FROM (SELECT DISTINCT delivery FROM m) a LEFT JOIN m b ON b.delivery < a.delivery AND b.reason IS NULL GROUP BY 1)
+SELECT * FROM m JOIN marks USING (delivery)
+"""
+
+TRIP_MESSAGES_BY_ARRIVAL_SQL = f"""
+SELECT delivery, topic, "partition", "offset", reason IS NULL AS landed,
+       CASE WHEN reason IS NULL THEN trip_id END AS trip_id, CASE WHEN reason IS NULL THEN zone END AS zone,
+       CASE WHEN reason IS NULL THEN pickup_datetime END AS pickup_datetime, latest_before,
+       coalesce(reason IS NULL AND pickup_datetime < latest_before - INTERVAL 10 MINUTE, false) AS late
+FROM ({MESSAGES_WITH_MARKS_SQL})
+"""
+
+ZONE_WINDOWS_WITH_WATERMARK_SQL = f"""
+SELECT time_bucket(INTERVAL 15 MINUTE, pickup_datetime) AS window_start,
+       time_bucket(INTERVAL 15 MINUTE, pickup_datetime) + INTERVAL 15 MINUTE AS window_end, zone, count(*) AS trips
+FROM ({MESSAGES_WITH_MARKS_SQL})
+WHERE reason IS NULL AND pickup_datetime IS NOT NULL AND NOT coalesce(
+  time_bucket(INTERVAL 15 MINUTE, pickup_datetime) + INTERVAL 15 MINUTE <= latest_before - INTERVAL 10 MINUTE, false)
+GROUP BY 1, 2, 3
+"""
+
+REJECTED_MESSAGE_REPLAY_SQL = f"""
+WITH r AS (
+  SELECT *, CASE WHEN t_zone IS NULL THEN TRY(decode(key)) ELSE zone END AS any_zone,
+         reason = 'missing_field' AND NOT coalesce(
+           (t_trip <> 'NULL' AND (t_trip NOT IN ('BIGINT', 'UBIGINT') OR trip_id IS NULL))
+           OR (t_pass <> 'NULL' AND (t_pass NOT IN ('BIGINT', 'UBIGINT') OR passenger_count IS NULL))
+           OR (t_status <> 'NULL' AND t_status <> 'VARCHAR') OR (t_zone <> 'NULL' AND t_zone <> 'VARCHAR')
+           OR (t_amount <> 'NULL' AND (t_amount NOT IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE') OR amount IS NULL))
+           OR (t_pick <> 'NULL' AND (t_pick <> 'VARCHAR' OR pickup_datetime IS NULL)), false) AS ok
+  FROM ({DECODED_MESSAGES_SQL}) WHERE reason IS NOT NULL)
+SELECT topic, "partition", "offset", CASE WHEN ok THEN 'landed' ELSE 'quarantined' END AS outcome,
+       CASE WHEN ok THEN trip_id END AS trip_id, CASE WHEN ok THEN status END AS status, CASE WHEN ok THEN any_zone END AS zone,
+       CASE WHEN ok THEN passenger_count END AS passenger_count, CASE WHEN ok THEN amount END AS amount,
+       CASE WHEN ok THEN pickup_datetime END AS pickup_datetime
+FROM r
+"""
+
+TRIP_EVENT_ROUND_TRIP_SQL = ZONE_TRIP_REPORT_SQL
+
+TRIP_FEED_RECONCILIATION_SQL = f"""
+WITH f AS (
+  SELECT CAST(t.pickup_at AS DATE) AS trip_date, lower(trim(z.borough)) AS borough, count(*) AS trips, sum(t.total_amount) AS revenue
+  FROM taxi_trips_raw t LEFT JOIN taxi_zones z ON z.zone_id = t.pickup_zone_id
+  WHERE passenger_count > 0 AND total_amount > 0 AND trip_distance > 0 AND total_amount < 1000
+    AND CAST(pickup_at AS DATE) > DATE '2000-01-01' AND CAST(pickup_at AS DATE) < DATE '2020-01-01' GROUP BY 1, 2),
+e AS (
+  SELECT CAST(pickup_datetime AS DATE) AS trip_date, lower(trim(zone)) AS borough, count(*) AS trips, sum(amount) AS revenue
+  FROM (SELECT DISTINCT key, value, pickup_datetime, zone, amount, status FROM ({LANDED_EVENTS_SQL}))
+  WHERE lower(trim(status)) = 'completed' GROUP BY 1, 2)
+SELECT coalesce(f.trip_date, e.trip_date) AS trip_date, coalesce(f.borough, e.borough) AS borough,
+       coalesce(f.trips, 0) AS file_trips, coalesce(e.trips, 0) AS feed_trips,
+       coalesce(f.trips, 0) - coalesce(e.trips, 0) AS trip_gap, f.revenue AS file_revenue, e.revenue AS feed_revenue
+FROM f FULL JOIN e ON f.trip_date IS NOT DISTINCT FROM e.trip_date AND f.borough IS NOT DISTINCT FROM e.borough
+"""

@@ -8,7 +8,6 @@ folder is set instead; on a cluster the setting is required.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -74,12 +73,3 @@ def work_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
 def shuffle_partitions(spark: SparkSession) -> int:
     """Number of shuffle partitions the session is configured with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
-def local_path(path: str) -> str:
-    """Strips a ``file:`` scheme so a path can be given to Python file APIs."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)

@@ -76,6 +76,10 @@ SCHEMAS = {
     "taxi_trips_raw": RAW_TRIPS,
     "taxi_zones": TAXI_ZONES,
     "trip_messages": TOPIC_MESSAGES,
+    "trip_arrivals_1": TOPIC_MESSAGES,
+    "trip_arrivals_2": TOPIC_MESSAGES,
+    "trip_arrivals_3": TOPIC_MESSAGES,
+    "trip_arrivals_4": TOPIC_MESSAGES,
     "shop_customers": SHOP_CUSTOMERS,
     "shop_orders": SHOP_ORDERS,
     "shop_payments": SHOP_PAYMENTS,

@@ -8,7 +8,7 @@ restart, rewriting it again).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.money import exact_avg, exact_sum, round_half_away, share_pct
@@ -122,57 +122,27 @@ def run_complete(result: DataFrame, out_path: str, checkpoint: str, state_partit
     _start(writer, result.sparkSession, state_partitions).awaitTermination()
 
 
-def run_updates(result: DataFrame, out_path: str, checkpoint: str, state_partitions: int | None = None) -> None:
-    """Runs a windowed aggregate in update mode, keeping every batch's changed rows.
+def feed_reconciliation(trips: DataFrame, zones: DataFrame, messages: DataFrame) -> DataFrame:
+    """Trips and revenue per day and borough in a trip file and in the event feed, side by side.
 
-    Rows are stored per batch id (rewriting a batch replaces only its own rows), and
-    :func:`latest_updates` reads back the newest value of each key.
+    Events count if they are completed; copies of a message count once. Both sides are first
+    summed up by themselves and then stacked and summed again, so that NULL dates and boroughs
+    meet and neither side has to hold a group.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{out_path}/batch={batch_id}"
-        )
-
-    writer = (
-        result.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-    )
-    _start(writer, result.sparkSession, state_partitions).awaitTermination()
-
-
-def latest_updates(spark: SparkSession, out_path: str, keys: list[str], schema) -> DataFrame:
-    """The newest stored value of each key written by :func:`run_updates`."""
-    rows = spark.read.schema(schema).parquet(f"{out_path}/batch=*")
-    newest = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
-    return rows.withColumn("_n", F.row_number().over(newest)).filter("_n = 1").drop("_n", "_batch")
-
-
-def watermarked_zone_windows(landed_stream: DataFrame, lateness: str = "10 minutes",
-                             window: str = WINDOW) -> DataFrame:
-    """Windowed per-zone trip counts that ignore events older than the watermark.
-
-    The watermark trails the latest pickup time seen by ``lateness``; windows behind
-    it are finalised and their state freed, so state stays bounded however long the
-    stream runs, and later events for them are dropped (Spark judges an event against
-    the watermark in force at the end of the batch before). Event time is the pickup wall clock read
-    as UTC (watermarks need a zoned timestamp); window bounds are returned as wall
-    clock again.
-    """
-    timed = landed_stream.filter(F.col("pickup_datetime").isNotNull()).withColumn(
-        "_event_time", F.timestamp_micros(epoch_micros_ntz("pickup_datetime"))
-    ).withWatermark("_event_time", lateness)
-    grouped = timed.groupBy(F.window("_event_time", window).alias("w"), "zone").agg(
-        F.count(F.lit(1)).alias("trips"),
-        exact_sum("amount").alias("revenue"),
-    )
-    return grouped.select(
-        _wall_clock(F.col("w.start")).alias("window_start"), _wall_clock(F.col("w.end")).alias("window_end"),
-        "zone", "trips", "revenue",
-    )
-
-
-def _wall_clock(instant: F.Column) -> F.Column:
-    """A zoned timestamp as UTC wall-clock ``timestamp_ntz``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    boroughs = zones.select(F.col("zone_id").alias("pickup_zone_id"), clean_text("borough").alias("borough"))
+    filed = trips.groupBy(F.col("pickup_at").cast("date").alias("trip_date"), "pickup_zone_id").agg(
+        F.count("*").alias("trips"), F.sum("total_amount").alias("revenue")).join(boroughs, "pickup_zone_id", "left")
+    events = decode_messages(messages.dropDuplicates(["key", "value"])).where(
+        F.col("reason").isNull() & (clean_text("status") == "completed"))
+    fed = events.groupBy(F.col("pickup_datetime").cast("date").alias("trip_date"), clean_text("zone").alias("borough")).agg(
+        F.count("*").alias("trips"), F.sum("amount").alias("revenue"))
+    nothing = {"trips": F.lit(0).cast("long"), "revenue": F.lit(None).cast("double")}
+    sides = [
+        side.select("trip_date", "borough", *[(F.col(name) if own == kind else nothing[name]).alias(f"{own}_{name}")
+                                              for own in ("file", "feed") for name in nothing])
+        for kind, side in (("file", filed), ("feed", fed))
+    ]
+    both = sides[0].unionByName(sides[1]).groupBy("trip_date", "borough").agg(
+        *[F.sum(name).alias(name) for name in ("file_trips", "feed_trips", "file_revenue", "feed_revenue")])
+    return both.select("trip_date", "borough", "file_trips", "feed_trips",
+                       (F.col("file_trips") - F.col("feed_trips")).alias("trip_gap"), "file_revenue", "feed_revenue")

@@ -127,6 +127,12 @@ def silver_rows(bronze: DataFrame) -> DataFrame:
     )
 
 
+def rejected_trips(bronze: DataFrame) -> DataFrame:
+    """Rows that silver does not keep, unchanged, with ``failed_rules``: the names of all rules they break."""
+    failed = F.array_compact(F.array(*[F.when(~F.coalesce(rule, F.lit(False)), F.lit(name)) for name, rule in silver_rules()]))
+    return bronze.withColumn("failed_rules", failed).where(F.size("failed_rules") > 0)
+
+
 def valid_trips(raw: DataFrame) -> DataFrame:
     """Raw trips passing the silver rules, with every raw column kept (repeats kept)."""
     return raw.filter(silver_rule())

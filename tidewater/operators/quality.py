@@ -12,7 +12,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A gate routes to processing or to the failure branch.
@@ -139,6 +139,35 @@ def source_freshness(loaded_at: DataFrame, source_name: str, as_of: dt.datetime,
     )
 
 
+def midnight_utc(day: Column) -> Column:
+    """The instant at which a date begins in UTC, whatever the session's time zone is."""
+    return F.make_timestamp(F.year(day), F.month(day), F.dayofmonth(day), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+
+
+def stale_periods(loaded_on: DataFrame, warn_hours: int = FRESHNESS_WARN_HOURS, error_hours: int = FRESHNESS_ERROR_HOURS) -> DataFrame:
+    """Past periods in which a source was older than the freshness rule allows.
+
+    ``loaded_on`` holds one date column of that name; each date is a load at midnight UTC. A
+    period runs from one load to the next. Days are ordered year by year, and the last one of
+    a year takes its successor from a table of the years' first days, so no task orders all
+    of them.
+    """
+    days = loaded_on.where("loaded_on is not null").distinct().withColumn("year", F.year("loaded_on"))
+    years = days.groupBy("year").agg(F.min("loaded_on").alias("first_day"))
+    later = years.select("year", F.lead("first_day").over(Window.orderBy("year")).alias("next_first"))
+    within = Window.partitionBy("year").orderBy("loaded_on")
+    following = days.withColumn("next_in_year", F.lead("loaded_on").over(within)).join(F.broadcast(later), "year")
+    spans = following.select("loaded_on", F.coalesce("next_in_year", "next_first").alias("next_on")).withColumn(
+        "age_hours", F.date_diff("next_on", "loaded_on").cast("bigint") * 24).where(F.col("age_hours") > warn_hours)
+    start, failed = midnight_utc(F.col("loaded_on")), F.col("age_hours") > error_hours
+    return spans.select(
+        start.alias("last_loaded_at"), midnight_utc(F.col("next_on")).alias("next_loaded_at"), "age_hours",
+        (start + F.expr(f"interval {warn_hours} hours")).alias("warn_from"),
+        F.when(failed, start + F.expr(f"interval {error_hours} hours")).alias("error_from"),
+        F.when(failed, F.lit("error")).otherwise(F.lit("warn")).alias("status"),
+    )
+
+
 # Average speed above which a trip's distance and times cannot both be right.
 MAX_PLAUSIBLE_MPH = 100
 

@@ -29,6 +29,7 @@ log = logging.getLogger(__name__)
 
 BRONZE_TABLE = "bronze.taxi_trips_raw"
 SILVER_TABLE = "stg_taxi_trips"
+QUARANTINE_TABLE = "rejected_taxi_trips"
 MIN_BRONZE_ROWS = 10_000
 TRIP_CATEGORIES = ["short", "medium", "long"]
 
@@ -270,6 +271,12 @@ def trip_rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejection_summary(_raw(spark, data_dir))
 
 
+def trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the bronze rows that never reach silver, each with all rules it breaks, and returns them."""
+    lake = Lakehouse.in_session(spark)
+    return publish_table(cleaning.rejected_trips(_raw(spark, data_dir)), QUARANTINE_TABLE, lake.path("silver", QUARANTINE_TABLE))
+
+
 def trip_not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows with a NULL in a declared not-NULL column, once per column."""
     return silver_not_null_violations(_silver_rows(spark, data_dir))
@@ -304,10 +311,7 @@ def refresh_changed_days(spark: SparkSession, batch: DataFrame, lake: Lakehouse)
 
 def freshness_report(spark: SparkSession, orders: DataFrame, bronze: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Freshness of the two sources: shop orders by order date (midnight UTC), bronze trips by load time."""
-    order_times = orders.select(
-        F.make_timestamp(F.year("order_date"), F.month("order_date"), F.dayofmonth("order_date"),
-                         F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")).alias("loaded_at")
-    )
+    order_times = orders.select(quality.midnight_utc(F.col("order_date")).alias("loaded_at"))
     trip_times = bronze.select(F.col("_ingested_at").alias("loaded_at"))
     return quality.source_freshness(order_times, "shop_orders", as_of).unionByName(
         quality.source_freshness(trip_times, "taxi_trips_raw", as_of)
@@ -405,6 +409,19 @@ FROM r UNPIVOT (rejected_rows FOR rule IN (passengers_positive, amount_positive,
   amount_below_1000, pickup_after_2000_01_01, pickup_before_2020_01_01, "any"))
 """
 
+TRIP_QUARANTINE_SQL = """
+SELECT * FROM (
+  SELECT *, list_filter([
+    CASE WHEN NOT coalesce(passenger_count > 0, false) THEN 'passengers_positive' END,
+    CASE WHEN NOT coalesce(total_amount > 0, false) THEN 'amount_positive' END,
+    CASE WHEN NOT coalesce(trip_distance > 0, false) THEN 'distance_positive' END,
+    CASE WHEN NOT coalesce(total_amount < 1000, false) THEN 'amount_below_1000' END,
+    CASE WHEN NOT coalesce(CAST(pickup_at AS DATE) > DATE '2000-01-01', false) THEN 'pickup_after_2000_01_01' END,
+    CASE WHEN NOT coalesce(CAST(pickup_at AS DATE) < DATE '2020-01-01', false) THEN 'pickup_before_2020_01_01' END
+  ], lambda rule: rule IS NOT NULL) AS failed_rules FROM taxi_trips_raw)
+WHERE len(failed_rules) > 0
+"""
+
 TRIP_NOT_NULL_VIOLATIONS_SQL = f"""
 SELECT 'trip_duration_minutes' AS column_name, pickup_at, dropoff_at, trip_distance, total_amount
 FROM ({SILVER_ROWS_SQL}) WHERE trip_duration_minutes IS NULL

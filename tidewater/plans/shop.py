@@ -7,14 +7,18 @@ CSV exports.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.functions.shop import ORDER_STATUSES, SEGMENTS
 from tidewater.operators import customers, quality, sketches
-from tidewater.operators.incremental import MERGE_REPLACE, VersionedTable, incremental_order_stats
+from tidewater.operators.incremental import MERGE_REPLACE, VersionedTable, incremental_order_stats, snapshot_history
 from tidewater.session import work_dir
 from tidewater.sources.files import load_csv, publish_table, read_table
 from tidewater.sources.schemas import SHOP_CUSTOMERS, SHOP_ORDERS, SHOP_PAYMENTS
@@ -149,6 +153,40 @@ def late_arriving_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.late_arriving_orders(_orders(spark, data_dir))
 
 
+def stale_order_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past periods in which the orders feed would have failed its 24-hour or 48-hour freshness rule."""
+    return quality.stale_periods(_orders(spark, data_dir).select(F.col("order_date").alias("loaded_on")))
+
+
+def update_order_history(export: DataFrame, exported_on: dt.date, history: VersionedTable) -> DataFrame:
+    """Compares an orders export with the stored history and stores the versions that follow."""
+    return history.write(snapshot_history(history.read(), export, exported_on))
+
+
+def reload_orders(spark: SparkSession, exports: list[tuple[str, dt.date]], orders: VersionedTable) -> DataFrame:
+    """Loads CSV exports one after the other as full reloads; one row per load with the state after it.
+
+    A load replaces the published version only when it is complete; then versions replaced
+    more than a week before are removed. A failed load changes nothing.
+    """
+    states, loads = [], {}
+    for load, (path, day) in enumerate(exports, 1):
+        try:
+            orders.write(load_orders_csv(spark, path), day)
+        except (PySparkException, Py4JJavaError) as error:
+            log.error("load %d of %s failed, the last good version stays: %s", load, path, str(error).split("\n")[0])
+            outcome = "failed"
+        else:
+            outcome, loads[orders.stored_versions()[-1]] = "published", load
+            orders.drop_expired(day)
+        visible = orders.read()
+        count, last = visible.agg(F.count("*"), F.max("order_date")).first() if visible is not None else (None, None)
+        stored = [loads[number] for number in orders.stored_versions()]
+        states.append((load, day, outcome, stored[-1] if stored else None, count, last, stored))
+    return spark.createDataFrame(states, "load int, loaded_on date, outcome string, visible_load int, order_count long, "
+                                         "last_order_date date, stored_loads array<int>")
+
+
 @dataclass
 class MartPaths:
     """Where the mart run stores its tables."""
@@ -296,3 +334,14 @@ FROM (SELECT *, max(order_date) OVER (ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDI
                   AS latest_earlier_date FROM shop_orders)
 WHERE order_date < latest_earlier_date
 """
+
+STALE_ORDER_PERIODS_SQL = """
+WITH d AS (SELECT DISTINCT order_date FROM shop_orders WHERE order_date IS NOT NULL),
+n AS (SELECT order_date, lead(order_date) OVER (ORDER BY order_date) AS next_date FROM d)
+SELECT CAST(order_date AS TIMESTAMPTZ) AS last_loaded_at, CAST(next_date AS TIMESTAMPTZ) AS next_loaded_at,
+       CAST(next_date - order_date AS BIGINT) * 24 AS age_hours,
+       CAST(order_date AS TIMESTAMPTZ) + INTERVAL 24 HOUR AS warn_from,
+       CASE WHEN next_date - order_date > 2 THEN CAST(order_date AS TIMESTAMPTZ) + INTERVAL 48 HOUR END AS error_from,
+       CASE WHEN next_date - order_date > 2 THEN 'error' ELSE 'warn' END AS status
+FROM n WHERE next_date - order_date > 1
+"""

@@ -73,3 +73,9 @@ def work_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
 def shuffle_partitions(spark: SparkSession) -> int:
     """Number of shuffle partitions the session is configured with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that the calling code made itself, on whatever file system it lies."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

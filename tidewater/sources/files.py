@@ -7,7 +7,7 @@ folder of its own.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,20 +72,24 @@ def write_single_file(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("overwrite").parquet(path)
 
 
-def publish_table(df: DataFrame, name: str, path: str, partition_by: Iterable[str] = ()) -> DataFrame:
+def publish_table(df: DataFrame, name: str, path: str) -> DataFrame:
     """Replaces catalog table ``name`` with the frame, stored as Parquet under ``path``.
 
-    Every call writes a version folder of its own and then points the table at it, so
-    rows read from an earlier version stay readable. The table is external: a shared
-    folder keeps it readable from every executor. Returns the table as stored.
+    Every call first writes a version folder of its own. Only when that is complete does the
+    table point to it, so a failed write leaves the old table as it was, and rows read from
+    an earlier version stay readable. The table is external: a shared folder keeps it
+    readable from every executor. Returns the table as stored.
     """
     spark = df.sparkSession
-    writer = df.write.mode("overwrite").format("parquet").option("path", f"{path}/version-{uuid.uuid4().hex[:12]}")
-    cols = list(partition_by)
-    if cols:
-        writer = writer.partitionBy(*cols)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    writer.saveAsTable(name)
+    version = f"{path}/version-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(version)
+    stored = spark.read.parquet(version)
+    if spark.catalog.tableExists(name) and spark.table(name).schema == stored.schema:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, version, source="parquet")
     return spark.table(name)
 
 

@@ -14,17 +14,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import corpus_table
+from tidewater.llm.tables import corpus_table, unused_name
 
 ROUNDS = 6
 #: Dates from this day on, DATE_HALF * DATE_HALF of them, are permuted among themselves.
 FIRST_DATE = "1900-01-01"
 DATE_HALF = 270
 
+# Repeated groups without an upper bound are possessive: others need a stack as deep as the text is long.
 START, END = r"(?<!\d)(?<!\d[./-])", r"(?!\d|[./-]\d)"
 #: Where several fit at one place, the first one counts.
 PATTERNS = {
-    "mail": r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]+@[A-Za-z\d-]+(?:\.[A-Za-z\d-]+)+",
+    "mail": r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]+@[A-Za-z\d-]++(?:\.[A-Za-z\d-]++)++",
     "iban": r"(?<![\p{L}\d])[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)(?![\p{L}\d])",
     "account": r"(?<!\p{L})(?i:account|acct)\.?(?i: ?(?:number|no|nr)\b\.?)?(?: ?[:#=] ?| )\d(?:[ -]?\d){5,16}" + END,
     "card": r"(?<![\p{L}\d])(?:\d{13,19}|\d{4}(?<gap>[ -])(?:\d{4}\k<gap>\d{4}\k<gap>\d{4}(?:\k<gap>\d{3})?|\d{6}\k<gap>\d{4,5}))(?![\p{L}\d])",
@@ -196,21 +197,23 @@ def pseudonym(match: Column, key: str) -> Column:
 def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Replaces personal values in ``text`` and adds ``n_replaced``, the number replaced.
 
-    Equal values get equal pseudonyms under one key. Null texts stay null with 0 replaced;
-    all other text is left as it was.
+    Equal values get equal pseudonyms under one key, also in repeated rows. Null texts stay
+    null with 0 replaced; all other text is left as it was. Other columns stay, except a
+    former ``n_replaced``; an empty table gives no rows.
     """
     pattern = "|".join(PATTERNS.values())
     matches = F.transform(
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda match: F.struct(match.alias("old"), pseudonym(match, key).alias("new"))
     )
-    found = docs.withColumn("_found", F.when(F.col(text).rlike(pattern), matches))
-    values = F.concat(F.transform("_found", lambda x: F.coalesce(x["new"], x["old"])), F.array(F.lit("")))
+    column = unused_name(docs, "found")
+    found = docs.withColumn(column, F.when(F.col(text).rlike(pattern), matches))
+    values = F.concat(F.transform(column, lambda x: F.coalesce(x["new"], x["old"])), F.array(F.lit("")))
     joined = F.array_join(F.zip_with(F.split(text, pattern, -1), values, lambda a, b: F.concat(a, b)), "")
-    replaced = F.size(F.filter("_found", lambda x: x["new"].isNotNull()))
+    replaced = F.size(F.filter(column, lambda x: x["new"].isNotNull()))
     return found.withColumns({
-        "n_replaced": F.when(F.col("_found").isNull(), 0).otherwise(replaced).cast("long"),
-        text: F.when(F.col("_found").isNull(), F.col(text)).otherwise(joined),
-    }).drop("_found")
+        "n_replaced": F.when(F.col(column).isNull(), 0).otherwise(replaced).cast("long"),
+        text: F.when(F.col(column).isNull(), F.col(text)).otherwise(joined),
+    }).drop(column)
 
 
 def document_pseudonyms(spark: SparkSession, data_dir: str, key: str = "corpus") -> DataFrame:

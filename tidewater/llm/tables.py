@@ -28,6 +28,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of the frame has it in any case."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def added(schema: StructType, columns: str) -> StructType:
     """A copy of the schema with columns added, e.g. ``score double, spans array<int>``."""
     return StructType(schema.fields + StructType.fromDDL(columns).fields)

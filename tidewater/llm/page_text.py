@@ -1,17 +1,22 @@
 """Main text of web pages without what their site repeats.
 
 Pages are read as trees of elements. If there is an article or main element, only its text
-counts. Every subtree gets a hash of its content; Spark counts on how many different pages
-of a host each hash occurs, and subtrees that a good share of them holds are the site's
-template and go, inside articles too. Elements whose name or class says that they are no
-article text (menus, footers, adverts, comments, scripts) go on every page, also where a
-host has too few pages to show its template.
+counts. Every subtree gets a hash; Spark counts on how many different pages of a host each
+hash occurs, and subtrees that a good share of them holds are the site's template and go,
+inside articles too. A subtree is hashed with its words, so only repeated text is taken for
+template. Outside articles, lists of links are hashed by their form alone: menus stay the same
+there even if every page words them anew. Elements whose name or class says that they are no
+article text (footers, adverts, comments, scripts) go on every page, also where a host has too
+few pages to show its template.
+
+The pages are read twice, for counting and for their text, so that between the two only hashes
+are kept.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -20,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import added, corpus_table, small_batches, stored, with_columns
+from tidewater.llm.tables import added, corpus_table, small_batches, stored, unused_name, with_columns
 
 #: A subtree is part of the template if at least this share of a host's different pages, and so many of them, hold it.
 TEMPLATE_SHARE = 0.5
@@ -57,31 +62,44 @@ class Element:
     number: int
     hidden: bool
     main: bool
+    label: str = ""
     content: xxhash.xxh64 = field(default_factory=xxhash.xxh64)
+    # Different kinds of children, and whether there is text outside links.
+    form: dict[int, None] = field(default_factory=dict)
+    words: bool = False
 
 
 class PageReader(HTMLParser):
-    """Collects blocks of text with the subtrees that hold them."""
+    """Collects blocks of text, each with the number of its element, and the hashes of all elements."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open = [Element("", 0, False, False)]
         self.hashes = [0]
-        self.blocks: list[tuple[str, bool, list[int]]] = []
+        self.parents = [0]
+        self.blocks: list[tuple[str, bool, int]] = []
         self.text: list[str] = []
+        self.links = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((text, self.open[-1].main, [e.number for e in self.open[1:]]))
+            self.blocks.append((text, self.open[-1].main, self.open[-1].number))
         self.text.clear()
 
     def close_last(self) -> None:
         if self.open[-1].name not in INLINE:
             self.end_block()
         element = self.open.pop()
-        self.hashes[element.number] = digest = element.content.intdigest() - (1 << 63)
-        self.open[-1].content.update(f"<{element.name}:{digest}>")
+        self.links -= element.name == "a"
+        digest, above = element.content.intdigest(), self.open[-1]
+        form = xxhash.xxh64_intdigest(f"{element.label}:{[*element.form]}")
+        above.content.update(f"<{element.name}:{digest}>")
+        above.form[form] = None
+        above.words |= element.words
+        # Inline elements are parts of a text and no subtrees of their own.
+        if element.name not in INLINE:
+            self.hashes[element.number] = (digest if element.words or element.main else form) - (1 << 63)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -97,14 +115,18 @@ class PageReader(HTMLParser):
         if tag in EMPTY:
             return
         above, values = self.open[-1], dict(attrs)
-        words = set(CLASS_WORD.findall(f"{values.get('class') or ''} {values.get('id') or ''} {values.get('role') or ''}".lower()))
+        named = f"{values.get('class') or ''} {values.get('id') or ''} {values.get('role') or ''}".lower()
         main = above.main or tag in MAIN or "main" in CLASS_WORD.findall((values.get("role") or "").lower())
+        # In an article only whole names count: a "share-price" there is no row of share buttons.
+        names = set(named.split() if above.main else CLASS_WORD.findall(named))
         hidden = (
             above.hidden or tag in NEVER_TEXT or tag == "header" and not main
-            or bool(words & NEVER_TEXT_CLASSES) and tag not in MAIN | {"html", "body"}
+            or bool(names & NEVER_TEXT_CLASSES) and tag not in MAIN | {"html", "body"}
         )
-        self.open.append(Element(tag, len(self.hashes), hidden, main))
+        self.open.append(Element(tag, len(self.hashes), hidden, main, f"{tag} {(values.get('class') or '').lower()}"))
         self.hashes.append(0)
+        self.parents.append(above.number)
+        self.links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
         if any(element.name == tag for element in self.open[1:]):
@@ -114,53 +136,62 @@ class PageReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.open[-1].content.update(data)
+        if not self.links and not data.isspace():
+            self.open[-1].words = True
         if not self.open[-1].hidden:
             self.text.append(data)
 
-    def finish(self) -> list[tuple[str, bool, list[int]]]:
-        """All blocks: text, whether in the article, and hashes of the subtrees around it."""
-        self.close()
-        while len(self.open) > 1:
-            self.close_last()
-        self.end_block()
-        return [(text, main, [self.hashes[n] for n in numbers]) for text, main, numbers in self.blocks]
-
 
-def read_page(html: str | None) -> tuple[list[dict], list[int], int]:
-    """The article's blocks, or all if there is no article; the hashes of all subtrees with text; a digest of the page."""
+def read_page(html: str | None) -> PageReader:
+    """The whole page, with all elements closed."""
     reader = PageReader()
     reader.feed(html or "")
-    blocks = reader.finish()
-    article = [block for block in blocks if block[1]] or blocks
-    digest = reader.open[0].content.intdigest() - (1 << 63)
-    held = {subtree for _, _, subtrees in blocks for subtree in subtrees}
-    return [{"text": text, "subtrees": subtrees} for text, _, subtrees in article], list(held), digest
+    reader.close()
+    while len(reader.open) > 1:
+        reader.close_last()
+    reader.end_block()
+    return reader
+
+
+def page_subtrees(page: PageReader) -> list[int]:
+    """The hashes of all subtrees with text."""
+    held: set[int] = set()
+    for _, _, number in page.blocks:
+        while number and number not in held:
+            held.add(number)
+            number = page.parents[number]
+    return list({page.hashes[number] for number in held} - {0})
+
 
+def own_text(page: PageReader, template: Collection[int]) -> str:
+    """The text of the article, or of the page if it has none, without the subtrees of the template."""
+    gone = [False] * len(page.hashes)
+    for number in range(1, len(gone)):
+        gone[number] = gone[page.parents[number]] or page.hashes[number] in template
+    article = [block for block in page.blocks if block[1]] or page.blocks
+    return " ".join(text for text, _, number in article if not gone[number])
 
-def read_pages(pages: DataFrame) -> DataFrame:
-    """Replaces ``html`` by what ``read_page`` finds."""
-    schema = added(pages.drop("html").schema, (
-        "blocks array<struct<text:string,subtrees:array<long>>>, subtrees array<long>, digest long"
-    ))
-    blocks_type = pa.list_(pa.struct([("text", pa.string()), ("subtrees", pa.list_(pa.int64()))]))
+
+def held_subtrees(pages: DataFrame) -> DataFrame:
+    """``host``, a digest of each page and the hashes of its subtrees."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            blocks, subtrees, digest = zip(*map(read_page, batch["html"].to_pylist()))
-            yield with_columns(batch.drop_columns(["html"]), {
-                "blocks": pa.array(blocks, blocks_type), "subtrees": pa.array(subtrees, pa.list_(pa.int64())),
-                "digest": pa.array(digest, pa.int64()),
+            found = [read_page(html) for html in batch["html"].to_pylist()]
+            yield with_columns(batch.select(["host"]), {
+                "digest": pa.array([page.open[0].content.intdigest() - (1 << 63) for page in found], pa.int64()),
+                "subtrees": pa.array([page_subtrees(page) for page in found], pa.list_(pa.int64())),
             })
 
-    return pages.mapInArrow(read, schema)
+    return pages.select("host", "html").mapInArrow(read, "host string, digest long, subtrees array<long>")
 
 
-def templates(read: DataFrame, share: float, least_pages: int) -> DataFrame:
+def templates(held: DataFrame, share: float, least_pages: int) -> DataFrame:
     """``host`` and ``template``, the hashes of the subtrees that a good share of its different pages hold.
 
     A template is never much longer than the subtrees of 1 / ``share`` pages.
     """
-    different = read.select("host", "digest", "subtrees").dropDuplicates(["host", "digest"])
+    different = held.dropDuplicates(["host", "digest"])
     pages = different.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= least_pages)
     counts = different.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").agg(F.count("*").alias("held"))
     shared = counts.where(F.col("held") >= least_pages).join(pages, "host").where(F.col("held") >= share * F.col("pages"))
@@ -173,14 +204,24 @@ def main_text(pages: DataFrame, share: float = TEMPLATE_SHARE, least_pages: int
     White space inside a block becomes one space, and blocks are joined by one space.
     Null and empty pages have an empty text. Pages without a host in their url are judged
     together. Copies of a page count once, so a copied article is not taken for a template.
+    Other columns stay, except a former ``text``; an empty table gives no rows.
     """
-    clashing = [c for c in ("text", "blocks", "subtrees", "digest", "host", "template") if c in pages.columns]
-    host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z]*:?//(?:[^/@?#]*@)?([^/:?#]*)", 1)), F.lit(""))
-    read = stored(read_pages(pages.drop(*clashing)).withColumn("host", host), "pages")
-    judged = read.drop("subtrees", "digest").join(templates(read, share, least_pages), "host", "left")
-    own = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["subtrees"], F.col("template")), F.lit(False)))
-    columns = [c for c in pages.columns if c not in ("html", *clashing)]
-    return judged.select(*columns, F.array_join(F.transform(own, lambda b: b["text"]), " ").alias("text"))
+    pages = pages.drop("text")
+    host, template = unused_name(pages, "host"), unused_name(pages, "template")
+    name = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z]*:?//(?:[^/@?#]*@)?([^/:?#]*)", 1)), F.lit(""))
+    held = stored(held_subtrees(pages.select(name.alias("host"), "html")), "page-subtrees")
+    # Stored, so that Spark knows its size: a short list is sent to the pages, which then stay where
+    # they are; for a long one the pages are dealt by host, and a host with very many is split.
+    known = stored(templates(held, share, least_pages), "templates").withColumnsRenamed({"host": host, "template": template})
+    judged = pages.withColumn(host, name).join(known, host, "left").drop(host)
+    kept = [column for column in pages.columns if column != "html"]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            texts = [own_text(read_page(html), set(gone or ())) for html, gone in zip(batch["html"].to_pylist(), batch[template].to_pylist())]
+            yield with_columns(batch.select(kept), {"text": pa.array(texts, pa.string())})
+
+    return judged.mapInArrow(read, added(pages.select(*kept).schema, "text string"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

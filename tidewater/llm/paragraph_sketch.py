@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 PARAGRAPH_END = r"\n|(?<=[.!?])\s+"
 #: The square root of the number of cells in each third of a table.
 WIDTH = 4
+#: Digests of two texts beyond which their own tables are not tried; they peel up to about 36 that differ.
+MOST_DIGESTS = 72
 #: How often a table may be made four times as large; Spark's arrays hold no larger one.
 RETRIES = 12
 #: Rounds of peeling; a table that is not too full needs far fewer.
@@ -129,14 +131,22 @@ def fingerprint_text(sketch: Column) -> Column:
 def difference(left: Column, right: Column, use: Callable[[Column], Column] | None = None) -> Column:
     """The digests that only one of two fingerprints holds: ``n`` is 1 for the left side, -1 for the right.
 
-    If the fingerprints' own tables are too full, tables of all digests are tried, four
-    times as large each time. ``use`` is applied to the result.
+    If the fingerprints' own tables are too full, one table of all digests is made, with cells
+    enough for them even if none is shared; should it not peel, it is made four times as large.
+    ``use`` is applied to the result.
     """
-    def retried(known: Column, width: Column) -> Column:
-        return F.coalesce(known, peel(subtract(table(left["keys"], width), table(right["keys"], width)), width))
+    def signed(keys: Column, n: int) -> Column:
+        return F.transform(keys, lambda key: F.struct(F.lit(n).alias("n"), key.alias("key")))
 
-    widths = F.array(*(F.lit(WIDTH * 2**number).cast("long") for number in range(1, RETRIES + 1)))
-    return F.aggregate(widths, peel(subtract(left["cells"], right["cells"])), retried, use)
+    def retried(known: Column, width: Column) -> Column:
+        both = F.concat(signed(left["keys"], 1), signed(right["keys"], -1))
+        return F.coalesce(known, peel(_filled(both, width), width))
+
+    digests = F.size(left["keys"]) + F.size(right["keys"])
+    widths = F.filter(F.array(*(F.lit(WIDTH * 2**number).cast("long") for number in range(1, RETRIES + 1))),
+                      lambda width: 2 * width * width >= digests)
+    own = F.when(digests <= MOST_DIGESTS, peel(subtract(left["cells"], right["cells"])))
+    return F.aggregate(widths, own, retried, use)
 
 
 def likeness(left: Column, right: Column) -> Column:

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import json
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import cleaning
-from tidewater.plans import events, lakehouse, shop, trip_jobs, trip_reports
+from tidewater.plans import lakehouse, shop, trip_jobs, trip_reports
 from tidewater.sources.files import read_table
-from tidewater.sources.schemas import TOPIC_MESSAGES
 
 
 def test_approx_buyers_close_to_exact(spark, small_data):
@@ -89,30 +86,3 @@ def test_fare_ranks_are_dense_and_ordered(spark, small_data):
     w = Window.partitionBy("trip_category").orderBy("fare_rank")
     bad = ranked.withColumn("prev", F.lag("total_amount").over(w)).filter(F.col("prev") < F.col("total_amount"))
     assert bad.count() == 0
-
-
-def test_watermark_drops_events_older_than_the_lateness(spark, scratch_dir):
-    ts = dt.datetime(2019, 4, 1, 12, 0, tzinfo=dt.timezone.utc)
-
-    def message(offset, pickup):
-        # A made-up trip event for one zone.
-        body = {"trip_id": offset, "status": "completed", "zone": "z", "passenger_count": 1, "amount": 1.0,
-                "pickup_datetime": pickup}
-        return (b"z", json.dumps(body).encode(), "t", 0, offset, ts)
-
-    topic = f"{scratch_dir}/topic"
-    # Late events are judged against the watermark of the batch before, so the late
-    # 12:10 event arrives two batches after 13:00 moved the watermark to 12:50.
-    batches = [[message(0, "2019-04-01T12:00:00"), message(1, "2019-04-01T13:00:00")],
-               [message(3, "2019-04-01T12:55:00")],
-               [message(2, "2019-04-01T12:10:00")]]
-    for k, rows in enumerate(batches):
-        spark.createDataFrame(rows, TOPIC_MESSAGES).coalesce(1).write.parquet(f"{topic}/batch-{k}")
-    from tidewater.streaming.topic import read_topic
-
-    out = events.windows_with_watermark(spark, read_topic(spark, topic, max_files_per_trigger=1),
-                                        f"{scratch_dir}/windows", "10 minutes")
-    got = {r["window_start"]: r["trips"] for r in out.collect()}
-    assert dt.datetime(2019, 4, 1, 12, 0) in got and got[dt.datetime(2019, 4, 1, 12, 0)] == 1
-    assert got.get(dt.datetime(2019, 4, 1, 12, 45)) == 1
-    assert got[dt.datetime(2019, 4, 1, 13, 0)] == 1

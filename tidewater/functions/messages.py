@@ -40,22 +40,26 @@ JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T
 _PARSED = "_json"
 
 
-def _parsed_object(value_col: str) -> Column:
-    """The six fields as VARIANT values; NULL unless the value is valid UTF-8 holding one JSON object.
+def _parsed_object(value_col: str, schema: str) -> Column:
+    """The value read by a schema; NULL unless it is valid UTF-8 holding one JSON object.
 
     The parser reads only the first value of a text; as the sole element of an array the
     text must be one whole value.
     """
     v = f"`{value_col}`"
     text = f"trim(both ' \\t\\n\\r' from cast({v} as string))"
-    fields = ", ".join(f"{name} variant" for name in TRIP_EVENT_FIELDS)
     return F.expr(
         f"case when {v} is not null and is_valid_utf8({v}) "
         f"and startswith({text}, '{{') and json_array_length(concat('[', {text}, ']')) = 1 "
-        f"then from_json({text}, '{fields}') end"
+        f"then from_json({text}, '{schema}') end"
     )
 
 
+def object_fields(value_col: str) -> Column:
+    """All fields of a message by name, as VARIANT values; a repeated field has several entries."""
+    return _parsed_object(value_col, "map<string, variant>")
+
+
 def _value_of(name: str) -> str:
     return f"`_v_{name}`"
 
@@ -100,7 +104,8 @@ def decode_messages(messages: DataFrame, value_col: str = "value", complete: boo
     each field's value is taken out of the parsed object once; its JSON type and
     converted value are then read from that small value.
     """
-    parsed = messages.withColumn(_PARSED, _parsed_object(value_col))
+    fields = ", ".join(f"{name} variant" for name in TRIP_EVENT_FIELDS)
+    parsed = messages.withColumn(_PARSED, _parsed_object(value_col, fields))
     values = parsed.select(
         "*", *[F.col(f"{_PARSED}.{f}").alias(f"_v_{f}") for f in TRIP_EVENT_FIELDS]
     )

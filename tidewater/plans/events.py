@@ -16,7 +16,7 @@ from tidewater.operators.cleaning import valid_trips
 from tidewater.session import work_dir
 from tidewater.sources.files import read_table, table_path
 from tidewater.sources.schemas import TRIP_EVENT_FIELDS
-from tidewater.streaming import deliveries, reports
+from tidewater.streaming import deliveries, producers, reports
 from tidewater.streaming.landing import (
     LANDED_COLUMNS,
     LandingPaths,
@@ -196,6 +196,25 @@ def trip_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.feed_reconciliation(trips, read_table(spark, data_dir, "taxi_zones"), read_table(spark, data_dir, "trip_messages"))
 
 
+def producer_run_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of the trip event producer and the trip numbers missing in each."""
+    return producers.producer_runs(read_table(spark, data_dir, "trip_messages"))
+
+
+def topic_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields and JSON types that the topic's messages carry, with first and last appearance.
+
+    The inventory is stored while the session lets objects with repeated names be read.
+    """
+    path, before = work_dir(spark, "events", "fields", fresh=True), spark.conf.get(producers.REPEATED_NAMES)
+    spark.conf.set(producers.REPEATED_NAMES, "true")
+    try:
+        producers.field_inventory(read_table(spark, data_dir, "trip_messages")).write.parquet(path)
+    finally:
+        spark.conf.set(producers.REPEATED_NAMES, before)
+    return spark.read.parquet(path)
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above.
 
 DECODED_MESSAGES_SQL = r"""
@@ -352,3 +371,26 @@ SELECT coalesce(f.trip_date, e.trip_date) AS trip_date, coalesce(f.borough, e.bo
        coalesce(f.trips, 0) - coalesce(e.trips, 0) AS trip_gap, f.revenue AS file_revenue, e.revenue AS feed_revenue
 FROM f FULL JOIN e ON f.trip_date IS NOT DISTINCT FROM e.trip_date AND f.borough IS NOT DISTINCT FROM e.borough
 """
+
+PRODUCER_RUN_COMPLETENESS_SQL = f"""
+WITH e AS (SELECT DISTINCT key, value, trip_id, pickup_datetime AS t FROM ({LANDED_EVENTS_SQL}) WHERE pickup_datetime IS NOT NULL),
+s AS (SELECT *, coalesce(t > lag(t) OVER (ORDER BY t) + INTERVAL 10 SECOND, true) AS new FROM e),
+g AS (SELECT *, sum(new::INT) OVER (ORDER BY t) AS session FROM s),
+n AS (SELECT session, i, count(*) FILTER (WHERE trip_id = i) AS n FROM g, range(1, 21) r(i) GROUP BY 1, 2),
+m AS (SELECT session, max(n) AS runs FROM n GROUP BY 1)
+SELECT min(t) AS session_start, max(t) AS session_end, count(*) AS events, any_value(runs) AS runs,
+       (SELECT coalesce(list(i::INT ORDER BY i), []) FROM n WHERE n.session = g.session AND n.n < m.runs) AS missing_trip_ids
+FROM g JOIN m USING (session) GROUP BY g.session, m.runs
+"""
+
+TOPIC_FIELD_INVENTORY_SQL = f"""
+WITH o AS (SELECT topic, "partition", "offset", "timestamp", o FROM ({DECODED_MESSAGES_SQL}) WHERE o IS NOT NULL),
+f AS (SELECT o.*, e.key AS field, CASE e.type WHEN 'VARCHAR' THEN 'string' WHEN 'NULL' THEN 'null' WHEN 'BOOLEAN' THEN 'boolean'
+        WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type FROM o, json_each(o.o) e
+      UNION ALL SELECT o.*, r.field, 'absent' FROM o, (SELECT unnest({TRIP_EVENT_FIELDS}) AS field) r
+      WHERE NOT list_contains(json_keys(o.o), r.field)),
+d AS (SELECT DISTINCT * FROM f)
+SELECT field, json_type, field IN {tuple(TRIP_EVENT_FIELDS)} AS required, count(*) AS messages,
+       min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp
+FROM d GROUP BY 1, 2
+"""

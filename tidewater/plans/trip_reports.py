@@ -6,15 +6,20 @@ function takes ``(spark, data_dir)`` and returns a ``DataFrame``.
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import cleaning, models, quality, revenue, sketches
+from tidewater.operators import cleaning, fleet, models, quality, revenue, sketches
 from tidewater.operators.lookup import lookup_join
+from tidewater.session import work_dir
 from tidewater.sources.files import read_table
 from tidewater.sources.schemas import RAW_TRIP_COLUMNS
 
 BUSIEST_ZONE = 137
+FORECAST_FROM = dt.date(2019, 4, 24)
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +143,20 @@ def scaled_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.scale_column(_raw(spark, data_dir), "total_amount", 2)
 
 
+def peak_trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most valid trips under way at once per date and pickup borough."""
+    return fleet.peak_trips_in_progress(_valid(spark, data_dir), _zones(spark, data_dir))
+
+
+def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast and actual pickups per zone and hour of the last week of April 2019; logs the errors."""
+    path = work_dir(spark, "forecasts", fresh=True)
+    fleet.zone_demand_forecast(_valid(spark, data_dir), _zones(spark, data_dir), FORECAST_FROM).write.parquet(path)
+    forecast = spark.read.parquet(path)
+    logging.getLogger(__name__).info("zone demand forecast: %s", fleet.forecast_errors(forecast).first())
+    return forecast.drop("week_before")
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the reports above.
 
 VALID_TRIPS_SQL = """
@@ -265,3 +284,15 @@ FROM (SELECT *, CAST(epoch_us(dropoff_at) - epoch_us(pickup_at) AS DOUBLE) / 100
       FROM ({VALID_TRIPS_SQL}) WHERE dropoff_at IS NOT NULL)
 WHERE secs <= 0 OR trip_distance / (secs / 3600) > 100
 """
+
+PEAK_TRIPS_IN_PROGRESS_SQL = f"""
+WITH t AS (SELECT DISTINCT * FROM ({VALID_TRIPS_SQL}) WHERE dropoff_at > pickup_at),
+d AS (SELECT z.borough, t.pickup_at, t.dropoff_at, unnest(generate_series(
+        date_trunc('day', t.pickup_at)::TIMESTAMP, t.dropoff_at - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS day
+      FROM t LEFT JOIN taxi_zones z ON z.zone_id = t.pickup_zone_id),
+moments AS (SELECT DISTINCT borough, day, greatest(pickup_at, day) AS moment FROM d),
+n AS (SELECT m.day, m.borough, m.moment, count(*) AS trips FROM moments m JOIN d
+      ON d.day = m.day AND d.borough IS NOT DISTINCT FROM m.borough AND d.pickup_at <= m.moment AND m.moment < d.dropoff_at GROUP BY ALL)
+SELECT day::DATE AS service_date, borough, trips AS peak_trips, moment AS peak_at FROM n
+QUALIFY row_number() OVER (PARTITION BY day, borough ORDER BY trips DESC, moment) = 1
+"""

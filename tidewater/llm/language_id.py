@@ -29,8 +29,9 @@ NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
 def letters_only(text: str | None) -> str:
-    """Lower-case words parted by single spaces."""
-    return NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+    """Lower-case words parted by single spaces; empty if no letter is among them, as in ``½``."""
+    letters = NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+    return letters if any(map(str.isalpha, letters)) else ""
 
 
 def language_texts(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, chars: int = DICTIONARY_CHARS) -> dict[str, str]:

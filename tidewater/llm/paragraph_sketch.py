@@ -94,7 +94,13 @@ def peel(cells: Column, width: Column | None = None) -> Column:
 
     def alone(cells: Column) -> Column:
         single = F.filter(cells, lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["key"]) == c["check"]))
-        return F.array_distinct(F.transform(single, lambda c: F.struct(c["n"].alias("n"), c["key"].alias("key"))))
+
+        def side(found: Column, n: int) -> Column:
+            # Spark tells equal numbers apart by hashing, but compares every two structs.
+            keys = F.array_distinct(F.transform(F.filter(found, lambda c: c["n"] == n), lambda c: c["key"]))
+            return F.transform(keys, lambda key: F.struct(F.lit(n).alias("n"), key.alias("key")))
+
+        return _with(single, lambda found: F.concat(side(found, 1), side(found, -1)))
 
     def state(cells: Column, found: Column) -> Column:
         return _with(cells, lambda c: F.struct(c.alias("cells"), found.alias("found"), alone(c).alias("next")))

@@ -7,10 +7,12 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tidewater.llm import token_alignment
+from tidewater.session import work_dir
 
 # Made up for the test: odd spacing, byte pieces, special tokens' strings, changed and empty texts.
 TEXTS = [
@@ -81,3 +83,14 @@ def test_rows_without_id_and_repeated_rows_stay(spark):
         piece_model = model.read()
     rows = token_alignment.aligned_tokens(docs, byte_definition, piece_model).collect()
     assert sorted((row["doc_id"] or 0, row["count_sum"]) for row in rows) == [(0, 6), (1, 6), (1, 6)]
+
+
+def test_stored_files_hold_few_blocks(spark, monkeypatch):
+    monkeypatch.setattr(token_alignment, "BLOCK_BYTES", 1)  # Every text is a block of its own.
+    docs = spark.range(3 * token_alignment.TASK_BLOCKS).coalesce(1).selectExpr("id AS doc_id", "'one two' AS text")
+    byte_definition = open(model_path(token_alignment.BYTE_TOKENIZER), encoding="utf-8").read()
+    piece_model = open(model_path(token_alignment.PIECE_TOKENIZER), "rb").read()
+    assert token_alignment.aligned_tokens(docs, byte_definition, piece_model).count() == 3 * token_alignment.TASK_BLOCKS
+    blocks = spark.read.parquet(work_dir(spark, "llm", "aligned-blocks") + "/*")
+    files = blocks.groupBy(F.input_file_name()).count()
+    assert files.agg(F.max("count")).first()[0] == token_alignment.TASK_BLOCKS

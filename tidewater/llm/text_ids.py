@@ -44,6 +44,13 @@ def joined_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
+def joined_values(values: pa.Array, ends: np.ndarray) -> pa.Array:
+    """Large texts or binaries put together up to each end: the same bytes, cut at fewer places."""
+    _, offsets, content = values.buffers()
+    cuts = np.frombuffer(offsets, np.int64)[np.concatenate([[0], ends])]
+    return pa.Array.from_buffers(values.type, len(ends), [None, pa.py_buffer(cuts), content])
+
+
 class TextIds:
     """Ids of texts for one tokenizer definition."""
 

@@ -26,12 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.tables import corpus_table, stored
-from tidewater.llm.text_ids import joined_ranges, text_slices
+from tidewater.llm.text_ids import joined_ranges, joined_values, text_slices
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 #: Bytes of text in a block (one longer text is a block of its own).
 BLOCK_BYTES = 3 << 20
+#: Blocks in a stored file, and about as many in a task that finishes them; each takes a few megabytes.
+TASK_BLOCKS = 8
 #: A pair of ids is kept as one number, the second id in the lower bits.
 SECOND_BITS = 20
 # How byte-level tokenizers split text into words.
@@ -99,13 +101,6 @@ def _shared_ends(end_a: np.ndarray, end_b: np.ndarray) -> tuple[np.ndarray, np.n
     return ends[1, end_a], ends[0, end_b]
 
 
-def _joined(texts: pa.Array, ends: np.ndarray) -> pa.Array:
-    """The texts put together up to each end: the same characters, cut at fewer places."""
-    _, offsets, characters = texts.buffers()
-    cuts = np.frombuffer(offsets, np.int64)[np.concatenate([[0], ends])]
-    return pa.LargeStringArray.from_buffers(len(ends), pa.py_buffer(cuts), characters)
-
-
 class Windows:
     """Distinct windows side by side, aligned: groups between shared ends, and linked pairs of ids.
 
@@ -132,7 +127,7 @@ class Windows:
         names = np.empty(len(a) + len(b), np.int64)
         names[np.arange(len(a)) + (np.cumsum(sizes_b) - sizes_b)[group_a]] = 2 * a + shared_a
         names[np.arange(len(b)) + np.cumsum(sizes_a)[group_b]] = 2 * (len(tokenizers.lengths_a) + b) + shared_b
-        self.texts = _joined(tokenizers.names.take(pa.array(names)), window_a + window_b)
+        self.texts = joined_values(tokenizers.names.take(pa.array(names)), window_a + window_b)
 
 
 def _window_hashes(ids: np.ndarray, first: np.ndarray, count: np.ndarray, salt: int) -> np.ndarray:
@@ -183,7 +178,7 @@ def aligned_block(tokenizers: TwoTokenizers, block: int, doc_ids: list[int | Non
         ends = np.searchsorted(last, np.cumsum(n_a) - 1, side="right")
         groups, link_ends = windows.groups, windows.link_ends
         digests = [hashlib.sha256(text[:-1].encode()).hexdigest() if text else ""
-                   for text in _joined(windows.texts.take(pa.array(place)), ends).to_pylist()]
+                   for text in joined_values(windows.texts.take(pa.array(place)), ends).to_pylist()]
         pairs, linked = np.unique(windows.pairs, return_inverse=True)
         uses = np.repeat(np.bincount(place), np.diff(link_ends, prepend=0))
         counts = np.bincount(linked, uses, len(pairs)).astype(np.int64)
@@ -252,14 +247,16 @@ def aligned_tokens(docs: DataFrame, byte_definition: str, piece_model: bytes) ->
     empty digest. Rows without ``doc_id`` and repeated rows count each for itself; an empty
     table gives no rows; other columns are left out.
     """
-    blocks = stored(aligned_blocks(docs, byte_definition, piece_model), "aligned-blocks")
+    blocks = stored(aligned_blocks(docs, byte_definition, piece_model), "aligned-blocks", TASK_BLOCKS)
     pairs = blocks.select("block", F.inline(F.arrays_zip(F.col("pairs").alias("pair"), F.col("counts").alias("n"))))
     counts = pairs.groupBy("pair").agg(F.sum("n").alias("links")).withColumn("second", F.col("pair") % (1 << SECOND_BITS))
     highest = counts.groupBy("second").agg(F.max("links").alias("highest"))
     known = stored(counts.join(highest, "second").select("pair", "links", (F.col("links") == F.col("highest")).alias("best")), "id-pairs")
     counted = pairs.select(F.col("block").alias("in_block"), "pair").join(known, "pair")
-    return blocks.drop("pairs", "counts").groupBy("block").cogroup(counted.groupBy("in_block")).applyInArrow(
-        _document_rows, DOCUMENT_COLUMNS)
+    # The number of tasks grows with the blocks, so that each task holds only a few of them.
+    tasks = blocks.count() // TASK_BLOCKS + 1
+    dealt = blocks.drop("pairs", "counts").repartition(tasks, "block").groupBy("block")
+    return dealt.cogroup(counted.repartition(tasks, "in_block").groupBy("in_block")).applyInArrow(_document_rows, DOCUMENT_COLUMNS)
 
 
 def document_alignments(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

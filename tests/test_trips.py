@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.money import round_decimal_form, round_half_away
 from tidewater.functions.trips import duration_minutes, is_rush_hour, pickup_hour, trip_category
 from tidewater.operators import cleaning, numbering, revenue
+from tidewater.plans import trip_reports
 from tidewater.sources.schemas import RAW_TRIPS
 
 T0 = dt.datetime(2019, 4, 10, 8, 0, 0)
@@ -189,3 +190,13 @@ def test_exact_median_matches_numpy(spark):
     df = spark.createDataFrame(rows, "g string, v double")
     got = {r["g"]: r["median"] for r in sketches.exact_median(df, "g", "v").collect()}
     assert got == {g: float(np.median(vs)) for g, vs in groups.items()}
+
+
+def test_duplicates_are_counted_in_more_tasks_as_the_table_grows(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(trip_reports, "GROUPED_ROWS", 20)
+    rows = spark.range(200).select(*[
+        (F.col("id") % 100 if c.name == "pickup_zone_id" else F.lit(None)).cast(c.dataType).alias(c.name) for c in RAW_TRIPS])
+    rows.write.parquet(f"{scratch_dir}/taxi_trips_raw.parquet")
+    found = trip_reports.duplicate_trip_rows(spark, scratch_dir)
+    assert [r["copies"] for r in found.collect()] == [2] * 100
+    assert found.select(F.spark_partition_id()).distinct().count() > 4

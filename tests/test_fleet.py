@@ -6,6 +6,8 @@ import datetime as dt
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from tidewater.operators import fleet
 from tidewater.plans import events, trip_reports
 from tidewater.sources.schemas import RAW_TRIPS
@@ -96,3 +98,15 @@ def test_files_pass_the_gate_whole_or_not_at_all(spark, scratch_dir):
     assert run() == [*first, (3, 20, True, ())]
     accepted, held = (read(spark, f"{scratch_dir}/gate") for read in (file_gate.accepted_rows, file_gate.held_back_rows))
     assert accepted.count() == 40 and held.count() == 20 and accepted.where("_ingested_at is null").count() == 0
+
+
+def test_large_files_do_not_share_a_task_with_many_small_ones(spark, scratch_dir):
+    rides = spark.range(300_000, numPartitions=1).select(*[
+        (F.rand() + 1 if c.name in ("trip_distance", "total_amount") else F.lit(1) if c.name == "passenger_count"
+         else F.lit("2019-04-01") if c.name == "pickup_at" else F.lit(None)).cast(c.dataType).alias(c.name) for c in RAW_TRIPS])
+    for n in range(3):
+        rides.write.parquet(f"{scratch_dir}/incoming/large-{n}")
+    rides.limit(60).repartition(60).write.parquet(f"{scratch_dir}/incoming/small")
+    assert file_gate.ingest_through_gate(spark, f"{scratch_dir}/incoming", f"{scratch_dir}/gate").where("row_count = 300000").count() == 3
+    stored = file_gate.accepted_rows(spark, f"{scratch_dir}/gate").where("_source_file like '%large%'")
+    assert stored.select(F.input_file_name()).distinct().count() == 3

@@ -16,14 +16,22 @@ from functools import lru_cache
 from struct import pack
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import added, corpus_table, small_batches, with_columns
+from tidewater.llm.tables import added, corpus_table, with_columns
+from tidewater.llm.text_ids import LETTER, SIGNS, joined_values, text_slices
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words, and chunks of text, whose encodings a Python worker keeps before it starts afresh.
 CACHED_WORDS = 500_000
+#: Bytes of text encoded at a time (one longer text is taken alone).
+BATCH_BYTES = 4 << 20
+#: Chunks cut into words in one call, parted by spaces.
+CALL_CHUNKS = 1000
+#: How many last characters tell how long a token can be.
+ENDING = 3
 NEVER = float("inf")
 
 
@@ -57,7 +65,13 @@ class WordTrieEncoder:
             text: token for text, token in self.ids.items()
             if token in reachable or token not in self.made_from and len(text.removesuffix(self.word_end)) == 1
         }
-        self.longest = max(len(text.removesuffix(self.word_end)) for text in self.tokens)
+        # The longest token with given last characters; those of one or two characters are not listed.
+        self.longest: dict[str, int] = {}
+        for text in self.tokens:
+            stem = text.removesuffix(self.word_end)
+            if len(stem) >= ENDING:
+                ending = text[len(stem) - ENDING :]
+                self.longest[ending] = max(len(stem), self.longest.get(ending, 0))
 
     def _stay_apart(self, left: int, right: int, until: float = NEVER) -> bool:
         """Whether no merge crosses the border between two tokens before merge ``until``.
@@ -92,7 +106,8 @@ class WordTrieEncoder:
 
     def _last_token(self, text: str, end: int, states: list[tuple[int, int]], suffix: str = "") -> tuple[int, int]:
         """The last token of ``text[:end]`` and where it starts."""
-        for start in range(max(0, end - self.longest), end):
+        longest = self.longest.get(text[max(0, end - ENDING) : end] + suffix, ENDING - 1)
+        for start in range(max(0, end - longest), end):
             token = self.tokens.get(text[start:end] + suffix)
             if token is not None and (start == 0 or self._may_follow(states[start - 1][0], token)):
                 return token, start
@@ -141,7 +156,7 @@ class TextCodec:
         self.added_pattern = re.compile("(" + "|".join(map(re.escape, self.added)) + ")")
         self.text_of = {token: text for text, token in (parsed["model"]["vocab"] | self.added).items()}
         self.trie = WordTrieEncoder(parsed["model"])
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, tuple[bytes, str]] = {}
         self.chunks: dict[str, tuple[bytes, str]] = {}
 
     def _pieces(self, chunk: str) -> list[str | int]:
@@ -154,30 +169,62 @@ class TextCodec:
                 pieces += [word for word, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(part))]
         return pieces
 
+    def _all_pieces(self, chunks: Iterable[str]) -> dict[str, list[str | int]]:
+        """The pieces of every chunk; those without added tokens and white space are cut together."""
+        pieces: dict[str, list[str | int]] = {}
+        plain = []
+        for chunk in chunks:
+            if "<" not in chunk and chunk.split() == [chunk]:
+                plain.append(chunk)
+            else:
+                pieces[chunk] = self._pieces(chunk)
+        for first in range(0, len(plain), CALL_CHUNKS):
+            own = plain[first : first + CALL_CHUNKS]
+            text = self.normalizer.normalize_str(" ".join(own))
+            words = self.splitter.pre_tokenize_str(text)
+            end = at = 0
+            for chunk, part in zip(own, text.split(" "), strict=True):
+                end += len(part) + 1
+                start = at
+                while at < len(words) and words[at][1][0] < end:
+                    at += 1
+                pieces[chunk] = [word for word, _ in words[start:at]]
+        return pieces
+
     def learn(self, chunks: set[str]) -> None:
         """Encodes the chunks that are not known yet."""
         if len(self.chunks) > CACHED_WORDS:
             self.chunks.clear()
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
-        missing = {chunk: self._pieces(chunk) for chunk in chunks if chunk not in self.chunks}
+        missing = self._all_pieces(chunk for chunk in chunks if chunk not in self.chunks)
         words = {piece for pieces in missing.values() for piece in pieces if isinstance(piece, str)}
-        self.words.update(self.trie.encode(word for word in words if word not in self.words))
+        for word, ids in self.trie.encode(word for word in words if word not in self.words).items():
+            self.words[word] = self._result(ids)
         for chunk, pieces in missing.items():
-            ids = [i for piece in pieces for i in (self.words[piece] if isinstance(piece, str) else (piece,))]
-            self.chunks[chunk] = pack(f"<{len(ids)}I", *ids), self.decode(ids)
+            known = [self.words[piece] if isinstance(piece, str) else self._result((piece,)) for piece in pieces]
+            self.chunks[chunk] = known[0] if len(known) == 1 else (b"".join([ids for ids, _ in known]), "".join([text for _, text in known]))
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """The tokens' texts, each after a space."""
-        return "".join([" " + self.text_of[i] for i in ids])
+    def _result(self, ids: tuple[int, ...]) -> tuple[bytes, str]:
+        """The ids as bytes, and the tokens' texts, each after a space."""
+        return pack(f"<{len(ids)}I", *ids), " " + " ".join([self.text_of[i] for i in ids])
 
-    def encode_decode(self, texts: Iterable[str | None]) -> Iterator[tuple[bytes, str]]:
-        """Little-endian 32-bit ids of each text and the text they decode to."""
-        cut = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        self.learn(set().union(*cut))
-        for chunks in cut:
-            known = [self.chunks[chunk] for chunk in chunks]
-            yield b"".join([ids for ids, _ in known]), "".join([decoded for _, decoded in known])[1:]
+    def encode_decode(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """Little-endian 32-bit ids of each text and the text they decode to.
+
+        Only distinct chunks are looked up; every text's results are then gathered from theirs.
+        """
+        texts = pc.fill_null(texts, "").cast(pa.large_string())
+        # Signs after a word are a chunk of their own, so that the word is the same with and without them.
+        texts = pc.replace_substring_regex(texts, f"({LETTER})({SIGNS})([ \n]|$)", r"\1 \2\3")
+        cut = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        distinct, ends = cut.values.dictionary_encode(), cut.offsets.to_numpy()[1:]
+        chunks = distinct.dictionary.to_pylist()
+        self.learn(set(chunks))
+        known = [self.chunks[chunk] for chunk in chunks]
+        ids = pa.array([ids for ids, _ in known], pa.large_binary()).take(distinct.indices)
+        decoded = pa.array([decoded for _, decoded in known], pa.large_string()).take(distinct.indices)
+        return joined_values(ids, ends), pc.utf8_slice_codeunits(joined_values(decoded, ends), 1)
 
 
 @lru_cache(maxsize=1)
@@ -197,12 +244,9 @@ def encode_decode(docs: DataFrame, definition: str, text: str = "text") -> DataF
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(definition)
-        for batch in small_batches(batches):
-            rows = list(codec.encode_decode(batch[text].to_pylist()))
-            yield with_columns(batch, {
-                "token_ids": pa.array([ids for ids, _ in rows], pa.binary()),
-                "decoded": pa.array([decoded for _, decoded in rows], pa.string()),
-            })
+        for batch in text_slices(batches, text, BATCH_BYTES):
+            ids, decoded = codec.encode_decode(batch[text])
+            yield with_columns(batch, {"token_ids": ids.cast(pa.binary()), "decoded": decoded.cast(pa.string())})
 
     return docs.mapInArrow(encode, schema)
 
